@@ -23,14 +23,14 @@ def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], hot_rows: int, tasks: int) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
     """Hashes of the largest keys, judged from a thin probe of the rows.
 
     A key outside the largest ``4 * tasks`` has under a quarter of one task's share, and so needs no help.
     """
-    probe = rows.select(*keys).sample(fraction=min(1.0, _PROBES_PER_HOT_KEY / hot_rows), seed=0)
+    probe = rows.select(*keys).sample(fraction=min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
     counts = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= min(hot_rows, _PROBES_PER_HOT_KEY))
+    hot = counts.where(F.col("count") >= min(HOT_KEY_ROWS, _PROBES_PER_HOT_KEY))
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(4 * tasks)]
 
 
@@ -40,12 +40,11 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, where both may be too large to broadcast.
 
-    The rows of a key with about ``hot_rows`` or more are dealt over all tasks by a hash of ``spread_by``, and only
+    The rows of a key with about ``HOT_KEY_ROWS`` or more are dealt over all tasks by a hash of ``spread_by``, and only
     such keys are copied on the table's side. The result is that of a plain join, whichever keys are found hot.
     Finding them takes one more read of the rows' keys, or of ``probe`` if that has the same keys at less cost.
 
@@ -54,7 +53,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how!r} join")
     tasks = parallelism(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows if probe is None else probe, keys, hot_rows, tasks)
+    hot_hashes = _hot_key_hashes(rows if probe is None else probe, keys, tasks)
     if not hot_hashes:
         return rows.join(table, list(keys), how)
     salts = 4 * tasks
@@ -70,14 +69,14 @@ def broadcast_or_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join to a stored or materialized table that is usually small but has no bound.
 
-    Its rows are counted. Up to ``max_rows`` it is broadcast and ``rows`` stay where they are; beyond, it is a
-    ``lookup``.
+    Its rows are counted. Up to ``max_rows``, by default ``BROADCAST_ROWS``, it is broadcast and ``rows`` stay where
+    they are; beyond, it is a ``lookup``.
     """
-    if table.count() <= max_rows:
+    if table.count() <= (max_rows or BROADCAST_ROWS):
         return rows.join(F.broadcast(table), list(keys), how)
     # Repetitive rows pack so tightly that the planner, which goes by file size, might broadcast them all the same.
     return lookup(rows, table.hint("merge"), keys, spread_by, how)

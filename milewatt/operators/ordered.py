@@ -8,14 +8,14 @@ run again sees the same slices, and where they fall never changes a result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from milewatt.workspace import parallelism
 
 MIN_SLICE_ROWS = 25_000
-_SLICES_PER_TASK = 8
+SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
 
 
@@ -26,13 +26,12 @@ class OrderedGroups:
     every method comes down to one plain window.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
         self.row_count = rows.count()
-        cuts, self.cut_count = self._choose_cuts(rows, min_slice_rows)
+        cuts = self._choose_cuts(rows)
+        self.cut_count = cuts.size if cuts else 0
         self._rows = self._slice(rows, cuts) if self.cut_count else rows
         self._within_slice = Window.partitionBy(*keys, *(["_slice"] if self.cut_count else [])).orderBy(*order)
         self._across_slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -76,39 +75,45 @@ class OrderedGroups:
         """A row's place in the whole table, in a form that sorts by group and then by order."""
         return F.struct(self._group().alias("group"), F.struct(*self._order).alias("place"))
 
-    def _choose_cuts(self, rows: DataFrame, min_slice_rows: int) -> tuple[Column | None, int]:
-        """Evenly spaced points inside the large groups, from a probe whose size depends on the cluster alone."""
-        slice_rows = max(min_slice_rows, self.row_count // (_SLICES_PER_TASK * parallelism(rows.sparkSession)))
+    def _choose_cuts(self, rows: DataFrame) -> Row | None:
+        """Evenly spaced points inside the large groups, from a probe whose size depends on the cluster alone.
+
+        Returns the sorted points as ``json``, their number as ``size``, and the hashes of their ``groups``.
+        """
+        slice_rows = max(MIN_SLICE_ROWS, self.row_count // (SLICES_PER_TASK * parallelism(rows.sparkSession)))
         if self.row_count <= 2 * slice_rows:
-            return None, 0
+            return None
         stride = min(_PROBES_PER_SLICE, slice_rows)
-        probe = rows.sample(fraction=stride / slice_rows, seed=0).select(self._point().alias("point"))
+        probe = rows.select(*self._keys, *self._order).sample(fraction=stride / slice_rows, seed=0)
 
         def is_cut(point: Column, index: Column) -> Column:
             return (index % stride == 0) & (point["group"] == F.get("points", index - stride)["group"])
 
-        chosen = (
-            probe.agg(F.sort_array(F.collect_list("point")).alias("points"))
+        return (
+            probe.agg(F.sort_array(F.collect_list(self._point())).alias("points"))
             .select(F.filter("points", is_cut).alias("cuts"))
-            .select(F.to_json("cuts").alias("text"), F.size("cuts").alias("size"))
+            .select(
+                F.to_json("cuts").alias("json"),
+                F.size("cuts").alias("size"),
+                F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"]))).alias("groups"),
+            )
             .first()
         )
-        return F.from_json(F.lit(chosen.text), ArrayType(probe.schema["point"].dataType)), chosen.size
 
-    def _slice(self, rows: DataFrame, cuts: Column) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts, and mark the rows of groups that are cut."""
+    def _slice(self, rows: DataFrame, cuts: Row) -> DataFrame:
+        """Mark the rows of the groups that are cut, and number their slices by a binary search of the cuts.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= F.col("_point"), passed + step).otherwise(passed)
-
-        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
-        before, after = (F.get(cuts, F.col("_slice") + side)["group"].eqNullSafe(self._group()) for side in (-1, 0))
-        return (
-            rows.withColumn("_point", self._point())
-            .withColumn("_slice", F.aggregate(steps, F.lit(0), advance))
-            .withColumn("_is_cut", before | after)
-            .drop("_point")
+        The search is one projection per step, which Spark compiles. Inside a lambda it would be interpreted.
+        """
+        rows = rows.withColumns(
+            {"_is_cut": F.xxhash64(self._group()).isin(cuts.groups), "_point": self._point(), "_slice": F.lit(0)}
         )
+        points = F.from_json(F.lit(cuts.json), ArrayType(rows.schema["_point"].dataType))
+        for power in reversed(range(cuts.size.bit_length())):
+            further = F.col("_slice") + 2**power
+            is_past = F.col("_is_cut") & (F.get(points, further - 1) <= F.col("_point"))
+            rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+        return rows.drop("_point")
 
     def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Column) -> DataFrame:
         """Add ``_carried``, a window over the slices' summaries. These are at most two rows per cut."""

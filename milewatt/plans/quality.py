@@ -67,12 +67,14 @@ _CELLS = " UNION ALL ".join(
 )
 
 MISSING_VALUE_PROFILE_SQL = f"""
-SELECT table_name, column_name, count(*) AS total_rows, count(*) - count(cell) AS null_rows,
+WITH {sql.DECLARED}
+SELECT dataset AS table_name, name AS column_name, count(c.column_name) AS total_rows,
+       total_rows - count(cell) AS null_rows,
        count(*) FILTER (cell = '') AS empty_rows, count(*) FILTER (cell = '-1') AS not_asked,
        count(*) FILTER (cell = '-7') AS refused, count(*) FILTER (cell = '-8') AS not_known,
        count(*) FILTER (cell = '-9') AS not_recorded,
        count(*) FILTER (cell NOT IN ('', '-1', '-7', '-8', '-9')) AS answered_rows
-FROM ({_CELLS}) GROUP BY ALL"""
+FROM declared LEFT JOIN ({_CELLS}) c ON c.table_name = dataset AND c.column_name = name GROUP BY dataset, name"""
 
 
 def trip_sequence_check(spark: SparkSession, location: str) -> DataFrame:

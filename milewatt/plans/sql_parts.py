@@ -116,8 +116,9 @@ _DECLARED_ROWS = ", ".join(
     for place, field in enumerate(table.fields)
 )
 
-SURVEY_HEADERS = f"""
-declared(dataset, name, data_type, width, place, in_key) AS (VALUES {_DECLARED_ROWS}),
+DECLARED = f"declared(dataset, name, data_type, width, place, in_key) AS (VALUES {_DECLARED_ROWS})"
+
+SURVEY_HEADERS = f"""{DECLARED},
 split_lines AS (SELECT delivery_id, dataset, line_no, {_CSV_FIELDS} AS fields FROM survey_lines),
 header_names AS (
     SELECT delivery_id, dataset, coalesce([lower(trim(f, ' ')) FOR f IN max(fields) FILTER (line_no = 1)], []) AS names

@@ -51,8 +51,9 @@ def update_intake(updates: DataFrame, late_after_hours: int = 168) -> StreamJob:
         updates.withColumn("entry", entry)
         .groupBy("update_id")
         .agg(F.first("entry").alias("entry"))
-        .dropDuplicates(["update_id"])
-        .select("entry.*")
+        .select("update_id", "entry.*")
+        # Copies agree on the op. Naming it gives this step a stage of its own, which the RocksDB state store needs.
+        .dropDuplicates(["update_id", "op"])
     )
 
     def apply_batch(store: Store, batch: DataFrame) -> None:

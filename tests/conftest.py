@@ -1,11 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from milewatt.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from milewatt.sources.store import Store
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +29,45 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root) -> str:
+    """The location of the mid-sized sample tables."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """The location of the awkward tables."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """The location of tables without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     """A folder that does not exist yet."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A block in which a job dies at its first ``Store.publish``: just before that takes effect, or just after."""
+
+    @contextmanager
+    def block(after_publishing: bool = False):
+        publish = Store.publish
+
+        def die(store: Store) -> None:
+            if after_publishing:
+                publish(store)
+            raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Store, "publish", die)
+            yield
+
+    return block
