@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milewatt.operators.joins import broadcast_if_small
 from milewatt.sources.schemas import TRIPS
 from milewatt.sources.store import Store
 from milewatt.workspace import materialize, scratch_scope
@@ -26,7 +27,7 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def _changes(trips: DataFrame, newest: DataFrame) -> DataFrame:
     """The newest updates that have an effect, with that ``outcome``: 'updated', 'added' or 'deleted'."""
-    stored = trips.select(*TRIP).join(newest, TRIP, "left_semi").withColumn("is_stored", F.lit(True))
+    stored = trips.select(*TRIP, F.lit(True).alias("is_stored")).join(broadcast_if_small(newest), TRIP, "left_semi")
     outcome = F.when(F.col("is_stored"), F.when(is_withdrawal(), "deleted").otherwise("updated")).otherwise("added")
     effective = newest.join(stored, TRIP, "left").where(F.col("is_stored") | ~is_withdrawal())
     return effective.select(*TRIP, *CORRECTED_COLUMNS, outcome.alias("outcome"), "update_id")
@@ -38,7 +39,7 @@ def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
     edits = changes.where(~is_new).select(*TRIP, "outcome", F.struct(*CORRECTED_COLUMNS).alias("edit"))
     values = F.coalesce("edit", F.struct(*CORRECTED_COLUMNS))
     edited = (
-        trips.join(edits, TRIP, "left")
+        trips.join(broadcast_if_small(edits, row_bytes=256), TRIP, "left")
         .where(~F.col("outcome").eqNullSafe("deleted"))
         .withColumns({name: values[name] for name in CORRECTED_COLUMNS})
         .drop("outcome", "edit")

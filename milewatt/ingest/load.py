@@ -30,7 +30,7 @@ def _refuse_any(rejected: DataFrame) -> None:
 
 def _write_survey(store: Store, lines: DataFrame, strict: bool, provenance: bool) -> None:
     files = survey_files.SurveyFiles(lines)
-    verdicts = reject_repeats(materialize(files.verdicts()), RECORD, ["delivery_id", "line_no"])
+    verdicts = reject_repeats(materialize(files.verdicts()), RECORD, survey_files.PROVENANCE)
     store.write(SURVEY_QUARANTINE, survey_files.quarantine(verdicts))
     rejected = store.read(SURVEY_QUARANTINE)
     if strict:
@@ -89,7 +89,9 @@ def load_summary(store: Store) -> DataFrame:
     """Per loaded table, its ``stored_rows`` and the ``null_cells`` in its declared columns."""
 
     def summary(table: TableSchema) -> DataFrame:
-        nulls = F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in table.columns))
-        return store.read(table.name).agg(F.count("*").alias("stored_rows"), or_zero(F.sum(nulls)).alias("null_cells"))
+        # One mark per null. A sum of a hundred terms would compile to a method too long for the JVM to optimise.
+        marks = ", ".join(f"if(`{name}` IS NULL, 'x', '')" for name in table.columns)
+        rows = store.read(table.name).selectExpr(f"octet_length(concat({marks})) AS nulls")
+        return rows.agg(F.count("*").alias("stored_rows"), or_zero(F.sum("nulls")).alias("null_cells"))
 
     return labelled_union({table.name: summary(table) for table in STUDY_TABLES if table.name in store}, "table_name")

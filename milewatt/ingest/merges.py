@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from milewatt.ingest import energy_files, survey_files
 from milewatt.ingest.keys import KEY_FIELDS, RECORD, record_key, reject_repeats, stored_records
 from milewatt.ingest.load import ENERGY_QUARANTINE, SURVEY_QUARANTINE
+from milewatt.operators.joins import broadcast_if_small
 from milewatt.sources.schemas import SCHEMAS, SURVEY_TABLES
 from milewatt.sources.store import Store
 from milewatt.workspace import materialize, scratch_scope
@@ -29,20 +30,21 @@ def upsert_deliveries(lines: DataFrame, stored: Mapping[str, DataFrame], target:
     store = Store(lines.sparkSession, target)
     with scratch_scope(store.spark):
         files = survey_files.SurveyFiles(lines)
-        verdicts = reject_repeats(materialize(files.verdicts()), RECORD, ["delivery_id", "line_no"], keep_last=True)
-        verdicts = materialize(verdicts)
-        winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
-        replaced = stored_records(stored).join(winners, RECORD, "left_semi").withColumn("outcome", F.lit("replaced"))
-        changes = winners.join(replaced, RECORD, "left").fillna({"outcome": "added"})
+        verdicts = materialize(files.verdicts())
+        verdicts = materialize(reject_repeats(verdicts, RECORD, survey_files.PROVENANCE, keep_last=True))
         rejected = survey_files.quarantine(verdicts)
+        winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
+        replaced = materialize(stored_records(stored).join(broadcast_if_small(winners), RECORD, "left_semi"))
+        changes = winners.join(replaced.withColumn("outcome", F.lit("replaced")), RECORD, "left")
 
         def kept(table: str) -> DataFrame:
+            """The stored rows that stay. Few keys are replaced as a rule, and then these wide rows aren't shuffled."""
             key = list(SCHEMAS[table].key)
-            delivered = winners.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
-            return stored[table].join(delivered, key, "left_anti")
+            gone = replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
+            return stored[table].join(broadcast_if_small(gone), key, "left_anti")
 
         merged = {table: kept(table).unionByName(rows) for table, rows in files.typed_tables(rejected).items()}
-        store.write_all({**merged, SURVEY_CHANGES: changes, SURVEY_QUARANTINE: rejected})
+        store.write_all({**merged, SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected})
     store.publish()
     return store
 

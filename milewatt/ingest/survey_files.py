@@ -5,15 +5,16 @@ table, and the few rejected line numbers are then taken out of a second pass tha
 go from the scan to the written table without a shuffle, however the lines are spread over files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewatt.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, castable, csv_fields
-from milewatt.ingest.headers import FILE, LINE, declared, file_layouts
+from milewatt.functions.text import csv_fields
+from milewatt.ingest import fields
+from milewatt.ingest.headers import FILE, LINE, file_layouts
 from milewatt.ingest.keys import KEY_FIELDS, RECORD, key_length, record_key, stored_records
-from milewatt.operators.joins import broadcast_or_lookup
+from milewatt.operators.joins import broadcast_if_small, broadcast_or_lookup
 from milewatt.sources.schemas import SURVEY_TABLES, TableSchema
 from milewatt.workspace import materialize, spread
 
@@ -21,71 +22,34 @@ MISSING_HEADER = "missing_header"
 UNUSABLE_HEADER = "unusable_header"
 MALFORMED = "malformed"
 
+# Where a row came from. Lines that share a key are ranked by these too.
+PROVENANCE = ["delivery_id", "line_no"]
 QUARANTINE_COLUMNS = [*LINE, "reason", "column_name", "line_text"]
 
-_NUMBER_TYPES = sorted({field.data_type for table in SURVEY_TABLES for field in table.fields if not field.is_text})
-# A line number is some 50 bytes, so this many can be broadcast where the alternative is to shuffle every line.
-_BROADCAST_LINE_NUMBERS = 2_000_000
+_LAYOUT_BYTES = 768
 
 
-def _field_problem(text: Column, rule: Column) -> Column:
-    """Why the text doesn't fit the rule's ``data_type`` and ``width``; null if it does, or if there is no text."""
-    data_type = rule["data_type"]
-    is_well_formed = F.when(data_type == "smallint", text.rlike(INTEGER_PATTERN)).otherwise(text.rlike(NUMBER_PATTERN))
-    number = castable(text)
-    overflows = F.coalesce(*[F.when(data_type == name, number.try_cast(name).isNull()) for name in _NUMBER_TYPES])
-    return (
-        # Most fields are text with no more bytes than the width allows characters, and end here.
-        F.when((F.octet_length(text) <= rule["width"]) | text.isNull(), None)
-        .when(data_type == "string", F.when(F.length(F.rtrim(text)) > rule["width"], "too_long"))
-        .when(is_well_formed, F.when(overflows, "overflow"))
-        .when(F.trim(text) == "", "empty_number")
-        .otherwise("not_a_number")
-    )
+def _line_error(problem: str) -> Column:
+    """A fault of the whole line, in the form of ``fields.field_errors``."""
+    error = F.struct(F.lit(None).alias("column_name"), F.lit(problem).alias("problem"), F.lit(None).alias("raw_value"))
+    return F.array(error)
 
 
-def _field_errors() -> Column:
-    """The ``column_name``, ``problem`` and ``raw_value`` of each field of a bound line that doesn't fit."""
-    rules = declared(
-        lambda table: [vars(field) for field in table.fields], "array<struct<name string, data_type string, width int>>"
+def _errors() -> Column:
+    return (
+        F.when(~F.col("has_header"), _line_error(MISSING_HEADER))
+        .when(~F.col("usable"), _line_error(UNUSABLE_HEADER))
+        .when(fields.is_malformed(), _line_error(MALFORMED))
+        .otherwise(fields.field_errors())
     )
 
-    def error(position: Column, rule: Column) -> Column:
-        text = F.get("fields", position)
-        problem = _field_problem(text, rule)
-        details = F.struct(rule["name"].alias("column_name"), problem.alias("problem"), text.alias("raw_value"))
-        return F.when(problem.isNotNull(), details)
-
-    return F.array_compact(F.zip_with("positions", rules, error))
-
-
-def _is_malformed() -> Column:
-    return ~F.array_size("fields").eqNullSafe(F.col("field_count"))
-
 
 def _key_fields() -> list[Column]:
     """The key of a bound line. A table's key columns are its first."""
     return [
-        F.when(key_length() > at, F.rtrim(F.get("fields", F.get("positions", at)))).otherwise("").alias(name)
-        for at, name in enumerate(KEY_FIELDS)
-    ]
-
-
-def _text_columns(table: TableSchema) -> list[str]:
-    return [f"get(fields, positions[{at}]) AS `{name}`" for at, name in enumerate(table.columns)]
-
-
-def conform(text_rows: DataFrame, table: TableSchema, extra: Sequence[str] = ()) -> DataFrame:
-    """Valid text columns as the table's declared types, followed by the ``extra`` columns as they are."""
-    numbers = [field.name for field in table.fields if not field.is_text]
-    conversions = [
-        f"rtrim(`{field.name}`) AS `{field.name}`"
-        if field.is_text
-        else f"try_cast(_numbers[{numbers.index(field.name)}] AS {field.data_type}) AS `{field.name}`"
-        for field in table.fields
+        F.when(key_length() > place, F.rtrim(F.expr(fields.field_sql(place)))).otherwise("").alias(name)
+        for place, name in enumerate(KEY_FIELDS)
     ]
-    number_texts = F.transform(F.expr(f"array({', '.join(numbers)})"), castable)
-    return text_rows.withColumn("_numbers", number_texts).selectExpr(*conversions, *extra)
 
 
 def quarantine(verdicts: DataFrame) -> DataFrame:
@@ -103,30 +67,18 @@ class SurveyFiles:
     def __init__(self, lines: DataFrame, layouts: DataFrame | None = None) -> None:
         self.layouts = materialize(file_layouts(lines) if layouts is None else layouts)
         data_lines = spread(lines.where(F.col("line_no") > 1))
-        bound = broadcast_or_lookup(data_lines, self.layouts, FILE, ["line_no"])
+        bound = broadcast_or_lookup(data_lines, self.layouts, FILE, ["line_no"], row_bytes=_LAYOUT_BYTES)
         self._lines = bound.withColumn("fields", csv_fields(F.col("line_text")))
 
     def field_errors(self) -> DataFrame:
         """Every field that doesn't fit its type, and every malformed line, in the files whose header is usable."""
-        whole_line = F.struct(
-            F.lit("").alias("column_name"), F.lit(MALFORMED).alias("problem"), F.lit(None).alias("raw_value")
-        )
-        errors = F.when(_is_malformed(), F.array(whole_line)).otherwise(_field_errors())
-        return self._lines.where("usable").select(*LINE, F.inline(errors))
+        # Spark would guard a plain ``inline`` with a filter, in which it would judge every line twice more.
+        errors = self._lines.where("usable").withColumn("errors", _errors()).select(*LINE, F.inline_outer("errors"))
+        return errors.where(F.col("problem").isNotNull()).fillna({"column_name": ""})
 
     def verdicts(self) -> DataFrame:
         """Each data line's key and ``QUARANTINE_COLUMNS``. Its ``reason`` is null if it is good in itself."""
-
-        def fault(problem: str) -> Column:
-            return F.struct(F.lit(None).alias("column_name"), F.lit(problem).alias("problem"))
-
-        first_fault = (
-            F.when(~F.col("has_header"), fault(MISSING_HEADER))
-            .when(~F.col("usable"), fault(UNUSABLE_HEADER))
-            .when(_is_malformed(), fault(MALFORMED))
-            .otherwise(F.get(F.transform(_field_errors(), lambda error: error.dropFields("raw_value")), 0))
-        )
-        return self._lines.withColumn("fault", first_fault).select(
+        return self._lines.withColumn("fault", F.get(_errors(), 0)).select(
             *LINE,
             *_key_fields(),
             F.col("fault.problem").alias("reason"),
@@ -136,8 +88,7 @@ class SurveyFiles:
 
     def text_rows(self, table: TableSchema) -> DataFrame:
         """The well-formed lines of a table's usable files, as its columns in untouched text; absent ones are null."""
-        lines = self._lines.where((F.col("dataset") == table.name) & F.col("usable") & ~_is_malformed())
-        return lines.selectExpr(*_text_columns(table), "delivery_id", "line_no")
+        return fields.text_columns(self._lines.where(F.col("usable") & ~fields.is_malformed()), table, PROVENANCE)
 
     def typed_tables(self, rejected: DataFrame | None = None, provenance: bool = False) -> dict[str, DataFrame]:
         """The four tables made from all lines but the ``rejected``, a stored table that must list every bad line.
@@ -147,19 +98,17 @@ class SurveyFiles:
         lines = self._lines.where("usable")
         if rejected is not None:
             single_lines = rejected.where(~F.col("reason").isin(MISSING_HEADER, UNUSABLE_HEADER)).select(*LINE)
-            lines = broadcast_or_lookup(lines, single_lines, LINE, LINE, "left_anti", _BROADCAST_LINE_NUMBERS)
-        extra = ["delivery_id", "line_no"] if provenance else []
-
-        def typed(table: TableSchema) -> DataFrame:
-            text_rows = lines.where(F.col("dataset") == table.name).selectExpr(*_text_columns(table), *extra)
-            return conform(text_rows, table, extra)
-
-        return {table.name: typed(table) for table in SURVEY_TABLES}
+            lines = lines.join(broadcast_if_small(single_lines), LINE, "left_anti")
+        extra = PROVENANCE if provenance else []
+        return {
+            table.name: fields.conform(fields.text_columns(lines, table, extra), table, extra)
+            for table in SURVEY_TABLES
+        }
 
     def key_conflicts(self, stored: Mapping[str, DataFrame]) -> DataFrame:
         """The keys that would break if the lines were appended to ``stored``: repeated, partly empty or taken."""
         # Lines are dropped by an empty generator, since a filter would split each of them a second time.
-        key = F.when(~_is_malformed(), F.array(F.struct(*_key_fields())))
+        key = F.when(~fields.is_malformed(), F.array(F.struct(*_key_fields())))
         delivered = materialize(
             self._lines.where("keyed")
             .select(*FILE, F.inline(key))
@@ -167,8 +116,8 @@ class SurveyFiles:
             .agg(F.count("*").alias("lines"), F.count_distinct("delivery_id").alias("deliveries"))
         )
         # As a semi-join, a small delivery is broadcast over the stored keys and none of those is shuffled.
-        taken = stored_records(stored).join(delivered, RECORD, "left_semi").withColumn("taken", F.lit(True))
-        keys = delivered.join(taken, RECORD, "left").select(
+        taken = stored_records(stored).join(broadcast_if_small(delivered), RECORD, "left_semi")
+        keys = delivered.join(taken.withColumn("taken", F.lit(True)), RECORD, "left").select(
             "dataset",
             record_key(),
             "lines",

@@ -20,6 +20,8 @@ TERMS = ("intercept", *_HOUSEHOLD_COUNTS, "rural")
 
 # A Poisson draw with mean 1 exceeds this about once in 10^11 times.
 _MOST_COPIES = 13
+# Miles have five decimals. As whole units, doubles add them exactly and in any order up to 9e10 miles.
+_UNITS_PER_MILE = 100_000
 
 
 def fuel_standard_error(household_days: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def electric_share_bootstrap(
     households = (
         vehicle_days(measured(trips), vehicles)
         .groupBy("houseid")
-        .agg(*[F.sum(amount).cast("double").alias(name) for name, amount in amounts.items()])
+        .agg(*[(F.sum(amount) * _UNITS_PER_MILE).cast("double").alias(name) for name, amount in amounts.items()])
         .withColumn("lot", F.xxhash64(F.lit(seed), "houseid"))
     )
     # Resample 0 is the sample itself.
@@ -96,7 +98,9 @@ def electric_share_bootstrap(
         for reach, name in zip(ranges, electric)
     ]
     resampled = F.when(~is_sample, F.col("share"))
-    return totals.select("resample", "drawn", F.inline(F.array(*by_range))).groupBy("range_miles").agg(
+    # A fixed order of the few hundred resamples keeps even the last digit of their deviation repeatable.
+    shares = totals.repartition(1).sortWithinPartitions("resample").select("*", F.inline(F.array(*by_range)))
+    return shares.groupBy("range_miles").agg(
         F.max(F.when(is_sample, F.col("drawn"))).alias("households"),
         F.max(F.when(is_sample, F.col("share"))).alias("electric_share"),
         F.stddev_samp(resampled).alias("standard_error"),

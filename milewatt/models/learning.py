@@ -98,5 +98,5 @@ def predict_class(
         .groupBy("traits", *inputs.measures, "label")
         .agg(F.count("*").alias("weight"))
     )
-    scored = _fit_and_score(examples, cells, range(classes), LogisticRegression(maxIter=50, tol=1e-4), penalty)
+    scored = _fit_and_score(examples, cells, range(classes), LogisticRegression(maxIter=25), penalty)
     return scored.select(*keep, "split", vector_to_array("probability").alias("chances"))

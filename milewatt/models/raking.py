@@ -14,7 +14,7 @@ from milewatt.workspace import literal_table
 MARGINS = ("census_r", "urbrur", "homeown", "travday")
 
 # The most combinations of categories that the control totals may define.
-MAX_CELLS = 1_000_000
+MAX_CELLS = 100_000
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from milewatt.functions import codes
 from milewatt.functions.text import number_or_null
 from milewatt.operators.joins import labelled_union, union_all
-from milewatt.workspace import literal_table
+from milewatt.workspace import literal, literal_table
 
 _COPIED_CODES = ("tdaydate", "hhstate")
 _COPIED_COUNTS = ("hhsize", "numadlt", "drvrcnt", "wrkcount", "hhvehcnt")
 _COPIED = (*_COPIED_CODES, *_COPIED_COUNTS)
 
+_KINDS = ["null_rows", "empty_rows", *codes.MISSING_CODES, "answered_rows"]
+
 
 def orphan_audit(households: DataFrame, vehicles: DataFrame, persons: DataFrame, trips: DataFrame) -> DataFrame:
     """Links that lead nowhere, per ``problem``, household and member, with the number of rows that they affect.
@@ -107,21 +109,23 @@ def attribute_conflicts(households: DataFrame, copies: Mapping[str, DataFrame])
 
 
 def _count_kinds(rows: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
-    """The cells of ``columns`` counted per ``column_name`` and ``code``: null, 0 for '', 1 for an answer, or the code.
+    """The cells of ``columns``, read as ``data_type``, counted per ``column_name`` and place in ``_KINDS``.
 
     Turning the columns into rows keeps the generated code small however wide the table is, and each task reduces
     them to a few counts per column before anything is shuffled.
     """
-    cells = F.expr(f"array({', '.join(f'cast(`{name}` as {data_type})' for name in columns)})")
     cell = F.col("cell")
-    code = F.when(cell.isNull(), None)
-    for missing in codes.MISSING_CODES.values():
-        code = code.when(cell == F.lit(missing).cast(data_type), missing)
-    if data_type == "string":
-        code = code.when(cell == "", 0)
-    names = F.split(F.lit("\n".join(columns)), "\n")
-    counts = rows.select(F.posexplode(cells).alias("place", "cell")).groupBy("place", code.otherwise(1).alias("code"))
-    return counts.count().select(F.get(names, "place").alias("column_name"), "code", "count")
+    markers = {**codes.MISSING_CODES, "empty_rows": ""} if data_type == "string" else codes.MISSING_CODES
+    kind = F.when(cell.isNull(), _KINDS.index("null_rows"))
+    for name, marker in markers.items():
+        kind = kind.when(cell == F.lit(marker).cast(data_type), _KINDS.index(name))
+    cells = ", ".join(f"cast(`{name}` AS {data_type})" for name in columns)
+    return (
+        rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)")
+        .groupBy("place", kind.otherwise(_KINDS.index("answered_rows")).alias("kind"))
+        .count()
+        .select(F.get(literal(columns, "array<string>"), "place").alias("column_name"), "kind", "count")
+    )
 
 
 def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,7 +136,6 @@ def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, data_type in rows.dtypes:
             by_type.setdefault("string" if data_type == "string" else "double", []).append(name)
         counts[table] = union_all(_count_kinds(rows, names, data_type) for data_type, names in by_type.items())
-    kinds = {"null_rows": None, "empty_rows": 0, **codes.MISSING_CODES, "answered_rows": 1}
-    totals = {name: F.when(F.col("code").eqNullSafe(code), F.col("count")) for name, code in kinds.items()}
+    totals = {name: F.when(F.col("kind") == place, F.col("count")) for place, name in enumerate(_KINDS)}
     columns = {table: rows.columns for table, rows in tables.items()}
     return _per_column(labelled_union(counts, "table_name"), columns, {"total_rows": F.col("count"), **totals})

@@ -32,7 +32,7 @@ def home_tours(trips: DataFrame) -> DataFrame:
     """Each person's runs of trips that end at home or with the diary: the distances between two home charges."""
     arrives_home = codes.or_false(F.col("whyto") == codes.HOME)
     diaries = in_diary_order(trips.select(*TRIPS.key, "whyto", "trpmiles"))
-    numbered = diaries.with_total_before("tours_ended", arrives_home.cast("int"))
+    numbered = diaries.with_totals(arrives_home.cast("int"), before="tours_ended")
     return numbered.groupBy(*PERSON, (F.col("tours_ended") + 1).alias("tour_no")).agg(
         F.min("tdtrpnum").alias("first_trip"),
         F.count("*").alias("trips"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milewatt.assumptions import STUDY, TRANSPORT_CO2, Assumptions
 from milewatt.functions import codes, energy, months
-from milewatt.operators.series import monthly_total
+from milewatt.operators.series import monthly_totals
 from milewatt.operators.vehicle_days import VEHICLE_DAY, fuelled_days, household_days, measured, rated
 
 
@@ -71,7 +71,7 @@ def monthly_baseline(
 def with_transport_share(baseline: DataFrame, transport_co2: DataFrame, assumptions: Assumptions = STUDY) -> DataFrame:
     """Add all transport's CO2 as ``transport_mt``, and the baseline's part of it as ``share_pct``."""
     studied = transport_co2.where(F.col("yyyymm").isin(assumptions.months))
-    transport = monthly_total(studied, [TRANSPORT_CO2], "transport_mt")
+    transport = monthly_totals({"transport_mt": (studied, [TRANSPORT_CO2])})
     share = energy.percent(F.col("baseline_mt"), F.col("transport_mt"))
     return baseline.join(F.broadcast(transport), "month").withColumn("share_pct", share)
 
@@ -114,16 +114,18 @@ def shared_ride_overcount(trips: DataFrame, vehicles: DataFrame, assumptions: As
         F.sum(F.when(F.col("drvr_flg") == codes.YES, F.col("trpmiles"))).alias("driven_miles"),
     )
     is_one_ride = F.col("slot").isNotNull()
-    ride_miles = F.when(is_one_ride, F.col("longest_miles")).otherwise(F.col("reported_miles"))
-
-    def total_gallons(miles: Column) -> Column:
-        return codes.or_zero(F.sum(energy.gallons(miles, F.col("epatmpg"))))
-
-    monthly = in_study_months(slots.join(rated(vehicles), VEHICLE_DAY), assumptions).groupBy("month").agg(
+    days = slots.groupBy(*VEHICLE_DAY).agg(
         F.sum("reports").alias("reports"),
         F.sum(F.when(is_one_ride, 1).otherwise(F.col("reports"))).alias("rides"),
-        total_gallons(F.col("reported_miles")).alias("reported_gallons"),
-        total_gallons(ride_miles).alias("ride_gallons"),
-        total_gallons(F.col("driven_miles")).alias("driver_gallons"),
+        F.sum("reported_miles").alias("reported"),
+        F.sum(F.when(is_one_ride, F.col("longest_miles")).otherwise(F.col("reported_miles"))).alias("ride"),
+        codes.or_zero(F.sum("driven_miles")).alias("driver"),
+    )
+    fuel = [
+        F.sum(energy.gallons(F.col(miles), F.col("epatmpg"))).alias(f"{miles}_gallons")
+        for miles in ("reported", "ride", "driver")
+    ]
+    monthly = in_study_months(days.join(rated(vehicles), VEHICLE_DAY), assumptions).groupBy("month").agg(
+        F.sum("reports").alias("reports"), F.sum("rides").alias("rides"), *fuel
     )
     return monthly.withColumn("overcount_factor", F.col("reported_gallons") / F.col("ride_gallons"))

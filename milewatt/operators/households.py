@@ -60,7 +60,7 @@ def emission_deciles(days: DataFrame, assumptions: Assumptions = STUDY) -> DataF
     """All households in ten groups of equal size, from the least CO2 to the most, with each group's share of it."""
     fuel = materialize(days.select("gallons", "houseid"))
     ranking = OrderedGroups(fuel, keys=[], order=["gallons", "houseid"])
-    decile = F.call_function("div", 10 * F.col("position"), F.lit(ranking.row_count)).cast("int") + 1
+    decile = F.call_function("div", 10 * F.col("position"), F.col("group_size")).cast("int") + 1
     deciles = ranking.with_position("position").groupBy(decile.alias("decile")).agg(
         F.count("*").alias("households"),
         F.max("gallons").alias("max_gallons"),

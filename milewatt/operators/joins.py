@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from milewatt.workspace import parallelism
 
 HOT_KEY_ROWS = 50_000
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 128 * 2**20
+
 _PROBES_PER_HOT_KEY = 32
+# What a row of a few keys and numbers takes in a broadcast hash table.
+_NARROW_ROW_BYTES = 128
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -63,20 +66,27 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_small(table: DataFrame, row_bytes: int) -> bool:
+    return table.count() * row_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
+    """Count a stored or materialized table, and have it broadcast if it is within ``BROADCAST_BYTES``, else shuffled.
+
+    The planner would go by the size of its files, which says little about rows that repeat and so pack tightly.
+    """
+    return F.broadcast(table) if _is_small(table, row_bytes) else table.hint("merge")
+
+
 def broadcast_or_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    max_rows: int | None = None,
+    row_bytes: int = _NARROW_ROW_BYTES,
 ) -> DataFrame:
-    """Join to a stored or materialized table that is usually small but has no bound.
-
-    Its rows are counted. Up to ``max_rows``, by default ``BROADCAST_ROWS``, it is broadcast and ``rows`` stay where
-    they are; beyond, it is a ``lookup``.
-    """
-    if table.count() <= (max_rows or BROADCAST_ROWS):
+    """Join to a table that is checked as in ``broadcast_if_small``, by a ``lookup`` if it is too large."""
+    if _is_small(table, row_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
-    # Repetitive rows pack so tightly that the planner, which goes by file size, might broadcast them all the same.
     return lookup(rows, table.hint("merge"), keys, spread_by, how)

@@ -6,12 +6,13 @@ one row per slice carries totals and edge rows across the cuts. The cuts are con
 run again sees the same slices, and where they fall never changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from milewatt.functions.codes import or_zero
 from milewatt.workspace import parallelism
 
 MIN_SLICE_ROWS = 25_000
@@ -24,32 +25,43 @@ class OrderedGroups:
 
     The rows are read up to four times, so pass a stored or materialized table. If no group is larger than a slice,
     every method comes down to one plain window.
+
+    Attributes:
+        cut_count: How many cuts the large groups have been given.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self.row_count = rows.count()
         cuts = self._choose_cuts(rows)
         self.cut_count = cuts.size if cuts else 0
         self._rows = self._slice(rows, cuts) if self.cut_count else rows
         self._within_slice = Window.partitionBy(*keys, *(["_slice"] if self.cut_count else [])).orderBy(*order)
         self._across_slices = Window.partitionBy(*keys).orderBy("_slice")
 
-    def with_total_before(self, name: str, amount: Column) -> DataFrame:
-        """Add ``name``: the sum of ``amount`` over the group's earlier rows, 0 on its first row."""
-        earlier = (Window.unboundedPreceding, -1)
-        total = F.coalesce(F.sum(amount).over(self._within_slice.rowsBetween(*earlier)), F.lit(0))
-        rows = self._rows.withColumn(name, total)
+    def with_totals(self, amount: Column, before: str, overall: str = "group_total") -> DataFrame:
+        """Add the sum of ``amount`` over the group's earlier rows as ``before``, and over all of them as ``overall``."""
+
+        def sums(measure: Column, window: WindowSpec) -> dict[str, Column]:
+            frames = {before: -1, overall: Window.unboundedFollowing}
+            return {
+                name: or_zero(F.sum(measure).over(window.rowsBetween(Window.unboundedPreceding, last)))
+                for name, last in frames.items()
+            }
+
+        rows = self._rows.withColumns(sums(amount, self._within_slice))
         if not self.cut_count:
             return rows
-        carried = F.sum("_amount").over(self._across_slices.rowsBetween(*earlier))
-        rows = self._carry(rows, [F.sum(amount).alias("_amount")], carried)
-        return rows.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop("_carried")
+        carried = sums(F.col("_amount"), self._across_slices)
+        combined = {
+            before: F.col(before) + or_zero(F.col("_carried")[before]),
+            overall: F.coalesce(F.col("_carried")[overall], overall),
+        }
+        return self._carry(rows, [F.sum(amount).alias("_amount")], carried).withColumns(combined).drop("_carried")
 
     def with_position(self, name: str) -> DataFrame:
-        """Add ``name``: the row's place in its group as a bigint, counted from 0."""
-        return self.with_total_before(name, F.lit(1))
+        """Add ``name``, the row's place in its group counted from 0, and ``group_size``. Both are bigints."""
+        return self.with_totals(F.lit(1), name, "group_size")
 
     def with_neighbours(self, columns: Sequence[str]) -> DataFrame:
         """Add ``previous`` and ``next``: structs of ``columns`` from the adjacent rows, null at the group's ends."""
@@ -61,64 +73,65 @@ class OrderedGroups:
             return rows
         place = F.struct(*self._order)
         edges = [F.min_by(values, place).alias("_first"), F.max_by(values, place).alias("_last")]
-        carried = F.struct(
-            F.lag("_last").over(self._across_slices).alias("previous"),
-            F.lead("_first").over(self._across_slices).alias("next"),
-        )
-        filled = {side: F.coalesce(side, f"_carried.{side}") for side in ("previous", "next")}
+        carried = {
+            "previous": F.lag("_last").over(self._across_slices),
+            "next": F.lead("_first").over(self._across_slices),
+        }
+        filled = {side: F.coalesce(side, F.col("_carried")[side]) for side in carried}
         return self._carry(rows, edges, carried).withColumns(filled).drop("_carried")
 
-    def _group(self) -> Column:
-        return F.struct(*self._keys) if self._keys else F.lit(0)
-
-    def _point(self) -> Column:
-        """A row's place in the whole table, in a form that sorts by group and then by order."""
-        return F.struct(self._group().alias("group"), F.struct(*self._order).alias("place"))
+    def _points(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with a hash of their keys as ``_group``, and the columns that place a row in the whole table."""
+        return rows.withColumn("_group", F.xxhash64(F.lit(0), *self._keys)), ["_group", *self._order]
 
     def _choose_cuts(self, rows: DataFrame) -> Row | None:
         """Evenly spaced points inside the large groups, from a probe whose size depends on the cluster alone.
 
-        Returns the sorted points as ``json``, their number as ``size``, and the hashes of their ``groups``.
+        Returns the sorted points as ``json``, their number as ``size``, and their distinct ``groups``.
         """
-        slice_rows = max(MIN_SLICE_ROWS, self.row_count // (SLICES_PER_TASK * parallelism(rows.sparkSession)))
-        if self.row_count <= 2 * slice_rows:
+        total = rows.count()
+        slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_TASK * parallelism(rows.sparkSession)))
+        if total <= 2 * slice_rows:
             return None
         stride = min(_PROBES_PER_SLICE, slice_rows)
-        probe = rows.select(*self._keys, *self._order).sample(fraction=stride / slice_rows, seed=0)
+        sample = rows.select(*self._keys, *self._order).sample(fraction=stride / slice_rows, seed=0)
+        probe, coordinates = self._points(sample)
 
         def is_cut(point: Column, index: Column) -> Column:
-            return (index % stride == 0) & (point["group"] == F.get("points", index - stride)["group"])
+            return (index % stride == 0) & (point["_group"] == F.get("points", index - stride)["_group"])
 
         return (
-            probe.agg(F.sort_array(F.collect_list(self._point())).alias("points"))
+            probe.agg(F.sort_array(F.collect_list(F.struct(*coordinates))).alias("points"))
             .select(F.filter("points", is_cut).alias("cuts"))
             .select(
                 F.to_json("cuts").alias("json"),
                 F.size("cuts").alias("size"),
-                F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(cut["group"]))).alias("groups"),
+                F.array_distinct("cuts._group").alias("groups"),
             )
             .first()
         )
 
     def _slice(self, rows: DataFrame, cuts: Row) -> DataFrame:
-        """Mark the rows of the groups that are cut, and number their slices by a binary search of the cuts.
-
-        The search is one projection per step, which Spark compiles. Inside a lambda it would be interpreted.
-        """
-        rows = rows.withColumns(
-            {"_is_cut": F.xxhash64(self._group()).isin(cuts.groups), "_point": self._point(), "_slice": F.lit(0)}
-        )
-        points = F.from_json(F.lit(cuts.json), ArrayType(rows.schema["_point"].dataType))
-        for power in reversed(range(cuts.size.bit_length())):
-            further = F.col("_slice") + 2**power
-            is_past = F.col("_is_cut") & (F.get(points, further - 1) <= F.col("_point"))
-            rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-        return rows.drop("_point")
-
-    def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Column) -> DataFrame:
-        """Add ``_carried``, a window over the slices' summaries. These are at most two rows per cut."""
+        """Mark the rows of the groups that are cut, and number their slices by a binary search of the cuts."""
+        rows, coordinates = self._points(rows)
+        points = F.from_json(F.lit(cuts.json), ArrayType(rows.select(*coordinates).schema))
+
+        def advance(passed: Column, step: Column) -> Column:
+            # Field by field, with nulls first. Inside a lambda, comparing whole structs is ten times slower.
+            is_past = F.lit(True)
+            for name in reversed(coordinates):
+                cut, own = F.get(points[name], passed + step - 1), F.col(name)
+                is_past = F.when(cut.eqNullSafe(own), is_past).otherwise(cut.isNull() | (cut < own))
+            return F.when((passed + step <= cuts.size) & is_past, passed + step).otherwise(passed)
+
+        steps = F.lit([2**power for power in reversed(range(cuts.size.bit_length()))])
+        number = F.when(F.col("_is_cut"), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        return rows.withColumn("_is_cut", F.col("_group").isin(cuts.groups)).withColumn("_slice", number).drop("_group")
+
+    def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
+        """Add ``_carried``, a struct of windows over the slices' summaries. These are at most two rows per cut."""
         slices = self._rows.where("_is_cut").groupBy(*self._keys, "_slice").agg(*summary)
         # Struct equality lets a null key match itself, as it does in a window.
         slice_id = F.struct(*self._keys, "_slice").alias("_slice_id")
-        handover = F.broadcast(slices.select(slice_id, carried.alias("_carried")))
+        handover = F.broadcast(slices.withColumns(carried).select(slice_id, F.struct(*carried).alias("_carried")))
         return rows.select("*", slice_id).join(handover, "_slice_id", "left").drop("_slice_id", "_slice", "_is_cut")

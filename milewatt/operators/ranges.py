@@ -60,14 +60,13 @@ def range_needed_by_state(
         .groupBy("state", "mpd")
         .count()
     )
-    fleets = distances.groupBy("state").agg(F.sum("count").alias("vehicles"))
-    accumulated = OrderedGroups(distances, ["state"], ["mpd"]).with_total_before("shorter", F.col("count"))
+    accumulated = OrderedGroups(distances, ["state"], ["mpd"]).with_totals(F.col("count"), "shorter", "vehicles")
 
     def first_covered_here(percent: Column) -> Column:
         needed = percent * F.col("vehicles")
         return (100 * F.col("shorter") < needed) & (needed <= 100 * (F.col("shorter") + F.col("count")))
 
-    return accumulated.join(fleets, "state").select(
+    return accumulated.select(
         "state",
         F.explode(F.filter(F.lit(list(percents)), first_covered_here)).alias("coverage_pct"),
         "vehicles",

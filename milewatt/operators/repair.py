@@ -10,9 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewatt.functions import codes
+from milewatt.assumptions import STUDY, Assumptions
+from milewatt.functions import codes, energy
 from milewatt.functions.codes import MINUTES_PER_DAY, or_false, positive
 from milewatt.operators.diaries import LONGEST_OVERLAP, in_diary_order, is_next_number, overlaps
+from milewatt.operators.emissions import in_month_order, monthly_baseline
 from milewatt.operators.joins import broadcast_or_lookup, lookup
 from milewatt.operators.travel import PERSON
 from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY
@@ -190,3 +192,15 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
         _names_of(changed).alias("changed"),
         _names_of(unresolved).alias("unresolved"),
     )
+
+
+def repaired_baseline(
+    trips: DataFrame, persons: DataFrame, vehicles: DataFrame, households: DataFrame, assumptions: Assumptions = STUDY
+) -> DataFrame:
+    """Each month's ``baseline_mt`` as reported, ``repaired_mt`` from mended diaries, and the ``change_pct`` between."""
+    rides = repair_diaries(trips, persons, vehicles).withColumn("trpmiles", F.col("vehicle_miles"))
+    repaired = monthly_baseline(rides, vehicles, households, assumptions).select("month", "baseline_mt")
+    reported = monthly_baseline(trips, vehicles, households, assumptions).select("month", "baseline_mt")
+    change = energy.percent(F.col("repaired_mt") - F.col("baseline_mt"), F.col("baseline_mt"))
+    both = reported.join(repaired.toDF("month", "repaired_mt"), "month", "full")
+    return in_month_order(both.withColumn("change_pct", change))

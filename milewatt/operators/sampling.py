@@ -2,38 +2,48 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.functions.codes import or_zero
-from milewatt.operators.joins import broadcast_or_lookup, labelled_union, lookup
+from milewatt.operators.joins import broadcast_or_lookup, labelled_union
 from milewatt.operators.ordered import OrderedGroups
 from milewatt.sources.schemas import SCHEMAS
-from milewatt.workspace import materialize
+
+
+def _lot(seed: int) -> Column:
+    """A household's random number, which any table can work out from the id alone."""
+    return F.xxhash64(F.lit(seed), "houseid")
 
 
 def draw_households(households: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each month's n households, with the ``sampling_factor`` that undoes it.
 
-    A seeded hash of its id shuffles each month, and the first places are taken. So the draw depends on the seed
-    and the ids alone, not on the order or layout of the rows.
+    Each month's lowest lots are taken, so the draw depends on the seed and the ids, and not on the layout of the rows.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    # A struct lets the households without a month be a stratum that matches itself in the join.
-    lots = households.select(
-        "houseid", F.struct("tdaydate").alias("stratum"), F.xxhash64(F.lit(seed), "houseid").alias("lot")
-    )
-    placed = OrderedGroups(lots, ["stratum"], ["lot", "houseid"]).with_position("place")
-    strata = materialize(lots.groupBy("stratum").count().withColumn("wanted", F.ceil(F.col("count") / one_in)))
-    drawn = broadcast_or_lookup(placed, strata, ["stratum"], ["houseid"]).where(F.col("place") < F.col("wanted"))
-    return drawn.select("houseid", "stratum.tdaydate", (F.col("count") / F.col("wanted")).alias("sampling_factor"))
-
-
-def rows_of_households(tables: Mapping[str, DataFrame], drawn: DataFrame) -> dict[str, DataFrame]:
-    """Every row of the travel tables that belongs to a drawn household."""
-    ids = drawn.select("houseid")
-    return {name: lookup(rows, ids, ["houseid"], SCHEMAS[name].key, "left_semi") for name, rows in tables.items()}
+    lots = households.select("houseid", "tdaydate", _lot(seed).alias("lot"))
+    placed = OrderedGroups(lots, ["tdaydate"], ["lot", "houseid"]).with_position("place")
+    size = F.col("group_size")
+    wanted = F.ceil(size / one_in)
+    return placed.where(F.col("place") < wanted).select("houseid", "tdaydate", (size / wanted).alias("sampling_factor"))
+
+
+def rows_of_households(tables: Mapping[str, DataFrame], drawn: DataFrame, seed: int = 0) -> dict[str, DataFrame]:
+    """Every row of the travel tables that belongs to a household in ``drawn``, a stored table.
+
+    The drawn lots crowd into few of the 65,536 values that a lot's leading bits can take. Broadcasting those values
+    discards most other rows at the scan, so that little more than the sample itself reaches the exact join.
+    """
+    leading_bits = F.shiftright(_lot(seed), 48).alias("_leading_bits")
+    occupied = F.broadcast(drawn.select(leading_bits).distinct())
+
+    def drawn_rows(name: str, rows: DataFrame) -> DataFrame:
+        candidates = rows.select("*", leading_bits).join(occupied, "_leading_bits", "left_semi").drop("_leading_bits")
+        return broadcast_or_lookup(candidates, drawn.select("houseid"), ["houseid"], SCHEMAS[name].key, "left_semi")
+
+    return {name: drawn_rows(name, rows) for name, rows in tables.items()}
 
 
 def with_row_counts(households: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ from milewatt.assumptions import (
 )
 from milewatt.functions import energy, months
 from milewatt.operators.joins import labelled_union
-from milewatt.workspace import literal_table
+from milewatt.workspace import literal
 
 SERIES = ["dataset", "msn"]
 TOTAL_TYPE = "decimal(22,3)"
@@ -73,26 +73,30 @@ def without_annual_totals(series: DataFrame) -> DataFrame:
     return series.where(~months.is_annual_total(F.col("yyyymm")))
 
 
-def monthly_total(series: DataFrame, codes: Sequence[str], name: str) -> DataFrame:
-    """``month`` and, as ``name``, the sum of one or more series, from one scan.
+def monthly_totals(totals: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """``month``, and a column per entry of ``totals`` with the sum of the given series of the given table.
 
-    A month that lacks any of the series is left out, and an unavailable value makes the sum null.
+    A month that lacks any of the series is left out, and an unavailable value makes its sum null. One aggregate lines
+    them all up, so each table is read once and nothing is joined.
     """
-    values = [F.max(F.when(F.col("msn") == code, F.col("value"))) for code in codes]
-    present = [F.bool_or(F.col("msn") == code) for code in codes]
-    return (
-        without_annual_totals(with_codes(series, codes))
-        .groupBy(F.col("yyyymm").alias("month"))
-        .agg(reduce(operator.add, values).alias(name), reduce(operator.and_, present).alias("complete"))
-        .where("complete")
-        .drop("complete")
-    )
+    rows = labelled_union({name: with_codes(table, codes) for name, (table, codes) in totals.items()}, "total")
+    is_series = {
+        name: [(F.col("total") == name) & (F.col("msn") == code) for code in codes]
+        for name, (_, codes) in totals.items()
+    }
+    sums = [
+        reduce(operator.add, [F.max(F.when(test, F.col("value"))) for test in tests]).alias(name)
+        for name, tests in is_series.items()
+    ]
+    complete = reduce(operator.and_, [F.bool_or(test) for tests in is_series.values() for test in tests])
+    monthly = without_annual_totals(rows).groupBy(F.col("yyyymm").alias("month")).agg(*sums, complete.alias("complete"))
+    return monthly.where("complete").drop("complete")
 
 
 def grid_intensity(electric_co2: DataFrame, generation: DataFrame, grid: Grid = ACTUAL_GRID) -> DataFrame:
     """A grid's ``co2_mt``, ``million_kwh`` and their quotient per ``month``. Unknown intensity is null, never 0."""
-    monthly = monthly_total(electric_co2, [grid.co2_code], "co2_mt").join(
-        monthly_total(generation, grid.generation_codes, "million_kwh"), "month"
+    monthly = monthly_totals(
+        {"co2_mt": (electric_co2, [grid.co2_code]), "million_kwh": (generation, grid.generation_codes)}
     )
     if grid.year is not None:
         monthly = monthly.where(months.in_year(F.col("month"), grid.year) & months.is_calendar_month(F.col("month")))
@@ -109,10 +113,12 @@ def charging_intensity(
     electric_co2: DataFrame, generation: DataFrame, grid: Grid = ACTUAL_GRID, assumptions: Assumptions = STUDY
 ) -> DataFrame:
     """At most one row per study ``month``: the ``grid_month`` that charges it, and that month's ``intensity``."""
-    pairs = [{"month": month, "grid_month": grid.month_for(month)} for month in assumptions.months]
-    calendar = literal_table(electric_co2.sparkSession, pairs, "month int, grid_month int")
-    intensity = grid_intensity(electric_co2, generation, grid).select(F.col("month").alias("grid_month"), "intensity")
-    return intensity.join(F.broadcast(calendar), "grid_month").select("month", "grid_month", "intensity")
+    charged: dict[int, list[int]] = {}
+    for month in assumptions.months:
+        charged.setdefault(grid.month_for(month), []).append(month)
+    study_months = literal(charged, "map<string, array<int>>")[F.col("month").cast("string")]
+    intensity = grid_intensity(electric_co2, generation, grid).where(F.col("month").isin(list(charged)))
+    return intensity.select(F.explode(study_months), "month", "intensity").toDF("month", "grid_month", "intensity")
 
 
 def yearly_intensity(electric_co2: DataFrame, generation: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milewatt.assumptions import DISTANCE_THRESHOLDS, STUDY, Assumptions
@@ -25,12 +25,9 @@ def person_daily_miles(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_distance_cdf(trips: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
-    """The fraction of travellers who stay below each daily distance.
-
-    Travellers with no known distance count in the total, but below no threshold.
-    """
-    counts = sweep(person_daily_miles(trips), F.col("miles"), thresholds, {"persons": F.lit(1)})
+def distance_distribution(rows: DataFrame, miles: Column, persons: Column, thresholds: Sequence[int]) -> DataFrame:
+    """The number and fraction of people below each threshold, where a row stands for ``persons`` with ``miles``."""
+    counts = sweep(rows, miles, thresholds, {"persons": persons})
     return counts.select(
         F.col("threshold").alias("threshold_miles"),
         F.col("within.persons").alias("persons"),
@@ -39,6 +36,14 @@ def daily_distance_cdf(trips: DataFrame, thresholds: Sequence[int] = DISTANCE_TH
     )
 
 
+def daily_distance_cdf(trips: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> DataFrame:
+    """The fraction of travellers who stay below each daily distance.
+
+    Travellers with no known distance count in the total, but below no threshold.
+    """
+    return distance_distribution(person_daily_miles(trips), F.col("miles"), F.lit(1), thresholds)
+
+
 def weighted_distance_cdf(
     persons: DataFrame, trips: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS
 ) -> DataFrame:

@@ -104,6 +104,6 @@ def household_sample(spark: SparkSession, location: str, target: str | None = No
     with scratch_scope(spark):
         store.write("drawn_households", sampling.draw_households(survey["households"], seed=seed))
     drawn = store.read("drawn_households")
-    store.write_all(sampling.rows_of_households(survey, drawn))
+    store.write_all(sampling.rows_of_households(survey, drawn, seed))
     store.publish()
     return sampling.with_row_counts(drawn, {name: store.read(name) for name in ("vehicles", "persons", "trips")})

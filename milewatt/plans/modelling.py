@@ -7,7 +7,7 @@ from milewatt.models import classifiers, estimates, imputation, raking, segments
 from milewatt.sources.schemas import VEHICLES
 from milewatt.sources.store import publish_tables
 from milewatt.sources.tables import Tables
-from milewatt.workspace import literal_table, output_folder
+from milewatt.workspace import literal_table, materialize, output_folder
 
 
 def electric_share_bootstrap(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
@@ -42,7 +42,7 @@ def mpg_imputation(spark: SparkSession, location: str, target: str | None = None
 
 def trip_miles_imputation(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Store stand-in miles for the trips that lack them, and list every trip's observed and predicted miles."""
-    predictions = imputation.predict_trip_miles(Tables(spark, location)["trips"])
+    predictions = materialize(imputation.predict_trip_miles(Tables(spark, location)["trips"]))
     filled = imputation.filled_trip_miles(predictions)
     publish_tables({"filled_trip_miles": filled}, output_folder(spark, target, "trip_miles_imputation"))
     return predictions

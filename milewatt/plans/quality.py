@@ -98,3 +98,8 @@ def trip_diary_repair(spark: SparkSession, location: str) -> DataFrame:
     """Every trip with its vehicle, times, places and miles mended, and each shared ride's miles counted once."""
     tables = Tables(spark, location)
     return repair.repair_diaries(tables["trips"], tables["persons"], tables["vehicles"])
+
+
+def repaired_co2_baseline(spark: SparkSession, location: str) -> DataFrame:
+    """How the national monthly CO2 baseline changes once diaries are mended and each shared ride counts once."""
+    return repair.repaired_baseline(**Tables(spark, location).survey())

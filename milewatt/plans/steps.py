@@ -360,7 +360,7 @@ SELECT range_miles, month, beyond_gallons * 8.887e-9 AS co2_mt FROM ({study.RANG
 
 def generation_mix_total(spark: SparkSession, location: str) -> DataFrame:
     """Nuclear, gas and wind generation together, for every month that has all three."""
-    total = series.monthly_total(Tables(spark, location)["generation"], NUCLEAR_GAS_WIND, "million_kwh")
+    total = series.monthly_totals({"million_kwh": (Tables(spark, location)["generation"], NUCLEAR_GAS_WIND)})
     return total.withColumn("million_kwh", F.col("million_kwh").cast(series.TOTAL_TYPE))
 
 

@@ -65,7 +65,7 @@ class Store:
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).drop("part")
+        return reader.parquet(*paths).drop("stored_part")
 
     def check_schema(self, table: str, rows: DataFrame) -> None:
         """Raise ``ValueError`` unless the rows have the table's columns and types."""
@@ -83,7 +83,7 @@ class Store:
         """
         if keep:
             self.check_schema(table, rows)
-        part = f"{table}/part={uuid4().hex}"
+        part = f"{table}/stored_part={uuid4().hex}"
         folder = f"{self.root}/{part}"
         rows.write.parquet(folder, partitionBy=partition_by)
         written = [part]

@@ -1,21 +1,20 @@
 """Travel and emission figures that stay current while trips arrive, in any order and however late.
 
-Running totals are streaming aggregates, so each task pre-aggregates its trips and a busy household costs one row
-per task. Totals of positive miles only grow, so a total passes each threshold once, and dropping duplicates behind
-the aggregate turns "is beyond" into the single event "has gone beyond".
+Running totals are streaming aggregates, so each task pre-aggregates its trips, and a busy household costs one row
+per task and one row of state.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.assumptions import BATTERY_RANGES, DISTANCE_THRESHOLDS, STUDY, Assumptions
-from milewatt.functions import energy
 from milewatt.functions.codes import or_zero, positive
 from milewatt.operators import emissions
-from milewatt.operators.sweeps import each_of, whole_miles
-from milewatt.operators.travel import PERSON
+from milewatt.operators.joins import labelled_union
+from milewatt.operators.sweeps import band, each_of
+from milewatt.operators.travel import PERSON, distance_distribution
 from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY, measured
 from milewatt.sources.store import Store
 from milewatt.streaming.job import StreamJob, add_to_totals
@@ -24,37 +23,32 @@ DISTANCE_CDF = "distance_cdf"
 CO2_BASELINE = "co2_baseline"
 OVER_RANGE_FLAGS = "over_range_flags"
 
-# The marks that a person passes before any threshold: being seen at all, and having a known distance.
-_SEEN, _MEASURED = -1, 0
-
 
 def distance_cdf(trips: DataFrame, thresholds: Sequence[int] = DISTANCE_THRESHOLDS) -> StreamJob:
-    """Keep ``DISTANCE_CDF`` current. A batch's work depends on the people in it, not on all those seen before."""
-    marks = F.lit([_SEEN, _MEASURED, *whole_miles(thresholds)])
-    passings = (
-        trips.groupBy(*PERSON)
-        .agg(F.sum(positive(F.col("trpmiles"))).alias("miles"))
-        .select(*PERSON, F.explode(F.filter(marks, lambda mark: mark <= F.coalesce("miles", F.lit(_SEEN)))))
-        .withColumnRenamed("col", "mark")
-        .dropDuplicates()
-        .select("mark")
-    )
+    """Keep ``DISTANCE_CDF`` current. A batch's work depends on the people in it, not on all those seen before.
+
+    Each batch holds its own trips beside the new totals of their travellers. The difference is where each of them
+    stood before, so they can be moved from their old distance band to their new one in a stored histogram.
+    """
+    arrivals = trips.select(*PERSON, F.lit(1).alias("trips"), or_zero(positive(F.col("trpmiles"))).alias("miles"))
+    totals = arrivals.groupBy(*PERSON).agg(F.sum("trips").alias("trips"), F.sum("miles").alias("miles"))
+
+    def now(measure: str) -> Column:
+        return F.sum(F.when(F.col("row") == "total", F.col(measure)))
+
+    def before(measure: str) -> Column:
+        return now(measure) - F.sum(F.when(F.col("row") == "arrival", F.col(measure)))
+
+    def move(miles: Column, persons: Column) -> Column:
+        return F.struct(band(positive(miles), thresholds).alias("band"), persons.alias("persons"))
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        passed = add_to_totals(store, "marks_passed", batch.withColumn("persons", F.lit(1)), ["mark"])
-        counts = passed.agg(F.map_from_entries(F.collect_list(F.struct("mark", "persons"))).alias("passed"))
-        seen, with_miles, beyond = (
-            or_zero(F.try_element_at("passed", mark)) for mark in (F.lit(_SEEN), F.lit(_MEASURED), "threshold_miles")
-        )
-        distribution = counts.withColumn("threshold_miles", each_of(thresholds)).select(
-            "threshold_miles",
-            (with_miles - beyond).alias("persons"),
-            seen.alias("total_persons"),
-            energy.ratio(with_miles - beyond, seen).alias("fraction"),
-        )
-        store.write(DISTANCE_CDF, distribution)
-
-    return StreamJob(passings, apply_batch, output_mode="update")
+        leaving, entering = move(before("miles"), -(before("trips") > 0).cast("int")), move(now("miles"), F.lit(1))
+        moves = batch.groupBy(*PERSON).agg(F.array(leaving, entering).alias("moves")).select(F.inline("moves"))
+        bands = add_to_totals(store, "distance_bands", moves, ["band"])
+        store.write(DISTANCE_CDF, distance_distribution(bands, F.col("band"), F.col("persons"), thresholds))
+
+    return StreamJob(labelled_union({"total": totals, "arrival": arrivals}, "row"), apply_batch, output_mode="update")
 
 
 def co2_baseline(
@@ -72,7 +66,10 @@ def co2_baseline(
 
 
 def over_range_vehicles(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[int] = BATTERY_RANGES) -> StreamJob:
-    """Append a row to ``OVER_RANGE_FLAGS`` in the batch in which a vehicle's miles first exceed each range."""
+    """Append a row to ``OVER_RANGE_FLAGS`` in the batch in which a vehicle's miles first exceed each range.
+
+    Totals of positive miles only grow, so dropping duplicates turns "is beyond" into the one event "has gone beyond".
+    """
     flags = (
         measured(trips)
         .groupBy(*VEHICLE_DAY)

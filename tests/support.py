@@ -85,7 +85,7 @@ def rows_of(result: DataFrame | Iterable[Sequence], *columns: str) -> list[tuple
 
 def _agree(left, right) -> bool:
     if left is not None and right is not None and (isinstance(left, float) or isinstance(right, float)):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-13)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-13) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milewatt.operators import joins, ordered
 from milewatt.operators.ordered import OrderedGroups
 from milewatt.plans.catalog import JOBS, sql_statement
+from milewatt.workspace import materialize
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -24,7 +25,7 @@ def rows(spark):
         "id": rng.sample(range(size), size),
         "amount": [rng.choice([None, 0, 1, 7]) for _ in range(size)],
     }
-    return spark.createDataFrame(pa.table(columns))
+    return materialize(spark.createDataFrame(pa.table(columns)))
 
 
 @pytest.fixture
@@ -44,8 +45,9 @@ def test_sliced_groups_agree_with_a_plain_window(rows, keys, small_slices):
     window = Window.partitionBy(*keys).orderBy("rank", "id")
     before = F.coalesce(F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     entry = F.struct("amount")
-    assert_same_rows(groups.with_total_before("before", F.col("amount")), rows.select("*", before))
-    assert_same_rows(groups.with_position("place"), rows.select("*", F.row_number().over(window) - 1))
+    total, size = (aggregate.over(Window.partitionBy(*keys)) for aggregate in (F.sum("amount"), F.count("*")))
+    assert_same_rows(groups.with_totals(F.col("amount"), "before"), rows.select("*", before, F.zeroifnull(total)))
+    assert_same_rows(groups.with_position("place"), rows.select("*", F.row_number().over(window) - 1, size))
     neighbours = rows.select("*", F.lag(entry).over(window), F.lead(entry).over(window))
     assert_same_rows(groups.with_neighbours(["amount"]), neighbours)
 
@@ -93,8 +95,9 @@ def test_no_task_gets_a_whole_hot_key(spark, rows, labels):
     assert largest_task_share(spark, joins.lookup(rows, labels, ["key"], ["id"], "left"), "label") < 0.12
 
 
-def test_a_table_beyond_its_bound_is_not_broadcast(rows, labels, capsys):
-    joined = joins.broadcast_or_lookup(rows, labels, ["key"], ["id"], max_rows=10)
+def test_a_table_beyond_its_bound_is_not_broadcast(rows, labels, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    joined = joins.broadcast_or_lookup(rows, labels, ["key"], ["id"])
     assert_same_rows(joined, rows.join(labels, "key"))
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
@@ -113,8 +116,8 @@ def test_jobs_are_right_when_their_groups_are_cut(spark, awkward, job, tiny_slic
     assert_matches_sql(JOBS[job](spark, awkward), sql_statement(job), awkward)
 
 
-@pytest.mark.parametrize("job", ["trip_co2", "survey_ingest"])
+@pytest.mark.parametrize("job", ["trip_co2", "survey_ingest", "trip_updates_merge"])
 def test_jobs_are_right_when_their_keys_are_salted(spark, awkward, job, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[job](spark, awkward), sql_statement(job), awkward)

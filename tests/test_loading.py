@@ -34,7 +34,7 @@ def test_every_column_of_every_table_survives_a_round_trip_through_csv(spark, da
     stored = Tables(spark, str(data_root / "sf0.001")).survey()
     for name, rows in stored.items():
         # An empty field is not a null, so the rows that have one can't be written out.
-        stored[name] = [row for row in rows.collect() if None not in row]
+        stored[name] = [row for row in rows_of(rows) if None not in row]
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows(row[::-1] for row in [[column.upper() for column in rows.columns], *stored[name]])
     load(target, csv_files.read_survey_files(spark, {name: str(tmp_path / f"{name}.csv") for name in stored}), strict=True)

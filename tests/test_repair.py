@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from milewatt import Tables
 from milewatt.operators.diaries import sequence_breaks
 from milewatt.operators.repair import repair_diaries
-from milewatt.plans.quality import trip_diary_repair
+from milewatt.plans.quality import repaired_co2_baseline, trip_diary_repair
 from milewatt.sources.schemas import TRIPS
 from milewatt.workspace import materialize
-from tests.support import assert_same_rows, records, table
+from tests.support import assert_same_rows, records, write_tables
 
 DIARIES = records(
     "houseid personid tdtrpnum vehid drvr_flg strttime endtime trvlcmin whyfrom whyto trpmiles",
@@ -33,11 +33,19 @@ DIARIES = records(
 
 
 @pytest.fixture(scope="module")
-def mended(spark):
-    trips = table(spark, "trips", [trip | {"tdaydate": "200810", "trptrans": "01"} for trip in DIARIES])
-    vehicles = records("houseid vehid tdaydate", ("sound", "01", "200810"), ("ride", "01", "200810"))
-    persons = records("houseid personid driver", ("ride", "01", "01"))
-    rows = sorted(repair_diaries(trips, table(spark, "persons", persons), table(spark, "vehicles", vehicles)).collect())
+def diaries(tmp_path_factory):
+    tables = {
+        "households": records("houseid tdaydate", ("ride", "200810")),
+        "vehicles": records("houseid vehid tdaydate epatmpg", ("sound", "01", "200810", 15), ("ride", "01", "200810", 30)),
+        "persons": records("houseid personid driver", ("ride", "01", "01")),
+        "trips": [trip | {"tdaydate": "200810", "trptrans": "01"} for trip in DIARIES],
+    }
+    return write_tables(tmp_path_factory.mktemp("diaries"), tables)
+
+
+@pytest.fixture(scope="module")
+def mended(spark, diaries):
+    rows = sorted(trip_diary_repair(spark, diaries).collect())
     return lambda houseid, *columns: [tuple(row[name] for name in columns) for row in rows if row.houseid == houseid]
 
 
@@ -76,6 +84,12 @@ def test_what_has_no_evidence_is_flagged(mended):
     assert mended("lost", "trpmiles", "changed", "unresolved") == [(None, "", "time,place,miles")]
 
 
+def test_the_repaired_baseline_counts_a_shared_ride_once(spark, diaries):
+    mt_per_gallon = 8.887e-9 * 117538000 * 30
+    expected = [(200810, 2.25 * mt_per_gallon, 2 * mt_per_gallon, -100 / 9)]
+    assert_same_rows(repaired_co2_baseline(spark, diaries), expected)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_mended_diaries_are_whole_and_agree_with_themselves(spark, request, tables):
     location = request.getfixturevalue(tables)
