@@ -13,7 +13,9 @@ from milewatt.session import build_session
 from milewatt.sources import csv_files
 from milewatt.sources.delimited import export_delimited
 from milewatt.sources.schemas import SERIES_TABLES, SURVEY_TABLES, TableSchema
+from milewatt.sources.store import Store
 from milewatt.streaming.deliveries import ingest_inbox, landing_report
+from milewatt.workspace import scratch_scope
 
 
 def _named_files(options: argparse.Namespace, tables: Sequence[TableSchema]) -> dict[str, str]:
@@ -27,11 +29,14 @@ def _load(options: argparse.Namespace) -> None:
     if not (survey or energy or options.deliveries):
         raise SystemExit("Give at least one file to load")
     spark = build_session(options.master)
-    survey_lines = csv_files.read_survey_files(spark, survey) if survey else None
-    if options.deliveries:
-        survey_lines = csv_files.read_deliveries(spark, options.deliveries)
-    energy_lines = csv_files.read_energy_files(spark, energy) if energy else None
-    store = load(options.target, survey_lines, energy_lines, replace=options.replace, strict=options.strict)
+    # Refuse a target that is in use before any file is read.
+    Store.create(spark, options.target, options.replace)
+    with scratch_scope(spark):
+        survey_lines = csv_files.read_survey_files(spark, survey) if survey else None
+        if options.deliveries:
+            survey_lines = csv_files.read_deliveries(spark, options.deliveries)
+        energy_lines = csv_files.read_energy_files(spark, energy) if energy else None
+        store = load(options.target, survey_lines, energy_lines, replace=options.replace, strict=options.strict)
     load_summary(store).show(truncate=False)
 
 

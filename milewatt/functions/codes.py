@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Answer codes of the questionnaire.
 YES = "01"
-NO = "02"
 HOME = "01"
 WORK = "11"
 URBAN = "01"

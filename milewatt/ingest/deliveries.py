@@ -15,10 +15,12 @@ COMMITTED_FILES = "committed_files"
 REFUSED_FILES = "refused_files"
 
 
-def _review(files: SurveyFiles) -> DataFrame:
+def _count_faults(files: SurveyFiles) -> DataFrame:
     """Per file: its ``data_lines``, ``bad_lines`` and ``repeated_keys``."""
     is_good = F.col("reason").isNull()
-    keys = files.verdicts().groupBy(*FILE, *KEY_FIELDS).agg(F.count("*").alias("all"), F.count_if(is_good).alias("good"))
+    keys = files.verdicts().groupBy(*FILE, *KEY_FIELDS).agg(
+        F.count("*").alias("all"), F.count_if(is_good).alias("good")
+    )
     counts = keys.groupBy(*FILE).agg(
         F.sum("all").alias("data_lines"),
         F.sum(F.col("all") - F.col("good")).alias("bad_lines"),
@@ -27,10 +29,10 @@ def _review(files: SurveyFiles) -> DataFrame:
     return files.layouts.select(*FILE).join(counts, FILE, "left").fillna(0)
 
 
-def _flawless_deliveries(review: DataFrame) -> DataFrame:
+def _flawless_deliveries(faults: DataFrame) -> DataFrame:
     is_complete = F.count_if(F.col("dataset").isin([table.name for table in SURVEY_TABLES])) == len(SURVEY_TABLES)
     is_clean = F.sum(F.col("bad_lines") + F.col("repeated_keys")) == 0
-    return review.groupBy("delivery_id").agg((is_complete & is_clean).alias("flawless")).where("flawless")
+    return faults.groupBy("delivery_id").agg((is_complete & is_clean).alias("flawless")).where("flawless")
 
 
 def commit_deliveries(lines: DataFrame, target: str) -> Store:
@@ -46,12 +48,12 @@ def commit_deliveries(lines: DataFrame, target: str) -> Store:
         lines = broadcast_or_lookup(lines, done, ["delivery_id"], ["line_no"], "left_anti")
     with scratch_scope(store.spark):
         files = SurveyFiles(lines)
-        review = materialize(_review(files))
-        flawless = _flawless_deliveries(review)
+        faults = materialize(_count_faults(files))
+        flawless = _flawless_deliveries(faults)
         accepted = SurveyFiles(lines, files.layouts.join(flawless, "delivery_id", "left_semi"))
-        committed = review.join(flawless, "delivery_id", "left_semi")
+        committed = faults.join(flawless, "delivery_id", "left_semi")
         store.append_all({**accepted.typed_tables(provenance=True), COMMITTED_FILES: committed})
-        store.write(REFUSED_FILES, review.join(flawless, "delivery_id", "left_anti"))
+        store.write(REFUSED_FILES, faults.join(flawless, "delivery_id", "left_anti"))
     store.publish()
     return store
 

@@ -65,7 +65,7 @@ def refresh_fuel_totals(
         ]
         change = _monthly_fuel(union_all(movements), vehicles, assumptions)
         store.write(CURRENT_TOTALS, _add_up(store.read(CURRENT_TOTALS).unionByName(change)).where(F.col("trips") > 0))
-        store.append(APPLIED_UPDATES, fresh.drop("earlier"))
+        store.accumulate(APPLIED_UPDATES, fresh.drop("earlier"))
     store.publish()
     return store
 

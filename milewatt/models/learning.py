@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,15 @@ def _examples(rows: DataFrame, keep: Sequence[str], label: Column, inputs: Input
     )
 
 
+def _commonest_traits(cells: DataFrame) -> tuple[list[str], float]:
+    """The trait values that get a coefficient, with ties settled by name, and the weight of all cells."""
+    # Every cell is counted under the null trait too, which therefore comes first and holds the total.
+    with_total = F.explode(F.array_append("traits", F.lit(None).cast("string"))).alias("trait")
+    weights = cells.select(with_total, "weight").groupBy("trait").agg(F.sum("weight").alias("weight"))
+    total, *commonest = weights.orderBy(F.desc("weight"), "trait").take(1 + _TRAIT_COEFFICIENTS)
+    return [row.trait for row in commonest], total.weight
+
+
 def _fit_and_score(
     examples: DataFrame, cells: DataFrame, priors: Sequence[float], estimator: Estimator, penalty: float
 ) -> DataFrame:
@@ -61,9 +70,9 @@ def _fit_and_score(
     prior = literal_table(cells.sparkSession, pseudo_rows, "traits array<string>, label double, weight double")
     with scratch_scope(cells.sparkSession):
         cells = materialize(cells.unionByName(prior, allowMissingColumns=True).fillna(0.0))
-        total_weight = cells.agg(F.sum("weight")).first()[0]
+        vocabulary, total_weight = _commonest_traits(cells)
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_TRAIT_COEFFICIENTS),
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="indicators"),
             VectorAssembler(inputCols=["indicators", *measures], outputCol="features"),
             estimator.setWeightCol("weight").setStandardization(False).setRegParam(penalty / total_weight),
         ]

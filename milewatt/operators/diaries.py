@@ -52,7 +52,7 @@ def sequence_breaks(trips: DataFrame) -> DataFrame:
         codes.digits_or_null(F.col("whyto")).alias("destination"),
     )
     previous = F.col("previous")
-    flagged = in_diary_order(entries).with_neighbours(["tdtrpnum", "end", "destination"]).select(
+    flagged = in_diary_order(entries).with_neighbours(["tdtrpnum", "end", "destination"], {"previous": -1}).select(
         *TRIPS.key,
         previous["tdtrpnum"].alias("previous_trip"),
         codes.or_false(~is_next_number(previous["tdtrpnum"], F.col("tdtrpnum"))).alias("number_gap"),

@@ -2,8 +2,8 @@
 
 A plain window sends each group to one task, which fails when one diary, state or month holds much of the table.
 Here a group that is too large is cut into *slices* of consecutive rows. The window runs per slice, and a table with
-one row per slice carries totals and edge rows across the cuts. The cuts are constants of the plan, so a task that is
-run again sees the same slices, and where they fall never changes a result.
+a few rows per slice carries totals and edge rows across the cuts. The cuts are constants of the plan, so a task that
+is run again sees the same slices, and where they fall never changes a result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,10 +37,9 @@ class OrderedGroups:
         self.cut_count = cuts.size if cuts else 0
         self._rows = self._slice(rows, cuts) if self.cut_count else rows
         self._within_slice = Window.partitionBy(*keys, *(["_slice"] if self.cut_count else [])).orderBy(*order)
-        self._across_slices = Window.partitionBy(*keys).orderBy("_slice")
 
     def with_totals(self, amount: Column, before: str, overall: str = "group_total") -> DataFrame:
-        """Add the sum of ``amount`` over the group's earlier rows as ``before``, and over all of them as ``overall``."""
+        """Add the sum of ``amount`` over the group's earlier rows as ``before``, and over all as ``overall``."""
 
         def sums(measure: Column, window: WindowSpec) -> dict[str, Column]:
             frames = {before: -1, overall: Window.unboundedFollowing}
@@ -52,33 +51,37 @@ class OrderedGroups:
         rows = self._rows.withColumns(sums(amount, self._within_slice))
         if not self.cut_count:
             return rows
-        carried = sums(F.col("_amount"), self._across_slices)
+        slices = self._rows.where("_is_cut").groupBy(*self._keys, "_slice").agg(F.sum(amount).alias("_amount"))
+        carried = sums(F.col("_amount"), Window.partitionBy(*self._keys).orderBy("_slice"))
         combined = {
             before: F.col(before) + or_zero(F.col("_carried")[before]),
             overall: F.coalesce(F.col("_carried")[overall], overall),
         }
-        return self._carry(rows, [F.sum(amount).alias("_amount")], carried).withColumns(combined).drop("_carried")
+        return self._hand_over(rows, slices, ["_slice"], carried).withColumns(combined).drop("_carried")
 
     def with_position(self, name: str) -> DataFrame:
         """Add ``name``, the row's place in its group counted from 0, and ``group_size``. Both are bigints."""
         return self.with_totals(F.lit(1), name, "group_size")
 
-    def with_neighbours(self, columns: Sequence[str]) -> DataFrame:
-        """Add ``previous`` and ``next``: structs of ``columns`` from the adjacent rows, null at the group's ends."""
-        values = F.struct(*columns)
-        rows = self._rows.withColumns(
-            {"previous": F.lag(values).over(self._within_slice), "next": F.lead(values).over(self._within_slice)}
-        )
+    def with_neighbours(self, columns: Sequence[str], offsets: Mapping[str, int]) -> DataFrame:
+        """For each named offset, add a struct of ``columns`` from the row that many places on; null if there is none.
+
+        An offset of -1 is the row before, and 1 the row after.
+        """
+
+        def neighbours(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(F.struct(*columns), offset).over(window) for name, offset in offsets.items()}
+
+        rows = self._rows.withColumns(neighbours(self._within_slice))
         if not self.cut_count:
             return rows
-        place = F.struct(*self._order)
-        edges = [F.min_by(values, place).alias("_first"), F.max_by(values, place).alias("_last")]
-        carried = {
-            "previous": F.lag("_last").over(self._across_slices),
-            "next": F.lead("_first").over(self._across_slices),
-        }
-        filled = {side: F.coalesce(side, F.col("_carried")[side]) for side in carried}
-        return self._carry(rows, edges, carried).withColumns(filled).drop("_carried")
+        # A row whose neighbour lies across a cut is near the edge of its slice, and so is every row up to that one.
+        reach = max(map(abs, offsets.values()))
+        near_start, near_end = (F.lead("_slice", side * reach).over(self._within_slice).isNull() for side in (-1, 1))
+        edges = self._rows.where("_is_cut").withColumn("_is_edge", near_start | near_end).where("_is_edge")
+        carried = neighbours(Window.partitionBy(*self._keys).orderBy(*self._order))
+        combined = {name: F.coalesce(name, F.col("_carried")[name]) for name in offsets}
+        return self._hand_over(rows, edges, self._order, carried).withColumns(combined).drop("_carried")
 
     def _points(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows with a hash of their keys as ``_group``, and the columns that place a row in the whole table."""
@@ -128,10 +131,11 @@ class OrderedGroups:
         number = F.when(F.col("_is_cut"), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
         return rows.withColumn("_is_cut", F.col("_group").isin(cuts.groups)).withColumn("_slice", number).drop("_group")
 
-    def _carry(self, rows: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
-        """Add ``_carried``, a struct of windows over the slices' summaries. These are at most two rows per cut."""
-        slices = self._rows.where("_is_cut").groupBy(*self._keys, "_slice").agg(*summary)
-        # Struct equality lets a null key match itself, as it does in a window.
-        slice_id = F.struct(*self._keys, "_slice").alias("_slice_id")
-        handover = F.broadcast(slices.withColumns(carried).select(slice_id, F.struct(*carried).alias("_carried")))
-        return rows.select("*", slice_id).join(handover, "_slice_id", "left").drop("_slice_id", "_slice", "_is_cut")
+    def _hand_over(
+        self, rows: DataFrame, summary: DataFrame, match: Sequence[str], carried: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add the ``carried`` windows over the ``summary``, which has a few rows per cut, as ``_carried``."""
+        # Struct equality lets a null match itself, as it does in a window.
+        address = F.struct(*self._keys, *match).alias("_address")
+        handover = F.broadcast(summary.withColumns(carried).select(address, F.struct(*carried).alias("_carried")))
+        return rows.select("*", address).join(handover, "_address", "left").drop("_address", "_slice", "_is_cut")

@@ -6,6 +6,7 @@ named, and what can't be settled is flagged and not guessed.
 """
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from milewatt.sources.schemas import TRIPS
 from milewatt.workspace import materialize
 
 _MILES = TRIPS.field("trpmiles").data_type
+_NO_VEHICLE = "-1"
 _RIDE = [*VEHICLE_DAY, "start", "end"]
 _REPORTED = ("vehid", "strttime", "endtime", "whyfrom", "whyto", "trpmiles")
 
@@ -35,8 +37,7 @@ def _names_of(conditions: Mapping[str, Column]) -> Column:
 
 
 def _own_evidence(trips: DataFrame) -> DataFrame:
-    """Read '2400' as midnight, work out a lost time from the other and the duration, and fall back on ``vmt_mile``."""
-    start, end = (codes.minute_of_day(F.replace(name, F.lit("2400"), F.lit("0000"))) for name in ("strttime", "endtime"))
+    """Work out an invalid time from the other one and the duration, and fall back on ``vmt_mile`` for the miles."""
     stated = F.coalesce(positive(F.col("trvlcmin")), positive(F.col("trvl_min")))
     entries = trips.select(
         *TRIPS.key,
@@ -45,9 +46,11 @@ def _own_evidence(trips: DataFrame) -> DataFrame:
         F.struct(*_REPORTED).alias("reported"),
         codes.answer_or_unknown(F.col("trptrans")).alias("mode"),
         or_false(F.col("drvr_flg") == codes.YES).alias("drove"),
-        start.alias("start"),
-        end.alias("end"),
+        codes.digits_or_null(F.col("whodrove")).alias("whodrove"),
+        codes.minute_of_day(F.col("strttime")).alias("start"),
+        codes.minute_of_day(F.col("endtime")).alias("end"),
         F.when(stated < MINUTES_PER_DAY, F.round(stated).cast("int")).alias("minutes"),
+        F.when(F.col("dweltime") >= 0, F.col("dweltime").cast("int")).alias("stay"),
         codes.digits_or_null(F.col("whyfrom")).alias("origin"),
         codes.digits_or_null(F.col("whyto")).alias("destination"),
         F.coalesce(positive(F.col("trpmiles")), positive(F.col("vmt_mile"))).alias("miles"),
@@ -62,34 +65,65 @@ def _own_evidence(trips: DataFrame) -> DataFrame:
     )
 
 
-def _diary_evidence(entries: DataFrame) -> DataFrame:
-    """Start each trip where the last one ended, and note when it can start at the earliest.
+def _follows(earlier: Column, later: Column) -> Column:
+    """Whether two entries are consecutive trips of one day. Across a gap, anything may have happened."""
+    same_day = earlier["tdaydate"].eqNullSafe(later["tdaydate"])
+    return is_next_number(earlier["tdtrpnum"], later["tdtrpnum"]) & same_day
+
+
+def _hours_late(earlier: Column, later: Column) -> Column:
+    """The whole hours, 0 to 23, by which a trip starts after the stated stay at the last destination was over."""
+    hours = F.round((later["start"] - earlier["end"] - earlier["stay"]) / 60).cast("int")
+    return F.when(_follows(earlier, later), F.pmod(hours, F.lit(24)))
+
+
+def _clock_error(far_before: Column, before: Column, after: Column, far_after: Column) -> Column:
+    """The minutes by which a trip's times are too late, from ``_hours_late`` at the two stops on each side of it.
 
-    Only trips with consecutive numbers on the same travel day speak for each other, since anything may have happened
-    in a gap. A trip that goes straight back where the adjacent one came from offers that leg's miles.
+    A trip written down under the wrong hour, or with morning for evening, is off by the same amount against the trips
+    before and after it. With a trip on one side only, it is at fault if that trip fits the one beyond.
     """
-    shared = ["tdtrpnum", "tdaydate", "end", "origin", "destination", "miles"]
-    previous, following, number = F.col("previous"), F.col("next"), F.col("tdtrpnum")
+    hours = (
+        F.when((before + after) % 24 == 0, before)
+        .when(after.isNull() & (far_before == 0), before)
+        .when(before.isNull() & (far_after == 0), -after)
+    )
+    return 60 * codes.or_zero(hours)
 
-    def if_adjacent(other: Column, is_consecutive: Column) -> Column:
-        return F.when(is_consecutive & other["tdaydate"].eqNullSafe(F.col("tdaydate")), other)
 
-    def miles_back(other: Column) -> Column:
-        is_reverse = (other["origin"] == F.col("destination")) & (other["destination"] == F.col("origin"))
-        return F.when(is_reverse & (F.col("origin") != F.col("destination")), other["miles"])
+def _diary_evidence(entries: DataFrame) -> DataFrame:
+    """Put each trip back under its true hour, start it where the last one ended, and note when that left it free.
 
+    A trip that goes straight back where the adjacent one came from is also offered that leg's miles.
+    """
+    shared = ["tdtrpnum", "tdaydate", "start", "end", "stay", "origin", "destination", "miles"]
+    offsets = {"second_previous": -2, "previous": -1, "own": 0, "next": 1, "second_next": 2}
+    around = [F.col(name) for name in offsets]
+    _, previous, own, following, _ = around
+    lateness = {f"stop_{place}": _hours_late(*pair) for place, pair in enumerate(pairwise(around))}
+    stops = [F.col(name) for name in lateness]
     neighbours = {
-        "previous": if_adjacent(previous, is_next_number(previous["tdtrpnum"], number)),
-        "next": if_adjacent(following, is_next_number(number, following["tdtrpnum"])),
+        "previous": F.when(_follows(previous, own), previous),
+        "next": F.when(_follows(own, following), following),
     }
+    times = {
+        "start": _on_clock(F.col("start") - _clock_error(*stops)),
+        "end": _on_clock(F.col("end") - _clock_error(*stops)),
+        "free_from": _on_clock(previous["end"] - _clock_error(F.lit(None), *stops[:3])),
+    }
+
+    def miles_back(other: Column) -> Column:
+        is_reverse = (other["origin"] == own["destination"]) & (other["destination"] == own["origin"])
+        return F.when(is_reverse & (own["origin"] != own["destination"]), other["miles"])
+
     findings = {
         "origin": F.coalesce(previous["destination"], "origin"),
         "destination": F.coalesce("destination", following["origin"]),
-        "free_from": F.when(overlaps(previous["end"], F.col("start")), previous["end"]),
-        "miles_back": F.when(F.col("origin") == codes.HOME, miles_back(following)).otherwise(miles_back(previous)),
+        "free_from": F.when(overlaps(F.col("free_from"), F.col("start")), F.col("free_from")),
+        "miles_back": F.when(own["origin"] == codes.HOME, miles_back(following)).otherwise(miles_back(previous)),
     }
-    diaries = in_diary_order(entries).with_neighbours(shared)
-    return diaries.withColumns(neighbours).withColumns(findings).drop("previous", "next")
+    diaries = in_diary_order(entries).with_neighbours(shared, offsets)
+    return diaries.withColumns(lateness | neighbours).withColumns(times).withColumns(findings).drop(*offsets, *lateness)
 
 
 def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -111,10 +145,29 @@ def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFr
     return known.withColumns(findings).drop("listed_as")
 
 
+def _with_companions_vehicle(entries: DataFrame) -> DataFrame:
+    """Give a report whose vehicle code is lost the vehicle of those who name the same times and person at the wheel."""
+    outing = ["houseid", "tdaydate", "whodrove", "start", "end"]
+    is_lost = ~F.col("is_listed") & ~F.col("vehid").eqNullSafe(_NO_VEHICLE)
+    found = (
+        entries.dropna(subset=outing)
+        .groupBy(*outing)
+        .agg(F.when(F.bool_or(is_lost), F.min(F.when(F.col("is_listed"), F.col("vehid")))).alias("their_vehid"))
+        .dropna()
+    )
+    is_found = is_lost & F.col("their_vehid").isNotNull()
+    findings = {
+        "vehid": F.when(is_found, F.col("their_vehid")).otherwise(F.col("vehid")),
+        "is_listed": F.col("is_listed") | is_found,
+    }
+    known = broadcast_or_lookup(entries, materialize(found), outing, TRIPS.key, "left")
+    return known.withColumns(findings).drop("their_vehid")
+
+
 def _ride_evidence(entries: DataFrame) -> DataFrame:
     """Give the reports of one ride, which are those of one vehicle at the same times, one distance and one start.
 
-    The ride's ``lead`` is the report of whoever drove, else of someone licensed. Its miles are the lead's if it has any.
+    The ride's ``lead`` is the report of whoever drove, else of someone licensed. Miles are trusted in that order.
     """
     standing = [~F.col("drove"), ~F.col("licensed"), F.col("personid"), F.col("tdtrpnum")]
     rides = (
@@ -165,7 +218,7 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
         .when(F.col("miles_back").isNotNull(), "return_leg")
         .when(F.col("miles_by_speed").isNotNull(), "duration")
     )
-    mended = _ride_evidence(entries).withColumns(
+    mended = _ride_evidence(_with_companions_vehicle(entries)).withColumns(
         {
             "strttime": codes.clock_text(F.when(can_wait, free_from).otherwise(start)),
             "endtime": codes.clock_text(end),

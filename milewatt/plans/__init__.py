@@ -3,5 +3,5 @@
 Jobs that store something also take a ``target`` folder. Without one they write to a new folder in the shared space.
 
 Where plain SQL can state a job's result, that statement follows the job as ``<JOB>_SQL``, in DuckDB's dialect. It is
-written for clarity and not for scale, shares no code with the job, and is what the tests compare the job with.
+written for clarity and not for scale, shares no logic with the job, and is what the tests compare the job with.
 """

@@ -163,7 +163,9 @@ FROM fuel JOIN sample USING (tdaydate) JOIN study_months USING (tdaydate) JOIN e
 WHERE dataset = 'transport_co2' AND msn = 'TEACEUS'"""
 
 
-def trips_table_write(spark: SparkSession, location: str, target: str | None = None, month: str = "200810") -> DataFrame:
+def trips_table_write(
+    spark: SparkSession, location: str, target: str | None = None, month: str = "200810"
+) -> DataFrame:
     """Store trips by month as ``trips_by_month``, and count the stored rows, households and miles per month.
 
     The table is created from the trips of 2008, the others are appended, and one month is then replaced by just its

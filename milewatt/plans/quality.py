@@ -32,8 +32,10 @@ def household_attribute_conflicts(spark: SparkSession, location: str) -> DataFra
     return audits.attribute_conflicts(households, copies)
 
 
-_DESCRIBED = """houseid, tdaydate, hhstate, CASE WHEN isfinite(try_cast(hhsize AS DOUBLE)) THEN hhsize::DOUBLE::VARCHAR END
-    AS hhsize, COLUMNS(['numadlt', 'drvrcnt', 'wrkcount', 'hhvehcnt'])::DOUBLE::VARCHAR"""
+_DESCRIBED = """
+    houseid, tdaydate, hhstate,
+    CASE WHEN isfinite(try_cast(hhsize AS DOUBLE)) THEN hhsize::DOUBLE::VARCHAR END AS hhsize,
+    COLUMNS(['numadlt', 'drvrcnt', 'wrkcount', 'hhvehcnt'])::DOUBLE::VARCHAR"""
 
 HOUSEHOLD_ATTRIBUTE_CONFLICTS_SQL = f"""
 WITH stated AS (

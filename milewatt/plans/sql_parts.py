@@ -71,7 +71,7 @@ mix_grid AS (
     WHERE dataset = 'electric_co2' AND msn = 'NNEIEUS' AND yyyymm BETWEEN 201401 AND 201412)"""
 
 TIMED_TRIPS = """
-clock AS (SELECT minute::INT AS minute, printf('%02d%02d', minute // 60, minute % 60) AS hhmm FROM range(1440) r(minute)),
+clock AS (SELECT n::INT AS minute, printf('%02d%02d', n // 60, n % 60) AS hhmm FROM range(1440) AS minutes(n)),
 timed_trips AS (
     SELECT t.*, s.minute AS start_minute, e.minute AS end_minute
     FROM trips t LEFT JOIN clock s ON s.hhmm = t.strttime LEFT JOIN clock e ON e.hhmm = t.endtime)"""
@@ -135,7 +135,8 @@ files AS (SELECT *, len(unknown_names || repeated_names || missing_keys) = 0 AS
 
 SURVEY_LINES = f"""{SURVEY_HEADERS},
 data_lines AS (
-    SELECT delivery_id, dataset, line_no, fields, names, usable, coalesce(len(fields) = len(names), false) AS well_formed,
+    SELECT delivery_id, dataset, line_no, fields, names, usable,
+           coalesce(len(fields) = len(names), false) AS well_formed,
            NOT list_has_any(key_names, missing_keys || repeated_names) AS keyed,
            [rtrim(fields[list_position(names, n)], ' ') FOR n IN key_names] AS key
     FROM split_lines JOIN files USING (delivery_id, dataset) WHERE line_no > 1),
@@ -158,7 +159,8 @@ field_errors AS (
             WHEN 'decimal(14,5)' THEN try_cast(raw_value AS DECIMAL(14,5)) IS NULL END THEN 'overflow' END AS problem,
         raw_value
     FROM cells JOIN declared USING (dataset, name) WHERE problem IS NOT NULL
-    UNION ALL SELECT delivery_id, dataset, line_no, '', 'malformed', NULL FROM data_lines WHERE usable AND NOT well_formed),
+    UNION ALL
+    SELECT delivery_id, dataset, line_no, '', 'malformed', NULL FROM data_lines WHERE usable AND NOT well_formed),
 good_lines AS (
     SELECT *, map(names, [rtrim(f, ' ') FOR f IN fields]) AS record
     FROM data_lines ANTI JOIN field_errors USING (delivery_id, dataset, line_no) WHERE usable AND well_formed)"""

@@ -7,7 +7,7 @@ published is ever altered or removed.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -95,6 +95,22 @@ class Store:
         """Add rows to a table, creating it if need be."""
         self.write(table, rows, keep=self.parts(table))
 
+    def accumulate(self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to a table that is added to and read again and again, keeping its parts few.
+
+        The n-th addition absorbs as many of the newest parts as n has trailing zero bits, like the carry of a binary
+        counter. So there are about log2(n) parts, and no row is rewritten more often than that. ``combine`` may thin
+        out the rows that are being merged.
+        """
+        self.declare(table, rows.schema)
+        additions = self._tables[table].get("additions", 0) + 1
+        carries = (additions & -additions).bit_length() - 1
+        parts = self.parts(table)
+        settled = max(len(parts) - carries, 0)
+        merged = rows.unionByName(self.read(table, parts[settled:])) if carries else rows
+        self.write(table, combine(merged) if combine else merged, keep=parts[:settled])
+        self._tables[table]["additions"] = additions
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""
         run_together(self.spark, [partial(self.write, table, rows) for table, rows in tables.items()])

@@ -16,20 +16,12 @@ LATE_UPDATES = "late_updates"
 def trip_upsert(updates: DataFrame) -> StreamJob:
     """Keep each trip's newest update in ``TRIP_STATES``; read it with ``current_trips``.
 
-    Rewriting the table for every batch would cost its whole size each time. Instead the n-th batch is merged with as
-    many of the newest parts as n has trailing zero bits, like the carry of a binary counter. After n batches there
-    are about log2(n) parts, and no row has been rewritten more often than that. Withdrawals are kept, so that an older
-    update that comes late can't bring a trip back.
+    Rewriting the table for every batch would cost its whole size each time, so batches are accumulated. Withdrawals
+    are kept, so that an older update that comes late can't bring a trip back.
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        store.declare(TRIP_STATES, batch.schema)
-        number = store.version + 1
-        carries = (number & -number).bit_length() - 1
-        parts = store.parts(TRIP_STATES)
-        settled = max(len(parts) - carries, 0)
-        merged = newest_updates(batch.unionByName(store.read(TRIP_STATES, parts[settled:])))
-        store.write(TRIP_STATES, merged, keep=parts[:settled])
+        store.accumulate(TRIP_STATES, batch, newest_updates)
 
     return StreamJob(updates.select(*TRIP, *EDIT_ORDER, "op", *CORRECTED_COLUMNS), apply_batch)
 

@@ -35,12 +35,10 @@ def _land(store: Store, lines: DataFrame) -> None:
     files = survey_files.SurveyFiles(lines, layouts)
     rejected = materialize(files.verdicts()).where(F.col("reason").isNotNull())
     is_early = F.col("reason") == survey_files.MISSING_HEADER
-    logs = {
-        HEADERS: new_headers,
-        EARLY_LINES: rejected.where(is_early).select(*LINE, "line_text"),
-        SURVEY_QUARANTINE: survey_files.quarantine(rejected.where(~is_early)),
-    }
-    store.append_all({**files.typed_tables(rejected, provenance=True), **logs})
+    store.accumulate(HEADERS, new_headers)
+    store.accumulate(EARLY_LINES, rejected.where(is_early).select(*LINE, "line_text"))
+    bad_lines = survey_files.quarantine(rejected.where(~is_early))
+    store.append_all({**files.typed_tables(rejected, provenance=True), SURVEY_QUARANTINE: bad_lines})
 
 
 def ingest_lines(lines: DataFrame) -> StreamJob:
@@ -69,7 +67,8 @@ def ingest_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES_P
 
 def quarantined_lines(store: Store) -> DataFrame:
     """All lines that have not landed: the bad ones, and those whose file has no header so far."""
-    headerless = broadcast_or_lookup(store.read(EARLY_LINES), store.read(HEADERS).select(*FILE), FILE, LINE, "left_anti")
+    headed = store.read(HEADERS).select(*FILE)
+    headerless = broadcast_or_lookup(store.read(EARLY_LINES), headed, FILE, LINE, "left_anti")
     return store.read(SURVEY_QUARANTINE).unionByName(
         headerless.withColumn("reason", F.lit(survey_files.MISSING_HEADER)), allowMissingColumns=True
     )

@@ -10,7 +10,8 @@ from tests.support import file_lines, records
 
 MONTHS = ["200803", "200808", "200810", "200810", "200810", "200812", "200902", "200813", "200905", "-9", "", None]
 MILES = [0.00001, 0.11111, 4.99999, 5, 5, 10, 15, 20, 20.00001, 40, 84, 99.99999, 100, 300, 9000, 0, -1, -9, None]
-CLOCKS = ["0000", "0700", "0700", "0730", "0759", "0830", "0859", "1200", "2000", "2359", "2400", "1275", "700", "", None]
+CLOCKS = ["0000", "0700", "0700", "0730", "0759", "0830", "0859", "1200", "2000", "2359"]
+CLOCKS += ["2400", "1275", "700", "", None]
 PLACES = ["01", "01", "11", "41", "-8", "", None]
 VEHICLE_CODES = ["01", "01", "01", "02", "02", "03", "00", "1", "XX", "-1", "", None]
 HOUSEHOLD_POOLS = {
@@ -134,11 +135,13 @@ def _energy_file(rng: random.Random, dataset: str, code: str) -> list[dict]:
         "unit": ["Mt", "", "u" * 65],
     }
     lines = [_csv_line(list(_pick(rng, pools).values()), csv.QUOTE_MINIMAL) for _ in range(80)]
-    return file_lines(dataset, ["any,header", f"{code},200810,150.5,1,Carbon,Mt", *lines, "", "a,1,2,3,4", 'a,1,2,3,4,"5'])
+    lines += ["", "a,1,2,3,4", 'a,1,2,3,4,"5']
+    return file_lines(dataset, ["any,header", f"{code},200810,150.5,1,Carbon,Mt", *lines])
 
 
 def _updates(rng: random.Random, trips: list[dict]) -> list[dict]:
-    targets = rng.sample(trips, 120) + [{"houseid": "00000003", "personid": "07", "tdtrpnum": str(n)} for n in range(20)]
+    new_trips = [{"houseid": "00000003", "personid": "07", "tdtrpnum": str(number)} for number in range(20)]
+    targets = rng.sample(trips, 120) + new_trips
     updates = []
     for update_id in range(300):
         trip = rng.choice(targets)

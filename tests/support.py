@@ -32,14 +32,16 @@ def _arrow_column(field: Field, values: list) -> pa.Array:
     if not field.data_type.startswith("decimal"):
         return pa.array(values, _ARROW_TYPES[field.data_type])
     precision, scale = map(int, field.data_type.removeprefix("decimal(").removesuffix(")").split(","))
-    return pa.array([None if value is None else Decimal(str(value)) for value in values], pa.decimal128(precision, scale))
+    decimals = [None if value is None else Decimal(str(value)) for value in values]
+    return pa.array(decimals, pa.decimal128(precision, scale))
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """A table with all its declared columns, null where a row gives no value."""
     schema = SCHEMAS[name]
     assert all(row.keys() <= set(schema.columns) for row in rows[:100])
-    return pa.table({field.name: _arrow_column(field, [row.get(field.name) for row in rows]) for field in schema.fields})
+    columns = [_arrow_column(field, [row.get(field.name) for row in rows]) for field in schema.fields]
+    return pa.table(columns, names=schema.columns)
 
 
 def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:

@@ -80,7 +80,8 @@ def test_weibull_fits_hold_for_crowded_and_lopsided_states(spark):
         for number, miles in enumerate(distances)
     ]
     trips = spark.createDataFrame(pd.DataFrame(days)).withColumn("trpmiles", F.col("trpmiles").cast("decimal(14,5)"))
-    fits = {fit.state: fit[2:4] for fit in weibull.fit_daily_miles(trips, trips.withColumn("epatmpg", F.lit(1))).collect()}
+    vehicles = trips.withColumn("epatmpg", F.lit(1))
+    fits = {fit.state: fit[2:4] for fit in weibull.fit_daily_miles(trips, vehicles).collect()}
     for state, distances in states.items():
         assert fits[state] == pytest.approx(weibull_by_bisection(np.round(distances, 5)), rel=1e-6)
 

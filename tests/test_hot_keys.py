@@ -44,12 +44,12 @@ def test_sliced_groups_agree_with_a_plain_window(rows, keys, small_slices):
     assert groups.cut_count > 20
     window = Window.partitionBy(*keys).orderBy("rank", "id")
     before = F.coalesce(F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    entry = F.struct("amount")
+    entry = F.struct("id", "amount")
     total, size = (aggregate.over(Window.partitionBy(*keys)) for aggregate in (F.sum("amount"), F.count("*")))
     assert_same_rows(groups.with_totals(F.col("amount"), "before"), rows.select("*", before, F.zeroifnull(total)))
     assert_same_rows(groups.with_position("place"), rows.select("*", F.row_number().over(window) - 1, size))
-    neighbours = rows.select("*", F.lag(entry).over(window), F.lead(entry).over(window))
-    assert_same_rows(groups.with_neighbours(["amount"]), neighbours)
+    neighbours = rows.select("*", F.lag(entry).over(window), F.lead(entry, 3).over(window))
+    assert_same_rows(groups.with_neighbours(["id", "amount"], {"previous": -1, "third": 3}), neighbours)
 
 
 def test_small_groups_are_left_whole(rows, small_slices):
@@ -110,7 +110,13 @@ def test_a_lookup_refuses_joins_that_would_repeat_its_table(rows, labels):
 
 @pytest.mark.parametrize(
     "job",
-    ["home_tours", "trip_sequence_check", "emission_deciles", "range_needed_by_state", "household_vehicle_reassignment"],
+    [
+        "home_tours",
+        "trip_sequence_check",
+        "emission_deciles",
+        "range_needed_by_state",
+        "household_vehicle_reassignment",
+    ],
 )
 def test_jobs_are_right_when_their_groups_are_cut(spark, awkward, job, tiny_slices):
     assert_matches_sql(JOBS[job](spark, awkward), sql_statement(job), awkward)

@@ -36,8 +36,10 @@ def test_every_column_of_every_table_survives_a_round_trip_through_csv(spark, da
         # An empty field is not a null, so the rows that have one can't be written out.
         stored[name] = [row for row in rows_of(rows) if None not in row]
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows(row[::-1] for row in [[column.upper() for column in rows.columns], *stored[name]])
-    load(target, csv_files.read_survey_files(spark, {name: str(tmp_path / f"{name}.csv") for name in stored}), strict=True)
+            header = [column.upper() for column in rows.columns]
+            csv.writer(file).writerows(row[::-1] for row in [header, *stored[name]])
+    files = {name: str(tmp_path / f"{name}.csv") for name in stored}
+    load(target, csv_files.read_survey_files(spark, files), strict=True)
     for name, rows in Tables(spark, target).survey().items():
         assert rows.dtypes == spark.read.parquet(str(data_root / "sf0.001" / f"{name}.parquet")).dtypes
         assert len(stored[name]) > 100
@@ -59,7 +61,8 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
 
 
 def test_each_fault_of_a_field_has_its_name(spark):
-    lines = ["HOUSEID,hhsize,wthhfin,hhstate", "A,32767,1e308,éé   ", 'B,32768,1e309," AB"', "C,2.5, ,AB", "D,,nan,", "E"]
+    lines = ["HOUSEID,hhsize,wthhfin,hhstate"]
+    lines += ["A,32767,1e308,éé   ", 'B,32768,1e309," AB"', "C,2.5, ,AB", "D,,nan,", "E"]
     errors = SurveyFiles(survey_lines(spark, (1, "households", lines))).field_errors()
     assert rows_of(errors, "line_no", "column_name", "problem", "raw_value") == [
         (3, "hhsize", "overflow", "32768"),
@@ -98,7 +101,8 @@ def test_every_data_line_is_loaded_or_quarantined(spark, target):
 
 
 def test_energy_files_become_series_and_one_catalog(spark, target):
-    generation = ["h", "A,200801,Not Available,1,First,kWh", "A,200801,5,1,Renamed,kWh", "D,200813,1e12,4,Fourth,kWh", "A"]
+    generation = ["h", "A,200801,Not Available,1,First,kWh"]
+    generation += ["A,200801,5,1,Renamed,kWh", "D,200813,1e12,4,Fourth,kWh", "A"]
     rows = file_lines("generation", generation) + file_lines("electric_co2", ["h", "A,200801,1.2345,1,First,kWh"])
     store = load(target, energy_lines=table(spark, "energy_lines", rows))
     assert rows_of(store.read("generation")) == [("A", 200801, None)]

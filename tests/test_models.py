@@ -123,9 +123,8 @@ def test_a_forecast_follows_season_and_growth_and_ignores_the_future(spark):
     ]
     rows += [("SINKING", 201313, 1e6), ("SINKING", 201403, 1e6), ("ONCE", 201307, 0), ("ENDED", 201212, 5)]
     forecasts = forecast.forecast_year({"generation": table(spark, "generation", records("msn yyyymm value", *rows))})
-    expected = [
-        (msn, 201400 + month, month * level) for msn, level in (("SINKING", -(1.5**4)), ("ONCE", 0)) for month in range(1, 13)
-    ]
+    levels = {"SINKING": -(1.5**4), "ONCE": 0}
+    expected = [(msn, 201400 + month, month * level) for msn, level in levels.items() for month in range(1, 13)]
     assert_same_rows(forecasts.select("msn", "month", "forecast"), expected)
 
 

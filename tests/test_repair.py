@@ -30,13 +30,34 @@ DIARIES = records(
     ("miles", "01", "03", "-1", "01", "1900", "1910", 10, "01", "50", 0),
     ("lost", "01", "01", None, None, None, "", None, None, "", None),
 )
+DIARIES += records(
+    "houseid personid tdtrpnum strttime endtime trvlcmin dweltime trpmiles",
+    ("clock", "01", "01", "2000", "2030", 30, 60, 15),
+    ("clock", "01", "02", "0935", "2400", 30, 240, 15),
+    ("clock", "01", "03", "1400", "1430", 30, 30, 15),
+    ("clock", "01", "04", "0305", "0335", 30, 15, 15),
+    ("clock", "01", "05", "1550", "1620", 30, 60, 15),
+    ("clock", "01", "06", "1720", "1750", 30, 30, 15),
+    ("clock", "01", "07", "1625", "1655", 30, -9, 15),
+)
+DIARIES += records(
+    "houseid personid tdtrpnum vehid whodrove strttime endtime",
+    ("code", "01", "01", "XX", "01", "0800", "0830"),
+    ("code", "02", "01", "01", "01", "0800", "0830"),
+    ("code", "03", "01", None, "03", "0800", "0830"),
+)
 
 
 @pytest.fixture(scope="module")
 def diaries(tmp_path_factory):
     tables = {
         "households": records("houseid tdaydate", ("ride", "200810")),
-        "vehicles": records("houseid vehid tdaydate epatmpg", ("sound", "01", "200810", 15), ("ride", "01", "200810", 30)),
+        "vehicles": records(
+            "houseid vehid tdaydate epatmpg",
+            ("sound", "01", "200810", 15),
+            ("ride", "01", "200810", 30),
+            ("code", "01", "200810", 20),
+        ),
         "persons": records("houseid personid driver", ("ride", "01", "01")),
         "trips": [trip | {"tdaydate": "200810", "trptrans": "01"} for trip in DIARIES],
     }
@@ -63,6 +84,23 @@ def test_times_are_worked_out_and_overlaps_closed_or_flagged(mended):
     ]
 
 
+def test_trips_under_the_wrong_hour_are_moved_and_their_neighbours_are_not(mended):
+    assert mended("clock", "strttime", "endtime", "changed") == [
+        ("0800", "0830", "strttime,endtime"),
+        ("0935", "1005", "endtime"),
+        ("1400", "1430", ""),
+        ("1505", "1535", "strttime,endtime"),
+        ("1550", "1620", ""),
+        ("1720", "1750", ""),
+        ("1825", "1855", "strttime,endtime"),
+    ]
+    assert not any("overlap" in flags for (flags,) in mended("clock", "unresolved"))
+
+
+def test_a_lost_vehicle_code_is_taken_from_a_companion(mended):
+    assert mended("code", "vehid", "ride_reports") == [("01", 2), ("01", 2), (None, 1)]
+
+
 def test_each_trip_starts_where_the_last_one_ended(mended):
     expected = [("01", "11", "whyto"), ("11", "41", ""), ("41", "01", "whyfrom")]
     assert mended("places", "whyfrom", "whyto", "changed") == expected
@@ -86,7 +124,8 @@ def test_what_has_no_evidence_is_flagged(mended):
 
 def test_the_repaired_baseline_counts_a_shared_ride_once(spark, diaries):
     mt_per_gallon = 8.887e-9 * 117538000 * 30
-    expected = [(200810, 2.25 * mt_per_gallon, 2 * mt_per_gallon, -100 / 9)]
+    reported, repaired = 15 / 15 + (7.5 + 30) / 30, 15 / 15 + 30 / 30 + 15 / 20
+    expected = [(200810, reported * mt_per_gallon, repaired * mt_per_gallon, 100 * (repaired / reported - 1))]
     assert_same_rows(repaired_co2_baseline(spark, diaries), expected)
 
 
@@ -106,6 +145,16 @@ def test_mended_diaries_are_whole_and_agree_with_themselves(spark, request, tabl
     assert adjacent.where("place_break OR (time_reversed AND unresolved NOT LIKE '%overlap%')").count() == 0
 
 
+def test_most_breaks_in_time_and_place_are_mended(spark, sample):
+    # Household 99999999 strings unrelated diaries together, and the seams between them are no errors to mend.
+    within_diary = "NOT number_gap AND houseid <> '99999999'"
+    before, after = (
+        sequence_breaks(trips).where(within_diary).agg(F.count_if("time_reversed"), F.count_if("place_break"))
+        for trips in (Tables(spark, sample)["trips"], materialize(trip_diary_repair(spark, sample)))
+    )
+    assert all(left < 0.25 * found for found, left in zip(before.first(), after.first()))
+
+
 def test_blanked_miles_are_recovered(spark, sample):
     tables = Tables(spark, sample)
     is_blanked = (F.pmod(F.hash(*TRIPS.key), F.lit(20)) == 0) & (F.col("trpmiles") > 0)

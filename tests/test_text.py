@@ -54,7 +54,8 @@ def test_numbers_round_half_away_from_zero_or_overflow(spark, numbers, notation)
 
 def test_unusual_numbers(spark):
     readable = {" 17.5 ": 17.5, "+.5": 0.5, "5.": 5, "1e-99999999": 0, "0e99": 0, "0" * 400 + "1": 1}
-    unreadable = ["", " ", "nan", "inf", "1,204.5", "1d", "0x1p3", "1\n", "١", "1e99999999", "999999999.9995", "9" * 400]
+    unreadable = ["", " ", "nan", "inf", "1,204.5", "1d", "0x1p3", "1\n", "١"]
+    unreadable += ["1e99999999", "999999999.9995", "9" * 400]
     assert_maps(spark, lambda value: text.number_or_null(value, "decimal(12,3)"), readable | dict.fromkeys(unreadable))
 
 
