@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from milewatt import report
@@ -117,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("milewatt").setLevel(logging.INFO)
     try:
         options.action(options)
     except (FileExistsError, RejectedLinesError) as refusal:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milewatt.operators.joins import broadcast_if_small
 from milewatt.sources.schemas import TRIPS
 from milewatt.sources.store import Store
-from milewatt.workspace import materialize, scratch_scope
+from milewatt.workspace import materialize, scratch_scope, spread
 
 TRIP = list(TRIPS.key)
 CORRECTED_COLUMNS = ["vehid", "tdaydate", "trpmiles"]
@@ -55,7 +55,7 @@ def merge_trip_updates(trips: DataFrame, updates: DataFrame, target: str) -> Sto
     store = Store(trips.sparkSession, target)
     with scratch_scope(store.spark):
         store.write(TRIP_CHANGES, _changes(trips, materialize(newest_updates(updates))))
-    store.write(TRIPS.name, _apply(trips, store.read(TRIP_CHANGES)))
+    store.write(TRIPS.name, _apply(spread(trips), store.read(TRIP_CHANGES)))
     store.publish()
     return store
 

@@ -56,6 +56,7 @@ def load(
     replace: bool = False,
     strict: bool = False,
     provenance: bool = False,
+    publish: bool = True,
 ) -> Store:
     """Turn survey files, energy files or both into typed tables that appear together at ``target``.
 
@@ -69,6 +70,7 @@ def load(
         replace: Supersede a finished load at the target, and don't raise ``FileExistsError``.
         strict: Raise ``RejectedLinesError`` and publish nothing if any line is rejected.
         provenance: Keep each survey row's ``delivery_id`` and ``line_no`` as further columns.
+        publish: With ``False`` the caller publishes the returned store, so that tables of its own appear with these.
     """
     given = [lines for lines in (survey_lines, energy_lines) if lines is not None]
     if not given:
@@ -81,7 +83,8 @@ def load(
         steps.append(partial(_write_energy, store, energy_lines, strict))
     with scratch_scope(store.spark):
         run_together(store.spark, steps)
-    store.publish()
+    if publish:
+        store.publish()
     return store
 
 

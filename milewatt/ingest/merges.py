@@ -15,7 +15,7 @@ from milewatt.ingest.load import ENERGY_QUARANTINE, SURVEY_QUARANTINE
 from milewatt.operators.joins import broadcast_if_small
 from milewatt.sources.schemas import SCHEMAS, SURVEY_TABLES
 from milewatt.sources.store import Store
-from milewatt.workspace import materialize, scratch_scope
+from milewatt.workspace import materialize, scratch_scope, spread
 
 SURVEY_CHANGES = "survey_changes"
 ENERGY_CHANGES = "energy_changes"
@@ -41,7 +41,7 @@ def upsert_deliveries(lines: DataFrame, stored: Mapping[str, DataFrame], target:
             """The stored rows that stay. Few keys are replaced as a rule, and then these wide rows aren't shuffled."""
             key = list(SCHEMAS[table].key)
             gone = replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
-            return stored[table].join(broadcast_if_small(gone), key, "left_anti")
+            return spread(stored[table]).join(broadcast_if_small(gone), key, "left_anti")
 
         merged = {table: kept(table).unionByName(rows) for table, rows in files.typed_tables(rejected).items()}
         store.write_all({**merged, SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected})

@@ -1,5 +1,6 @@
 """Calibrating household weights to national totals by iterative proportional fitting."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from milewatt.functions.codes import is_usable_weight
 from milewatt.workspace import literal_table
 
+logger = logging.getLogger(__name__)
+
 MARGINS = ("census_r", "urbrur", "homeown", "travday")
 
 # The most combinations of categories that the control totals may define.
@@ -75,6 +78,7 @@ def rake(
             weights /= reached_over_wanted(margin)
         passes += 1
         totals_met = all(np.all(np.abs(reached_over_wanted(margin) - 1) <= tolerance) for margin in margins)
+    logger.log(logging.INFO if totals_met else logging.WARNING, "Totals met after %d passes: %s", passes, totals_met)
 
     rows = [{**cell.asDict(), "adjustment": factor} for cell, factor in zip(cells, (weights / start).tolist())]
     columns = ", ".join([*(f"`{margin}` string" for margin in margins), "adjustment double"])

@@ -1,5 +1,6 @@
 """Joins and unions that stay balanced when one key holds much of a table."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from milewatt.workspace import parallelism
 
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 25_000
 BROADCAST_BYTES = 128 * 2**20
 
 _PROBES_PER_HOT_KEY = 32
+_MOST_HOT_KEYS = 1000
 # What a row of a few keys and numbers takes in a broadcast hash table.
 _NARROW_ROW_BYTES = 128
 
@@ -26,15 +28,20 @@ def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """Hashes of the largest keys, judged from a thin probe of the rows.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the largest keys, judged from a thin probe, by the number of salts that they need.
 
-    A key outside the largest ``4 * tasks`` has under a quarter of one task's share, and so needs no help.
+    A key gets about one salt per ``HOT_KEY_ROWS``, so its copies stay few beside its rows. Any key that isn't among
+    the largest has under a thousandth of the rows, and is left to Spark's adaptive skew handling.
     """
-    probe = rows.select(*keys).sample(fraction=min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-    counts = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= min(HOT_KEY_ROWS, _PROBES_PER_HOT_KEY))
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(4 * tasks)]
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+    probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    loads = probed.select("key_hash", (F.col("count") / fraction / HOT_KEY_ROWS).alias("load"))
+    most_salts = 4 * parallelism(rows.sparkSession)
+    hashes_by_salts = defaultdict(list)
+    for key_hash, load in loads.where(F.col("load") >= 1).orderBy(F.desc("load")).take(_MOST_HOT_KEYS):
+        hashes_by_salts[min(2 ** int(load).bit_length(), most_salts)].append(key_hash)
+    return hashes_by_salts
 
 
 def lookup(
@@ -47,7 +54,7 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, where both may be too large to broadcast.
 
-    The rows of a key with about ``HOT_KEY_ROWS`` or more are dealt over all tasks by a hash of ``spread_by``, and only
+    The rows of a key with about ``HOT_KEY_ROWS`` or more are dealt over many tasks by a hash of ``spread_by``, and only
     such keys are copied on the table's side. The result is that of a plain join, whichever keys are found hot.
     Finding them takes one more read of the rows' keys, or of ``probe`` if that has the same keys at less cost.
 
@@ -55,14 +62,12 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how!r} join")
-    tasks = parallelism(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows if probe is None else probe, keys, tasks)
-    if not hot_hashes:
+    hot_keys = _hot_keys(rows if probe is None else probe, keys)
+    if not hot_keys:
         return rows.join(table, list(keys), how)
-    salts = 4 * tasks
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = F.coalesce(*[F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hot_keys.items()], F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

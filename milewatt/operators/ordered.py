@@ -18,6 +18,8 @@ from milewatt.workspace import parallelism
 MIN_SLICE_ROWS = 25_000
 SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
+# Slices grow longer and not more numerous from here on, which bounds the probe, the cuts and what is handed over.
+_MOST_SLICES = 20_000
 
 
 class OrderedGroups:
@@ -88,12 +90,13 @@ class OrderedGroups:
         return rows.withColumn("_group", F.xxhash64(F.lit(0), *self._keys)), ["_group", *self._order]
 
     def _choose_cuts(self, rows: DataFrame) -> Row | None:
-        """Evenly spaced points inside the large groups, from a probe whose size depends on the cluster alone.
+        """Evenly spaced points inside the large groups, from a probe of bounded size.
 
         Returns the sorted points as ``json``, their number as ``size``, and their distinct ``groups``.
         """
         total = rows.count()
-        slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_TASK * parallelism(rows.sparkSession)))
+        slices = min(SLICES_PER_TASK * parallelism(rows.sparkSession), _MOST_SLICES)
+        slice_rows = max(MIN_SLICE_ROWS, total // slices)
         if total <= 2 * slice_rows:
             return None
         stride = min(_PROBES_PER_SLICE, slice_rows)

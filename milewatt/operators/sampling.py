@@ -36,11 +36,11 @@ def rows_of_households(tables: Mapping[str, DataFrame], drawn: DataFrame, seed:
     The drawn lots crowd into few of the 65,536 values that a lot's leading bits can take. Broadcasting those values
     discards most other rows at the scan, so that little more than the sample itself reaches the exact join.
     """
-    leading_bits = F.shiftright(_lot(seed), 48).alias("_leading_bits")
-    occupied = F.broadcast(drawn.select(leading_bits).distinct())
+    leading_bits = F.shiftright(_lot(seed), 48)
+    occupied = F.broadcast(drawn.select(leading_bits.alias("occupied")).distinct())
 
     def drawn_rows(name: str, rows: DataFrame) -> DataFrame:
-        candidates = rows.select("*", leading_bits).join(occupied, "_leading_bits", "left_semi").drop("_leading_bits")
+        candidates = rows.join(occupied, leading_bits == F.col("occupied"), "left_semi")
         return broadcast_or_lookup(candidates, drawn.select("houseid"), ["houseid"], SCHEMAS[name].key, "left_semi")
 
     return {name: drawn_rows(name, rows) for name, rows in tables.items()}

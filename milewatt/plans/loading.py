@@ -143,11 +143,13 @@ def files_to_co2_share(spark: SparkSession, location: str, target: str | None =
     """Load the delivered files, then store household vehicles' monthly share of transport CO2 as they give it."""
     delivered = Tables(spark, location)
     folder = output_folder(spark, target, "files_to_co2_share")
-    loaded = load(folder, delivered["survey_lines"], delivered["energy_lines"])
+    loaded = load(folder, delivered["survey_lines"], delivered["energy_lines"], publish=False)
     baseline = emissions.monthly_baseline(loaded.read("trips"), loaded.read("vehicles"), loaded.read("households"))
     share = emissions.with_transport_share(baseline, loaded.read("transport_co2"))
     monthly = emissions.in_month_order(share.select("month", "households", "baseline_mt", "transport_mt", "share_pct"))
-    return publish_tables({"co2_share": monthly}, folder).read("co2_share")
+    loaded.write("co2_share", monthly)
+    loaded.publish()
+    return loaded.read("co2_share")
 
 
 FILES_TO_CO2_SHARE_SQL = f"""

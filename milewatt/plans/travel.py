@@ -85,8 +85,8 @@ def home_tours(spark: SparkSession, location: str) -> DataFrame:
 
 HOME_TOURS_SQL = """
 WITH numbered AS (
-    SELECT *, 1 + count(*) FILTER (whyto = '01') OVER (
-        PARTITION BY houseid, personid ORDER BY tdtrpnum ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS tour_no
+    SELECT *, (whyto IS NOT DISTINCT FROM '01')::INT AS home,
+           (1 - home + sum(home) OVER (PARTITION BY houseid, personid ORDER BY tdtrpnum))::BIGINT AS tour_no
     FROM trips)
 SELECT houseid, personid, tour_no, min(tdtrpnum) AS first_trip, count(*) AS trips,
        (sum(trpmiles) FILTER (trpmiles > 0))::DECIMAL(24,5) AS miles,

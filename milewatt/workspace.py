@@ -5,6 +5,7 @@ executor, so losing one costs only the tasks that it was running.
 """
 
 import json
+import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from milewatt.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -37,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
     """Where a job writes: ``target`` if one is given, else a new folder in the shared space, named after the job."""
-    return target or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    folder = target or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    logger.info("Writing %s to %s", job, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
