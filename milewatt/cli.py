@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from milewatt import report
 from milewatt.assumptions import CORRECTED, STUDY
 from milewatt.ingest.load import RejectedLinesError, load, load_summary
@@ -124,3 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(options)
     except (FileExistsError, RejectedLinesError) as refusal:
         raise SystemExit(str(refusal)) from None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(str(error)) from None

@@ -48,9 +48,9 @@ def national_month(sampled_day: Column) -> Column:
     return sampled_day * F.col("multiplier")
 
 
-def monthly_fuel(trips: DataFrame, vehicles: DataFrame, assumptions: Assumptions = STUDY) -> DataFrame:
-    """Per study month, the sample's ``trips`` of known distance and fuel economy, and the ``gallons`` they burn."""
-    days = in_study_months(fuelled_days(trips, vehicles), assumptions)
+def monthly_fuel(fuelled: DataFrame, assumptions: Assumptions = STUDY) -> DataFrame:
+    """The ``trips`` and ``gallons`` of ``fuelled_days`` per study month."""
+    days = in_study_months(fuelled, assumptions)
     return days.groupBy("month").agg(F.sum("trips").alias("trips"), F.sum("gallons").alias("gallons"))
 
 
@@ -65,7 +65,7 @@ def monthly_baseline(
 ) -> DataFrame:
     """``monthly_fuel``, ``expansion_factors`` and ``baseline_mt``, for the months that have fuel and households."""
     factors = expansion_factors(households, assumptions)
-    return with_baseline(monthly_fuel(trips, vehicles, assumptions), factors, assumptions)
+    return with_baseline(monthly_fuel(fuelled_days(trips, vehicles), assumptions), factors, assumptions)
 
 
 def with_transport_share(baseline: DataFrame, transport_co2: DataFrame, assumptions: Assumptions = STUDY) -> DataFrame:

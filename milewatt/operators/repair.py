@@ -129,9 +129,8 @@ def _diary_evidence(entries: DataFrame) -> DataFrame:
 def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add whether the traveller is ``licensed`` and the vehicle ``is_listed``, restoring a code's lost leading zero."""
     vehid = F.col("vehid")
-    spellings = vehicles.select(
-        "houseid", vehid.alias("listed_as"), F.explode(F.array(vehid, F.regexp_replace(vehid, "^0(?=[1-9])", "")))
-    ).withColumnRenamed("col", "vehid")
+    either_spelling = F.explode(F.array(vehid, F.regexp_replace(vehid, "^0(?=[1-9])", "")))
+    spellings = vehicles.select("houseid", vehid.alias("listed_as"), either_spelling.alias("vehid"))
     # Where a household lists both '1' and '01', the greater one is the exact match.
     listed = spellings.groupBy(*VEHICLE).agg(F.max("listed_as").alias("listed_as"))
     licences = persons.select(*PERSON, (F.col("driver") == codes.YES).alias("licensed"))

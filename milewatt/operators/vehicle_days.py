@@ -38,15 +38,20 @@ def vehicle_daily_miles(trips: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_days(trips: DataFrame, vehicles: DataFrame, keep_idle: bool = False) -> DataFrame:
+def with_vehicles(daily_miles: DataFrame, vehicles: DataFrame, keep_idle: bool = False) -> DataFrame:
     """Each vehicle's columns with its ``vehicle_daily_miles`` and the ``gallons`` that its ``mpd`` takes.
 
     Vehicles without a trip are left out, or have null totals if ``keep_idle``.
     """
-    days = vehicles.join(vehicle_daily_miles(trips), VEHICLE_DAY, "left" if keep_idle else "inner")
+    days = vehicles.join(daily_miles, VEHICLE_DAY, "left" if keep_idle else "inner")
     return days.withColumn("gallons", energy.gallons(F.col("mpd"), F.col("epatmpg")))
 
 
+def vehicle_days(trips: DataFrame, vehicles: DataFrame, keep_idle: bool = False) -> DataFrame:
+    """The trips' ``vehicle_daily_miles``, ``with_vehicles``."""
+    return with_vehicles(vehicle_daily_miles(trips), vehicles, keep_idle)
+
+
 def fuelled_days(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     """``vehicle_days`` of known distances and known fuel economy only."""
     return vehicle_days(measured(trips), rated(vehicles))

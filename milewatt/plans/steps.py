@@ -289,7 +289,7 @@ DAYS_IN_MONTH_SQL = f"WITH {sql.FACTORS} SELECT month, study_days, calendar_days
 def monthly_trip_co2(spark: SparkSession, location: str) -> DataFrame:
     """The CO2 of each month's sampled travel days, in million metric tons."""
     tables = Tables(spark, location)
-    fuel = emissions.monthly_fuel(tables["trips"], tables["vehicles"])
+    fuel = emissions.monthly_fuel(vehicle_days.fuelled_days(tables["trips"], tables["vehicles"]))
     return fuel.select("month", energy.gasoline_co2_mt(F.col("gallons")).alias("co2_mt"))
 
 

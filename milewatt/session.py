@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One load, or one micro-batch of it, generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

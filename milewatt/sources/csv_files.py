@@ -14,8 +14,9 @@ _DELIVERED_PATH = r"/([0-9]+)/([^/.]+)\.csv[^/]*$"
 DELIVERED_FILES = "[0-9]*/*.csv*"
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths)).select(
+def _scan(text: DataFrame) -> DataFrame:
+    """Each line of a text source with its file, the block it was read in, and a serial number."""
+    return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -41,7 +42,7 @@ def _read_named(spark: SparkSession, files: Mapping[str, str], tables: Sequence[
     known = [table.name for table in tables]
     if not files or files.keys() - known:
         raise ValueError(f"Expected files for some of {known}, not for {list(files)}")
-    scans = {dataset: _scan(spark, [path]) for dataset, path in files.items()}
+    scans = {dataset: _scan(spark.read.text(path)) for dataset, path in files.items()}
     for dataset, scan in scans.items():
         if len(scan.inputFiles()) > 1:
             raise ValueError(f"{files[dataset]} is more than one file")
@@ -58,14 +59,18 @@ def read_survey_files(spark: SparkSession, files: Mapping[str, str], delivery_id
     return _read_named(spark, files, SURVEY_TABLES).select(F.lit(delivery_id).cast("bigint").alias("delivery_id"), "*")
 
 
-def read_delivered_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of survey files whose paths, or glob patterns, end in ``<delivery id>/<table>.csv``."""
+def _delivered(text: DataFrame) -> DataFrame:
     delivery_id = F.regexp_extract("path", _DELIVERED_PATH, 1).try_cast("bigint")
     misplaced = F.raise_error(F.concat(F.lit("Not a <delivery id>/<table>.csv path: "), F.col("path")))
     file = {"delivery_id": F.coalesce(delivery_id, misplaced), "dataset": F.regexp_extract("path", _DELIVERED_PATH, 2)}
-    return _numbered(_scan(spark, paths).withColumns(file), list(file))
+    return _numbered(_scan(text).withColumns(file), list(file))
+
+
+def read_delivered_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of survey files whose paths end in ``<delivery id>/<table>.csv``."""
+    return _delivered(spark.read.text(list(paths)))
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of all survey files in a folder that is laid out as ``<delivery id>/<table>.csv``."""
-    return read_delivered_files(spark, [f"{inbox}/{DELIVERED_FILES}"])
+    """The lines of all CSV files in a folder, which must lie at ``<delivery id>/<table>.csv``."""
+    return _delivered(spark.read.text(inbox, pathGlobFilter="*.csv*", recursiveFileLookup=True))

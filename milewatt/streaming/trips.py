@@ -1,7 +1,7 @@
 """Travel and emission figures that stay current while trips arrive, in any order and however late.
 
 Running totals are streaming aggregates, so each task pre-aggregates its trips, and a busy household costs one row
-per task and one row of state.
+per task and one row of state. A small batch is broadcast over the vehicles, which are then read but not shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from milewatt.assumptions import BATTERY_RANGES, DISTANCE_THRESHOLDS, STUDY, Assumptions
 from milewatt.functions.codes import or_zero, positive
 from milewatt.operators import emissions
-from milewatt.operators.joins import labelled_union
+from milewatt.operators.joins import broadcast_if_small, labelled_union
 from milewatt.operators.sweeps import band, each_of
 from milewatt.operators.travel import PERSON, distance_distribution
-from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY, measured
+from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY, measured, rated, vehicle_daily_miles, with_vehicles
 from milewatt.sources.store import Store
 from milewatt.streaming.job import StreamJob, add_to_totals
+from milewatt.workspace import materialize
 
 DISTANCE_CDF = "distance_cdf"
 CO2_BASELINE = "co2_baseline"
@@ -55,10 +56,11 @@ def co2_baseline(
     trips: DataFrame, vehicles: DataFrame, households: DataFrame, assumptions: Assumptions = STUDY
 ) -> StreamJob:
     """Keep ``CO2_BASELINE`` current. Fuel adds up across batches, so the stored months are all the state there is."""
-    factors = emissions.expansion_factors(households, assumptions)
+    factors = materialize(emissions.expansion_factors(households, assumptions))
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        fuel = add_to_totals(store, "monthly_fuel", emissions.monthly_fuel(batch, vehicles, assumptions), ["month"])
+        days = with_vehicles(broadcast_if_small(materialize(vehicle_daily_miles(batch))), rated(vehicles))
+        fuel = add_to_totals(store, "monthly_fuel", emissions.monthly_fuel(days, assumptions), ["month"])
         baseline = emissions.with_baseline(fuel, factors, assumptions)
         store.write(CO2_BASELINE, baseline.select("month", "trips", "gallons", "baseline_mt"))
 
@@ -80,7 +82,7 @@ def over_range_vehicles(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[
     )
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        listed = batch.join(vehicles.select(*VEHICLE_DAY), VEHICLE_DAY)
+        listed = vehicles.join(broadcast_if_small(materialize(batch)), VEHICLE_DAY)
         store.append(OVER_RANGE_FLAGS, listed.select(*VEHICLE, "range_miles", "tdaydate", "miles_at_flag"))
 
     return StreamJob(flags, apply_batch, output_mode="update")

@@ -37,6 +37,11 @@ def test_files_are_loaded_reported_on_and_exported(spark, tmp_path, target, caps
         main(["load", target, *options[:2]])
 
 
+def test_missing_tables_are_named(spark, target):
+    with pytest.raises(SystemExit, match="electric_co2.parquet"):
+        main(["run", "grid_intensity", target])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from milewatt.ingest.load import ENERGY_QUARANTINE, SURVEY_QUARANTINE, RejectedL
 from milewatt.ingest.survey_files import SurveyFiles
 from milewatt.plans import loading
 from milewatt.sources import csv_files
+from milewatt.sources.schemas import SURVEY_TABLES
 from milewatt.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, file_lines, rows_of, table
 
@@ -60,6 +62,12 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     assert_same_rows(read, survey_lines(spark, (7, "trips", lines), (12, "persons", ["a", "b"])))
 
 
+def test_a_file_outside_a_delivery_is_refused(spark, tmp_path):
+    (tmp_path / "trips.csv").write_text("houseid\n")
+    with pytest.raises(Exception, match="Not a <delivery id>/<table>.csv path"):
+        csv_files.read_deliveries(spark, str(tmp_path))
+
+
 def test_each_fault_of_a_field_has_its_name(spark):
     lines = ["HOUSEID,hhsize,wthhfin,hhstate"]
     lines += ["A,32767,1e308,éé   ", 'B,32768,1e309," AB"', "C,2.5, ,AB", "D,,nan,", "E"]
@@ -76,6 +84,22 @@ def test_each_fault_of_a_field_has_its_name(spark):
     ]
 
 
+def test_every_decimal_type_overflows_exactly_at_its_limit(spark):
+    columns = {field.data_type: (schema, field.name) for schema in SURVEY_TABLES for field in schema.fields}
+    files, overflows = [], []
+    for delivery, data_type in enumerate(name for name in columns if name.startswith("decimal")):
+        schema, column = columns[data_type]
+        precision, scale = map(int, re.findall("[0-9]+", data_type))
+        largest = f"{'9' * (precision - scale)}.{'9' * scale}"
+        fitting = [largest, f"-{largest}4999", f"8{largest[1:]}5", f"000{largest}"]
+        too_large = [f"{largest}5", f"-{largest}5", f"1{'0' * (precision - scale)}", f"1e{precision - scale}"]
+        lines = [",".join([*schema.key, column]), *["1," * len(schema.key) + text for text in fitting + too_large]]
+        files.append((delivery, schema.name, lines))
+        overflows += [(column, "overflow", text) for text in too_large]
+    errors = SurveyFiles(survey_lines(spark, *files)).field_errors()
+    assert_same_rows(errors.select("column_name", "problem", "raw_value"), overflows)
+
+
 def test_every_data_line_is_loaded_or_quarantined(spark, target):
     vehicles = ["vehid,houseid,vehyear", "01,H,9999.995", "01,H,9999.994", '01,"H  ",1', ",O'Neil,-1.2345e1", ""]
     lines = survey_lines(
