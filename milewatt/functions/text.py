@@ -60,9 +60,12 @@ def number_or_null(text: Column, data_type: str = "double") -> Column:
 
 
 def fixed_point(number: Column, places: int) -> Column:
-    """A number as text, rounded half to even and the same in any locale; null reads 'n/a'."""
-    rounded = F.bround(number.cast("double"), places)
-    return F.when(number.isNull(), "n/a").otherwise(F.format_string(f"%.{places}f", rounded))
+    """A number as text, rounded half to even and the same in any locale; null reads 'n/a'.
+
+    A loss that is too small to show keeps its sign, as in '-0.00'.
+    """
+    digits = F.format_string(f"%.{places}f", F.bround(F.abs(number.cast("double")), places))
+    return F.when(number < 0, F.concat(F.lit("-"), digits)).when(number >= 0, digits).otherwise("n/a")
 
 
 def terminated_fields(fields: Sequence[Column], terminator: str = "\t") -> Column:

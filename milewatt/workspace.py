@@ -23,6 +23,8 @@ from milewatt.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
 
+_ROWS_WORTH_A_TASK = 6000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -71,9 +73,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has too few files to occupy them. A large scan is left as it is."""
+    """Deal a scan out over more cores if its files are too few to occupy them, ahead of costly work on each row.
+
+    A large scan is left as it is, and so is one whose rows are too few to be worth more tasks and more output files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    tasks = rows.rdd.getNumPartitions()
+    if 2 * tasks > cores:
+        return rows
+    wanted = min(cores, rows.count() // _ROWS_WORTH_A_TASK)
+    return rows.repartition(wanted) if wanted > tasks else rows
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from milewatt.sources.delimited import export_delimited, read_lines
 from milewatt.sources.month_table import MonthTable
 from milewatt.sources.store import Store, publish_tables
-from milewatt.workspace import materialize, scratch_scope, shared_folder
+from milewatt.workspace import materialize, scratch_scope, shared_folder, spread
 from tests.support import assert_same_rows, records, rows_of, table
 
 
@@ -102,6 +102,12 @@ def test_a_scratch_scope_frees_its_own_files_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_only_a_sizeable_scan_in_few_tasks_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows, tasks, expected in [(10, 1, 1), (10_000 * cores, 1, cores), (10_000 * cores, 3 * cores, 3 * cores)]:
+        assert spread(spark.range(rows, numPartitions=tasks)).rdd.getNumPartitions() == expected
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

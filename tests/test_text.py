@@ -64,7 +64,8 @@ def test_integers(spark):
 
 
 def test_fixed_point_rounds_half_to_even(spark):
-    cases = {0.125: "0.12", 0.375: "0.38", -1.5: "-1.50", 12345678901.0: "12345678901.00", 1e-9: "0.00", None: "n/a"}
+    cases = {0.125: "0.12", 0.375: "0.38", -1.5: "-1.50", 12345678901.0: "12345678901.00"}
+    cases |= {1e-9: "0.00", -0.001: "-0.00", None: "n/a"}
     assert_maps(spark, lambda value: text.fixed_point(value, 2), cases, pa.float64())
 
 
