@@ -39,7 +39,7 @@ def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
     edits = changes.where(~is_new).select(*TRIP, "outcome", F.struct(*CORRECTED_COLUMNS).alias("edit"))
     values = F.coalesce("edit", F.struct(*CORRECTED_COLUMNS))
     edited = (
-        trips.join(broadcast_if_small(edits, row_bytes=256), TRIP, "left")
+        trips.join(broadcast_if_small(edits), TRIP, "left")
         .where(~F.col("outcome").eqNullSafe("deleted"))
         .withColumns({name: values[name] for name in CORRECTED_COLUMNS})
         .drop("outcome", "edit")

@@ -4,8 +4,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
 from milewatt.workspace import parallelism
 
@@ -14,8 +15,7 @@ BROADCAST_BYTES = 128 * 2**20
 
 _PROBES_PER_HOT_KEY = 32
 _MOST_HOT_KEYS = 1000
-# What a row of a few keys and numbers takes in a broadcast hash table.
-_NARROW_ROW_BYTES = 128
+_HASH_TABLE_ENTRY_BYTES = 48
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -71,27 +71,38 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_small(table: DataFrame, row_bytes: int) -> bool:
-    return table.count() * row_bytes <= BROADCAST_BYTES
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """At least what a value takes in one of Spark's rows: a slot of eight bytes, and whatever that points to."""
+    if isinstance(data_type, StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in data_type), F.lit(8))
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, data_type.elementType) + 1)
+        content = F.aggregate(sizes, F.lit(16).cast("bigint"), lambda total, size: total + size)
+    elif isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value).cast("bigint") + 7
+    else:
+        content = F.lit(16 if isinstance(data_type, DecimalType) else 0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
-    """Count a stored or materialized table, and have it broadcast if it is within ``BROADCAST_BYTES``, else shuffled.
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored or materialized table is within ``BROADCAST_BYTES``, by the measured size of all its values.
 
     The planner would go by the size of its files, which says little about rows that repeat and so pack tightly.
     """
-    return F.broadcast(table) if _is_small(table, row_bytes) else table.hint("merge")
+    row_bytes = _bytes_in_memory(F.struct("*"), table.schema) + _HASH_TABLE_ENTRY_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Have a table broadcast if it ``is_small``, and else shuffled."""
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
 def broadcast_or_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = _NARROW_ROW_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is checked as in ``broadcast_if_small``, by a ``lookup`` if it is too large."""
-    if _is_small(table, row_bytes):
+    """Join to a table by a broadcast if it ``is_small``, and else by a ``lookup``."""
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table.hint("merge"), keys, spread_by, how)

@@ -34,7 +34,7 @@ def _numbered(scan: DataFrame, file: Sequence[str]) -> DataFrame:
     block = [*file, "path", "block"]
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*file, "path").orderBy("block"))
     shifts = materialize(lines.groupBy(*block).agg((lines_so_far - F.max("serial")).alias("shift")))
-    numbered = broadcast_or_lookup(lines, shifts, block, ["serial"], row_bytes=512)
+    numbered = broadcast_or_lookup(lines, shifts, block, ["serial"])
     return numbered.select(*file, (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 

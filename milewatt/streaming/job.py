@@ -1,16 +1,15 @@
 """Running a stream into stored tables, so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milewatt.sources.store import Store
-from milewatt.workspace import empty_table, scratch_scope
+from milewatt.workspace import default_settings, empty_table, scratch_scope
 
 # No row is ever too late for these streams, so their state grows with the data and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -21,19 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves unset. A stream copies its settings when it starts."""
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def add_to_totals(store: Store, table: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a batch's ``amounts`` to a small stored table of sums per ``keys``, and return the new sums."""
     if table in store:
@@ -64,7 +50,8 @@ class StreamJob:
         """Start or resume the stream. It looks for input every ``interval``, or with ``None`` stops once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(partial(self._commit, target))
-        with _state_on_disk(self.rows.sparkSession):
+        # A stream copies its settings when it starts.
+        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return writer.trigger(**trigger).option("checkpointLocation", f"{target}/_checkpoint").start()
 
     def catch_up(self, target: str) -> Store:
