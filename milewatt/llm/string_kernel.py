@@ -1,7 +1,7 @@
 """A gap-weighted subsequence kernel between sentences (Lodhi et al., 2002), and its Nyström approximation.
 
-Two sentences are alike to the extent that their words share subsequences of four characters. A subsequence may skip up
-to two letters, at a discount for each, so 'stuxpid' stays close to 'stupid'. Skipping anything but a letter is free,
+Two sentences are alike to the extent that their words share subsequences of four or six characters. A subsequence may
+skip letters, at a discount for each, so 'stuxpid' stays close to 'stupid'. Skipping anything but a letter is free,
 and letters that stand alone are read as one word, so 'i.d.i.o.t' and 'i d i o t' both are 'idiot'.
 """
 
@@ -19,9 +19,10 @@ FEATURE_BITS = 22
 GAP_DECAY = 0.7
 MAX_SENTENCE_WORDS = 16
 
-# Where the second, third and fourth character of a subsequence may stand, counted from the first.
-_SHAPES = list(combinations(range(1, 6), 3))
-_MULTIPLIERS = arrays.mix(np.arange(1, 5, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+# Where a subsequence's further characters may stand, counted from its first: four with two gaps, or six with one.
+_SHAPES = [*combinations(range(1, 6), 3), *combinations(range(1, 7), 5)]
+_MULTIPLIERS = arrays.mix(np.arange(1, 7, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_WORDS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,14 @@ def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray
     A space stands at both ends of each word. The weight is 0 where the shape would leave the word.
     """
     characters, offsets = arrays.code_points([f" {word} " for word in words])
-    codes = arrays.mix(np.append(characters, np.zeros(5, np.uint64))).astype(np.uint32)
+    codes = arrays.mix(np.append(characters, np.zeros(6, np.uint64))).astype(np.uint32)
     terms = [codes * multiplier for multiplier in _MULTIPLIERS]
     size = len(characters)
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
-    weights = {last: (room > last) * np.float32(GAP_DECAY ** (last - 3)) for last in (3, 4, 5)}
+    room = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)).astype(np.int32)
     for shape in _SHAPES:
         hashed = sum((term[place : place + size] for term, place in zip(terms[1:], shape)), terms[0][:size])
-        yield hashed >> (32 - FEATURE_BITS), weights[shape[-1]], offsets
+        weights = (room > shape[-1]) * np.float32(GAP_DECAY ** (shape[-1] - len(shape)))
+        yield hashed >> (32 - FEATURE_BITS), weights, offsets
 
 
 def _sparse_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,13 +92,15 @@ def _sparse_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def weigh_sentences(sentences: Sentences, feature_weights: np.ndarray) -> np.ndarray:
-    """Each sentence's inner product with a vector of the kernel's feature space."""
-    at_character = 0
-    for features, weights, offsets in _subsequences(sentences.words):
-        at_character = at_character + feature_weights.take(features) * weights
-    per_word = arrays.reduce_rows(np.add, at_character.astype(np.float64), offsets)
-    return arrays.reduce_rows(np.add, per_word[sentences.ids], sentences.offsets)
+def weigh_words(words: Sequence[str], feature_weights: np.ndarray) -> np.ndarray:
+    """Each word's inner product with a vector of the kernel's feature space. A sentence's is the sum of its words'."""
+    products = np.zeros(len(words))
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        part, at_character = slice(first, first + _WORDS_AT_ONCE), 0
+        for features, weights, offsets in _subsequences(words[part]):
+            at_character = at_character + feature_weights.take(features) * weights
+        products[part] = arrays.reduce_rows(np.add, at_character.astype(np.float64), offsets)
+    return products
 
 
 class Landmarks:
@@ -136,7 +139,7 @@ class Landmarks:
         return np.concatenate(embedded)
 
     def feature_weights(self, direction: np.ndarray) -> np.ndarray:
-        """A direction among the embeddings as the same linear function of subsequences, for ``weigh_sentences``."""
+        """A direction among the embeddings as the same linear function of subsequences, for ``weigh_words``."""
         per_landmark = self._whitening @ direction
         weights = np.bincount(self._features, self._weights * per_landmark[self._landmarks], 2**FEATURE_BITS)
         return weights.astype(np.float32)

@@ -1,8 +1,11 @@
 """Scoring toxicity with a support vector machine over sentences, on the kernel of ``string_kernel``.
 
-A text is as toxic as its worst sentence, so one insult is not diluted by a long document. The labelled texts may be
-single sentences or whole documents. All sentences of a clean text are clean, and a toxic text is represented by its
-most suspect sentence, as in multiple-instance learning (Andrews et al., 2002).
+The labelled texts may be single sentences or whole documents. All sentences of a clean text are clean, and a toxic text
+is represented by its most suspect sentence, as in multiple-instance learning (Andrews et al., 2002). Words that are
+beyond doubt also serve as toxic sentences of their own, plain and in disguise.
+
+A text is scored by the machine's value for its two worst words, so an insult is not diluted by a long document, nor
+excused by the words around it.
 """
 
 from dataclasses import dataclass
@@ -15,20 +18,30 @@ from pyspark.sql import functions as F
 from milewatt.llm import arrays
 from milewatt.llm.examples import labelled_sample
 from milewatt.llm.frames import map_texts
-from milewatt.llm.string_kernel import FEATURE_BITS, Landmarks, Sentences, split_sentences, weigh_sentences
+from milewatt.llm.string_kernel import FEATURE_BITS, Landmarks, Sentences, split_sentences, weigh_words
 
 THRESHOLD = 0.5
-SAMPLE_ROWS = 6000
-SAMPLE_BYTES = 24 * 2**20
+SAMPLE_ROWS = 5000
+SAMPLE_BYTES = 16 * 2**20
 LANDMARKS = 768
 
-_SLACK_COST = 1.0
+_SLACK_COST = 0.5
 _ROUNDS = 3
+_SURE = 15.0
 _CLEAN_SENTENCES_PER_ROUND = 1500
-# A sentence on the margin scores 0.95, or 0.05.
+# A text on the margin scores 0.95, or 0.05.
 _STEEPNESS = 3.0
 
 
+def _worst_two(sentences: Sentences, per_word: np.ndarray) -> np.ndarray:
+    """For each text, the sum of its two highest positive word values. A word counts once per sentence."""
+    values, offsets = np.maximum(per_word, 0)[sentences.ids], sentences.offsets[sentences.text_offsets]
+    highest, text = arrays.reduce_rows(np.maximum, values, offsets), arrays.owners(offsets)
+    peaks = np.flatnonzero(values == highest[text])
+    values[peaks[arrays.run_starts(text[peaks])]] = 0
+    return highest + arrays.reduce_rows(np.maximum, values, offsets)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine's decision function: the ``weights`` of those subsequence ``features`` that have any, and a bias."""
@@ -38,11 +51,11 @@ class ToxicityModel:
     bias: float
 
     def score_block(self, texts: pa.Array) -> pa.Array:
-        """The logistic of each text's highest margin."""
+        """The logistic of each text's margin."""
         weights = np.zeros(2**FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
         sentences = split_sentences(texts)
-        worst = arrays.reduce_rows(np.maximum, weigh_sentences(sentences, weights), sentences.text_offsets)
+        worst = _worst_two(sentences, weigh_words(sentences.words, weights))
         return pa.array(np.exp(-np.logaddexp(0, -_STEEPNESS * (worst + self.bias))))
 
 
@@ -64,13 +77,30 @@ def _fit_svm(points: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log-likelihood ratio for its being in more toxic texts than chance has it."""
+    """For each word, how surely it is in more toxic texts than chance has it: a log-likelihood ratio, up to ``_SURE``.
+
+    Only a sentence's first copy counts, or else every rare word of a much copied toxic text would be suspect.
+    """
+    digests = arrays.reduce_rows(np.add, arrays.mix(sentences.ids.astype(np.uint64) + 1), sentences.offsets)
+    is_first = np.zeros(len(digests), bool)
+    is_first[np.unique(digests, return_index=True)[1]] = True
     text = arrays.owners(sentences.offsets[sentences.text_offsets])
-    uses = arrays.distinct((text << 32) + sentences.ids)
+    uses = arrays.distinct(((text << 32) + sentences.ids)[np.repeat(is_first, np.diff(sentences.offsets))])
     word, size, chance = uses.astype(np.int32), len(sentences.words), is_toxic.mean()
     texts, toxic = np.bincount(word, minlength=size), np.bincount(word[is_toxic[uses >> 32]], minlength=size)
     share = np.maximum((toxic + chance) / (texts + 1), chance)
-    return share * (toxic * np.log(share / chance) + (texts - toxic) * np.log((1 - share) / (1 - chance)))
+    ratio = toxic * np.log(share / chance) + (texts - toxic) * np.log((1 - share) / (1 - chance))
+    return np.minimum(ratio, _SURE) * (toxic / np.maximum(texts, 1)) ** 2
+
+
+def _disguised(words: list[str], random: np.random.Generator) -> pa.Array:
+    """The words as they are, and with a letter slipped in at each of two places."""
+    inserted = [
+        word[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + word[place:]
+        for word in words
+        for place in (len(word) // 2, random.integers(1, len(word) + 1))
+    ]
+    return pa.array(words + inserted, pa.string())
 
 
 def _worst_sentences(ratings: np.ndarray, text: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -95,18 +125,27 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     nystrom = Landmarks([sentences.words[word] for word in np.union1d(suspects, ordinary)])
 
     ratings = arrays.reduce_rows(np.maximum, suspicion[sentences.ids], sentences.offsets)
-    waiting, clean = random.permutation(in_clean), []
+    waiting, in_toxic, clean = random.permutation(in_clean), random.permutation(in_toxic), []
+    insults = [word for word in suspects if suspicion[word] >= 0.9 * _SURE and sentences.words[word]]
+    disguises = split_sentences(_disguised([sentences.words[word] for word in insults], random))
+    known = [nystrom.embed(disguises, np.arange(len(disguises.offsets) - 1))] if insults else []
     for _ in range(_ROUNDS):
         added, waiting = np.split(waiting, [_CLEAN_SENTENCES_PER_ROUND])
         if len(added):
             clean.append(nystrom.embed(sentences, added))
-        toxic = nystrom.embed(sentences, _worst_sentences(ratings, text, in_toxic))
+        toxic = np.concatenate([nystrom.embed(sentences, _worst_sentences(ratings, text, in_toxic)), *known])
         points = np.concatenate([toxic, *clean])
-        direction, bias = _fit_svm(points, np.where(np.arange(len(points)) < len(toxic), 1, -1))
+        direction, _ = _fit_svm(points, np.where(np.arange(len(points)) < len(toxic), 1, -1))
         weights = nystrom.feature_weights(direction)
-        ratings = weigh_sentences(sentences, weights)
+        per_word = weigh_words(sentences.words, weights)
+        ratings = arrays.reduce_rows(np.add, per_word[sentences.ids], sentences.offsets)
         waiting = waiting[np.argsort(-ratings[waiting], kind="stable")]
-    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0], bias)
+
+    # The texts' own labels say how much evidence a whole text needs, and one sure insult should be enough.
+    evidence = np.append(_worst_two(sentences, per_word), per_word[insults])
+    signs = np.where(np.pad(is_toxic, (0, len(insults)), constant_values=True), 1, -1)
+    (scale,), bias = _fit_svm(evidence[:, None], signs)
+    return ToxicityModel(np.flatnonzero(weights), scale * weights[weights != 0], bias)
 
 
 def train(
@@ -125,7 +164,7 @@ def train(
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The whole text's score from 0 to 1. A null or empty text scores like a sentence of unknown words. No shuffle."""
+    """The whole text's score from 0 to 1. A null or empty text scores like one of harmless words. No shuffle."""
     return map_texts(text, model.score_block, "double")
 
 
