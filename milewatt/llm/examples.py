@@ -1,32 +1,45 @@
 """The bounded sample of labelled texts that the classifiers are fitted on."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milewatt.llm.frames import store, whole_text
 
+_SAMPLE = pa.schema([("draw", pa.int64()), ("text", pa.string()), ("label", pa.int32())])
+
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Whole texts and their labels: at most ``max_rows`` of them, and at most ``max_bytes`` together.
 
-    ``labels`` has ``doc_id`` and an integer ``label``. Documents are drawn by a hash of their id, so the sample does
-    not depend on the order of the rows. Null ids and labels are passed over. An id counts once, with the greatest of
-    its labels and of its texts.
+    ``labels`` has ``doc_id`` and an integer ``label``. Documents are taken in the order of ``draw``, a hash of their
+    id, so the sample does not depend on the order of the rows. Null ids and labels are passed over. An id counts once,
+    with the greatest of its labels and of its texts.
     """
     draw = F.xxhash64("doc_id")
-    known = labels.where(F.isnotnull("label")).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.where(F.isnotnull("label")).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(max_rows)
     texts = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     sample = store(texts.groupBy(draw.alias("draw"), "label").agg(F.max("text").alias("text")))
+    sizes = sample.select("draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
+    so_far = sizes.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("bytes"))
+    return sample.join(F.broadcast(so_far.where(F.col("bytes") <= max_bytes)), "draw").select(*_SAMPLE.names)
+
+
+def fit_on(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], tuple]) -> tuple:
+    """Call ``fit`` with the texts and labels of a ``labelled_sample`` on an executor, and fetch only its arrays."""
+
+    def fitted(batches: Iterable[pa.RecordBatch]) -> tuple:
+        table = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE).sort_by("draw")
+        return tuple(fit(table["text"].combine_chunks(), table["label"].to_numpy()))
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fitted": [pickle.dumps(fitted(batches))]})
 
-    left_out, room = [], max_bytes
-    for number, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
-        if size > room:
-            left_out.append(number)
-        else:
-            room -= size
-    excess = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(left_out, pa.int64())}))
-    table = sample.join(F.broadcast(excess), "draw", "left_anti").toArrow().sort_by("draw")
-    return table["text"].combine_chunks(), table["label"].to_numpy()
+    # Spark starts no Python for a sample without rows.
+    results = sample.coalesce(1).mapInArrow(in_task, "fitted binary").collect()
+    return pickle.loads(results[0].fitted) if results else fitted([])

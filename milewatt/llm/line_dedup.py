@@ -121,10 +121,10 @@ def repeated_spans(docs: DataFrame, units: Units = LINES, rank: Column | None =
     occurrences = store(ranked.select("rank", "key.*", F.inline("units")))
 
     # Most units occur once. Counting sets those aside before the dearer search for the earliest occurrence.
-    common = occurrences.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    common = store(occurrences.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     shared = store(lookup(occurrences, common, ["digest"], ["text_hash", "doc_id", "start"], "left_semi"))
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id", "text_hash", "start")
-    earliest = shared.groupBy("digest").agg(F.min(place).alias("earliest"))
+    earliest = store(shared.groupBy("digest").agg(F.min(place).alias("earliest")))
     repeats = lookup(shared, earliest, ["digest"], ["text_hash", "doc_id", "start"]).where(place != F.col("earliest"))
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "n_words")))
     runs = repeats.groupBy("doc_id", "text_hash").agg(_long_runs(in_order, units.min_words).alias("spans"))

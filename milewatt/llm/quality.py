@@ -6,15 +6,15 @@ are kept, since they say much about quality.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from milewatt.llm import arrays
-from milewatt.llm.examples import labelled_sample
+from milewatt.llm.examples import fit_on, labelled_sample
 from milewatt.llm.frames import map_texts
 
 THRESHOLD = 0.3
@@ -92,8 +92,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-@dataclass(frozen=True)
-class QualityModel:
+class QualityModel(NamedTuple):
     """A vector per bucket in ``embeddings``, and the softmax layer's ``output`` weights and ``bias`` per class."""
 
     embeddings: np.ndarray
@@ -131,7 +130,7 @@ def train(
 
     Without any example, all classes are equally likely for every text.
     """
-    return fit(*labelled_sample(docs, labels, sample_rows, sample_bytes))
+    return QualityModel(*fit_on(labelled_sample(docs, labels, sample_rows, sample_bytes), fit))
 
 
 def quality(text: Column | str, model: QualityModel, label: int = 1) -> Column:

@@ -8,7 +8,7 @@ A text is scored by the machine's value for its two worst words, so an insult is
 excused by the words around it.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.llm import arrays
-from milewatt.llm.examples import labelled_sample
+from milewatt.llm.examples import fit_on, labelled_sample
 from milewatt.llm.frames import map_texts
 from milewatt.llm.string_kernel import FEATURE_BITS, Landmarks, Sentences, split_sentences, weigh_words
 
@@ -42,8 +42,7 @@ def _worst_two(sentences: Sentences, per_word: np.ndarray) -> np.ndarray:
     return highest + arrays.reduce_rows(np.maximum, values, offsets)
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(NamedTuple):
     """The machine's decision function: the ``weights`` of those subsequence ``features`` that have any, and a bias."""
 
     features: np.ndarray
@@ -159,8 +158,8 @@ def train(
 
     Without a toxic example every text will score as clean, and with only toxic ones, as toxic.
     """
-    texts, classes = labelled_sample(docs, labels, sample_rows, sample_bytes)
-    return fit(texts, classes == 1, landmarks)
+    sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
+    return ToxicityModel(*fit_on(sample, lambda texts, classes: fit(texts, classes == 1, landmarks)))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
