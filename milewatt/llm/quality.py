@@ -38,7 +38,9 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 class _Features:
-    """The buckets of a block of texts. Each word has three equal parts: itself, its n-grams, and its pair.
+    """The buckets of a block of texts. Each word has three parts: itself, its n-grams, and its pair.
+
+    A word's n-grams are weighted by the inverse root of their number, so that together they learn as fast as it does.
 
     Attributes:
         words: The words of the texts.
@@ -70,7 +72,8 @@ class _Features:
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Each text's average of one value per bucket, and 0 for a text without words."""
-        ngrams = arrays.reduce_rows(np.add, values[self.of_ngrams], self.ngram_offsets) / np.diff(self.ngram_offsets)
+        ngrams = arrays.reduce_rows(np.add, values[self.of_ngrams], self.ngram_offsets)
+        ngrams = ngrams / np.sqrt(np.diff(self.ngram_offsets))
         per_word = (values[self.of_word] + ngrams)[self.words.ids] + values[self.of_pair]
         return arrays.reduce_rows(np.add, per_word, self.words.offsets) / np.maximum(3 * np.diff(self.words.offsets), 1)
 
@@ -82,7 +85,7 @@ class _Features:
             counts = ngram_counts[used]
             ngrams = self.of_ngrams[arrays.ranges(self.ngram_offsets[used], counts)]
             buckets = np.concatenate((self.of_word[used], ngrams, self.of_pair[first:end]))
-            parts = np.concatenate((times, np.repeat(times / counts, counts), np.ones(end - first)))
+            parts = np.concatenate((times, np.repeat(times / np.sqrt(counts), counts), np.ones(end - first)))
             buckets, which = np.unique(buckets, return_inverse=True)
             yield buckets, (np.bincount(which, parts) / max(3 * (end - first), 1)).astype(np.float32)
 

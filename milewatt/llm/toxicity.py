@@ -140,9 +140,9 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
         ratings = arrays.reduce_rows(np.add, per_word[sentences.ids], sentences.offsets)
         waiting = waiting[np.argsort(-ratings[waiting], kind="stable")]
 
-    # The texts' own labels say how much evidence a whole text needs, and one sure insult should be enough.
-    evidence = np.append(_worst_two(sentences, per_word), per_word[insults])
-    signs = np.where(np.pad(is_toxic, (0, len(insults)), constant_values=True), 1, -1)
+    # The texts' own labels say how much evidence a whole text needs. One sure insult in disguise should be enough.
+    evidence = np.append(_worst_two(sentences, per_word), _worst_two(disguises, weigh_words(disguises.words, weights)))
+    signs = np.where(np.pad(is_toxic, (0, len(evidence) - len(texts)), constant_values=True), 1, -1)
     (scale,), bias = _fit_svm(evidence[:, None], signs)
     return ToxicityModel(np.flatnonzero(weights), scale * weights[weights != 0], bias)
 
