@@ -1,4 +1,4 @@
-"""A year's forecast of every energy series from its own recent history."""
+"""A year's forecast of every energy series from its own history."""
 
 from collections.abc import Mapping
 
@@ -11,18 +11,27 @@ from milewatt.functions.codes import positive
 from milewatt.models.learning import clipped
 from milewatt.operators.series import SERIES, series_values
 
+# What a year counts for beside the year after it.
+_YEARLY_FADE = 0.8
+
+
+def _recent_median(measure: Column) -> Column:
+    """The median over all years, with weights that fall with ``age`` and never reach zero."""
+    return F.percentile(measure, 0.5, F.floor(1e9 * _YEARLY_FADE ** F.col("age")) + 1)
+
 
 def _typical_ratio(ratio: Column) -> Column:
     """A series' median of the positive ratios, held between a half and two; 1 if there is none."""
-    return F.coalesce(clipped(F.median(positive(ratio)).over(Window.partitionBy(*SERIES)), 0.5, 2.0), F.lit(1.0))
+    return F.coalesce(clipped(_recent_median(positive(ratio)).over(Window.partitionBy(*SERIES)), 0.5, 2.0), F.lit(1.0))
 
 
-def forecast_year(tables: Mapping[str, DataFrame], year: int = MIX_YEAR, history_years: int = 6) -> DataFrame:
+def forecast_year(tables: Mapping[str, DataFrame], year: int = MIX_YEAR) -> DataFrame:
     """The ``forecast`` and ``actual`` value of each month of ``year``, for the series that ran in the year before.
 
-    Past values are carried forward at the series' typical yearly growth. Their median per calendar month is the
-    seasonal profile, which is then scaled to the level of the last year. Medians let gaps, zeros and outliers pass.
-    No window holds more than twelve rows per year of history, and ``year`` itself is never looked at.
+    All past values are carried forward at the series' typical yearly growth. Their median per calendar month is the
+    seasonal profile, which is then scaled to the level of the last year. Medians let gaps, zeros and outliers pass,
+    and recent years weigh most in them. No window holds more than twelve rows per year of history, and ``year`` itself
+    is never looked at.
     """
     values = series_values(tables).where(months.is_calendar_month(F.col("yyyymm")) & F.col("value").isNotNull())
     history = values.select(
@@ -30,7 +39,7 @@ def forecast_year(tables: Mapping[str, DataFrame], year: int = MIX_YEAR, history
         (year - months.year_of(F.col("yyyymm"))).alias("age"),
         (year * 100 + months.month_of_year(F.col("yyyymm"))).alias("month"),
         "value",
-    ).where(F.col("age").between(1, history_years))
+    ).where(F.col("age") >= 1)
 
     same_month = Window.partitionBy(*SERIES, "month")
     earlier = F.lead(F.struct("age", "value")).over(same_month.orderBy("age"))
@@ -38,8 +47,8 @@ def forecast_year(tables: Mapping[str, DataFrame], year: int = MIX_YEAR, history
     last_year_level = F.when(F.col("age") == 1, energy.ratio(F.col("carried"), F.col("profile")))
     seasons = (
         history.withColumn("growth", growth)
-        .withColumn("carried", F.col("value") * _typical_ratio(F.col("growth")) ** F.col("age"))
-        .withColumn("profile", F.median("carried").over(same_month))
+        .withColumn("carried", F.col("value") * clipped(_typical_ratio(F.col("growth")) ** F.col("age"), 1e-99, 1e99))
+        .withColumn("profile", _recent_median(F.col("carried")).over(same_month))
         .withColumn("forecast", F.col("profile") * _typical_ratio(last_year_level))
         .groupBy(*SERIES, "month")
         .agg(F.max("forecast").alias("forecast"), F.min("age").alias("age"))

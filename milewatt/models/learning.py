@@ -3,15 +3,19 @@
 Every model is linear in a few *traits*, which are categories, and a few bounded *measures*. Train rows with equal
 inputs are merged into one weighted cell before fitting. That changes no estimate, and it means that the table is
 read once for training however many iterations the solver takes.
+
+Every trait value is hashed to a coefficient, in a table many times as wide as there are values, so no vocabulary is
+gathered and none is cut off.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,10 +23,15 @@ from pyspark.sql import functions as F
 
 from milewatt.workspace import literal_table, materialize, scratch_scope, spread
 
+logger = logging.getLogger(__name__)
+
 TRAIN, TEST, MISSING = "train", "test", "missing"
+TOLERANCE = 1e-4
+GIVE_UP_AFTER = 1000
 
-# The commonest trait values get a coefficient each. Rarer ones, like unseen ones, are predicted from the other inputs.
-_TRAIT_COEFFICIENTS = 1024
+_SLOTS_PER_VALUE = 32
+# In bits. Values beyond what the widest table holds apart share coefficients more often, and still none is dropped.
+_NARROWEST_HASH, _WIDEST_HASH = 13, 22
 
 
 @dataclass(frozen=True)
@@ -48,35 +57,35 @@ def _examples(rows: DataFrame, keep: Sequence[str], label: Column, inputs: Input
     )
 
 
-def _commonest_traits(cells: DataFrame) -> tuple[list[str], float]:
-    """The trait values that get a coefficient, with ties settled by name, and the weight of all cells."""
-    # Every cell is counted under the null trait too, which therefore comes first and holds the total.
-    with_total = F.explode(F.array_append("traits", F.lit(None).cast("string"))).alias("trait")
-    weights = cells.select(with_total, "weight").groupBy("trait").agg(F.sum("weight").alias("weight"))
-    total, *commonest = weights.orderBy(F.desc("weight"), "trait").take(1 + _TRAIT_COEFFICIENTS)
-    return [row.trait for row in commonest], total.weight
-
-
 def _fit_and_score(
-    examples: DataFrame, cells: DataFrame, priors: Sequence[float], estimator: Estimator, penalty: float
+    examples: DataFrame, cells: DataFrame, inputs: Inputs, priors: Sequence[float], estimator: Estimator, penalty: float
 ) -> DataFrame:
-    """Fit to the ``cells`` and score all ``examples``.
+    """Fit to the ``cells`` until the loss settles, and score all ``examples``. A fit that doesn't settle is logged.
 
     One light pseudo-row per label in ``priors`` keeps the fit defined when a class, or everything, has no train row.
     The ridge ``penalty`` is fixed while the data grows, so it steadies small samples and fades for large ones.
     """
-    measures = [name for name in cells.columns if name not in ("traits", "label", "weight")]
+    traits = {f"trait_{place}": F.get("traits", place) for place in range(len(inputs.traits))}
     pseudo_rows = [{"traits": ["prior"], "label": label, "weight": 0.01} for label in priors]
     prior = literal_table(cells.sparkSession, pseudo_rows, "traits array<string>, label double, weight double")
     with scratch_scope(cells.sparkSession):
         cells = materialize(cells.unionByName(prior, allowMissingColumns=True).fillna(0.0))
-        vocabulary, total_weight = _commonest_traits(cells)
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="indicators"),
-            VectorAssembler(inputCols=["indicators", *measures], outputCol="features"),
-            estimator.setWeightCol("weight").setStandardization(False).setRegParam(penalty / total_weight),
-        ]
-        return Pipeline(stages=stages).fit(cells).transform(examples)
+        values, total_weight = (
+            cells.select(F.posexplode("traits").alias("place", "trait"), "weight")
+            .agg(F.approx_count_distinct("trait"), F.sum(F.when(F.col("place") == 0, F.col("weight"))))
+            .first()
+        )
+        width = 2 ** min(max((_SLOTS_PER_VALUE * values).bit_length(), _NARROWEST_HASH), _WIDEST_HASH)
+        solver = {"weightCol": "weight", "standardization": False, "tol": TOLERANCE, "maxIter": GIVE_UP_AFTER}
+        hasher = FeatureHasher(inputCols=[*traits, *inputs.measures], outputCol="features", numFeatures=width)
+        stages = [hasher, estimator.setParams(regParam=penalty / total_weight, **solver)]
+        model = Pipeline(stages=stages).fit(cells.withColumns(traits))
+    iterations = model.stages[-1].summary.totalIterations
+    if iterations < GIVE_UP_AFTER:
+        logger.info("The fit converged after %d iterations", iterations)
+    else:
+        logger.warning("The fit had not converged after %d iterations", iterations)
+    return model.transform(examples.withColumns(traits))
 
 
 def predict_amount(rows: DataFrame, keep: Sequence[str], amount: Column, inputs: Inputs, typical: float) -> DataFrame:
@@ -90,7 +99,7 @@ def predict_amount(rows: DataFrame, keep: Sequence[str], amount: Column, inputs:
         .groupBy("traits", *inputs.measures)
         .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
-    scored = _fit_and_score(examples, cells, [math.log(typical)], LinearRegression(solver="normal"), penalty=0.1)
+    scored = _fit_and_score(examples, cells, inputs, [math.log(typical)], LinearRegression(solver="l-bfgs"), 0.1)
     return scored.select(*keep, "split", F.exp("prediction").alias("predicted"))
 
 
@@ -107,5 +116,5 @@ def predict_class(
         .groupBy("traits", *inputs.measures, "label")
         .agg(F.count("*").alias("weight"))
     )
-    scored = _fit_and_score(examples, cells, range(classes), LogisticRegression(maxIter=25), penalty)
+    scored = _fit_and_score(examples, cells, inputs, range(classes), LogisticRegression(), penalty)
     return scored.select(*keep, "split", vector_to_array("probability").alias("chances"))

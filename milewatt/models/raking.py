@@ -1,24 +1,20 @@
 """Calibrating household weights to national totals by iterative proportional fitting."""
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.functions.codes import is_usable_weight
-from milewatt.workspace import literal_table
+from milewatt.operators.joins import broadcast_or_lookup
+from milewatt.workspace import literal, materialize
 
 logger = logging.getLogger(__name__)
 
 MARGINS = ("census_r", "urbrur", "homeown", "travday")
 
-# The most combinations of categories that the control totals may define.
-MAX_CELLS = 100_000
-
 
 @dataclass(frozen=True)
 class Raking:
@@ -36,16 +32,23 @@ class Raking:
 
 
 def _targets(control_totals: DataFrame, margins: Sequence[str]) -> dict[str, dict[str, int]]:
-    """Each margin's positive totals by category, fetched only once their number is known to be in bounds."""
+    """Each margin's positive totals by category."""
     usable = control_totals.where(F.col("margin").isin(list(margins)) & (F.col("total_households") > 0))
-    if math.prod(row["count"] for row in usable.groupBy("margin").count().collect()) > MAX_CELLS:
-        raise ValueError(f"The control totals define more than {MAX_CELLS} combinations of categories")
     targets: dict[str, dict[str, int]] = {margin: {} for margin in margins}
     for row in usable.collect():
         targets[row.margin][row.category] = row.total_households
     return targets
 
 
+def _excess(cells: DataFrame, targets: Mapping[str, Mapping[str, int]]) -> dict[str, dict[str, float]]:
+    """By margin and category: the cells' weight over the total that it should be, if the category has any."""
+    categories = F.explode(F.map_from_arrays(F.lit(list(targets)), F.array(*targets)))
+    excess: dict[str, dict[str, float]] = {margin: {} for margin in targets}
+    for margin, category, weight in cells.select(categories, "weight").groupBy("key", "value").sum("weight").collect():
+        excess[margin][category] = weight / targets[margin][category]
+    return excess
+
+
 def rake(
     households: DataFrame,
     control_totals: DataFrame,
@@ -56,32 +59,28 @@ def rake(
     """Scale the weights, margin after margin, until each category adds up to its control total.
 
     Households without a usable weight, or with a code that has no total, are left out, and so are categories without
-    a household. Households with the same codes are always scaled alike, so Spark sums the weights per combination
-    once, and the passes run on these cells. Their number is set by the control totals and not by the survey.
+    a household. Households with the same codes are always scaled alike, so the weights are summed once per
+    combination that occurs. Each step aggregates these cells, and yields one factor per row of the control totals.
     """
     targets = _targets(control_totals, margins)
     sample = households.where(is_usable_weight(F.col("wthhfin")))
     for margin in margins:
         sample = sample.where(F.col(margin).isin(list(targets[margin])))
-    cells = sorted(sample.groupBy(*margins).agg(F.sum("wthhfin").alias("weight")).collect())
-    start = np.array([cell.weight for cell in cells])
-    category = {margin: np.unique([cell[margin] for cell in cells], return_inverse=True)[1] for margin in margins}
-    wanted = {margin: np.array([targets[margin][cell[margin]] for cell in cells]) for margin in margins}
-    weights = start.copy()
-
-    def reached_over_wanted(margin: str) -> np.ndarray:
-        return np.bincount(category[margin], weights)[category[margin]] / wanted[margin]
-
+    start = F.sum("wthhfin")
+    cells = materialize(sample.groupBy(*margins).agg(start.alias("start"), start.alias("weight")))
+    excess = _excess(cells, targets)
     passes, totals_met = 0, False
     while passes < max_passes and not totals_met:
         for margin in margins:
-            weights /= reached_over_wanted(margin)
+            own_excess = literal(excess[margin], "map<string, double>")[F.col(margin)]
+            cells = cells.withColumn("weight", F.col("weight") / own_excess)
+            excess = _excess(cells, targets)
+        cells = materialize(cells)
         passes += 1
-        totals_met = all(np.all(np.abs(reached_over_wanted(margin) - 1) <= tolerance) for margin in margins)
+        totals_met = all(abs(ratio - 1) <= tolerance for ratios in excess.values() for ratio in ratios.values())
     logger.log(logging.INFO if totals_met else logging.WARNING, "Totals met after %d passes: %s", passes, totals_met)
 
-    rows = [{**cell.asDict(), "adjustment": factor} for cell, factor in zip(cells, (weights / start).tolist())]
-    columns = ", ".join([*(f"`{margin}` string" for margin in margins), "adjustment double"])
-    adjusted = sample.join(F.broadcast(literal_table(households.sparkSession, rows, columns)), list(margins))
+    adjustments = cells.select(*margins, (F.col("weight") / F.col("start")).alias("adjustment"))
+    adjusted = broadcast_or_lookup(sample, adjustments, margins, ["houseid"])
     raked_weight = (F.col("wthhfin") * F.col("adjustment")).alias("raked_weight")
     return Raking(adjusted.select("houseid", raked_weight, "adjustment"), passes, totals_met)

@@ -12,8 +12,6 @@ from milewatt.workspace import materialize, run_together
 
 FEATURES = ("trips", "miles", "hhsize", "hhvehcnt")
 
-_CELLS_PER_DEVIATION = 16
-_FEWEST_CELLS = 100
 _STARTS = 4
 
 
@@ -28,22 +26,14 @@ def _standardized(profiles: DataFrame) -> list[Column]:
     return [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, moments)]
 
 
-def _weighted_points(profiles: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    mean = array_to_vector(F.array(*[F.avg(coordinate) for coordinate in point]))
-    cells = profiles.groupBy(F.array(*cell).alias("cell")).agg(mean.alias("features"), F.count("*").alias("weight"))
-    return materialize(cells.drop("cell"))
-
-
 def _centres(profiles: DataFrame, point: list[Column], segments: int, seed: int) -> list[list[float]]:
-    """The best of a few k-means runs. They iterate over the cells of a fine grid, and not over the households."""
-    cells = _weighted_points(profiles, point, [F.floor(coordinate * _CELLS_PER_DEVIATION) for coordinate in point])
-    cell_count = cells.count()
-    if not cell_count:
+    """The best of a few k-means runs over the distinct points, each weighted by its number of households."""
+    counted = profiles.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
+    points = materialize(counted.select(array_to_vector("point").alias("features"), "weight"))
+    if points.isEmpty():
         return [[0.0] * len(point)]
-    if cell_count < _FEWEST_CELLS:
-        cells = _weighted_points(profiles, point, point)
     runs = [KMeans(k=segments, weightCol="weight", seed=seed + start, tol=1e-2) for start in range(_STARTS)]
-    models = run_together(profiles.sparkSession, [partial(run.fit, cells) for run in runs])
+    models = run_together(profiles.sparkSession, [partial(run.fit, points) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -2,13 +2,11 @@
 
 Write a day's *depth* for ln(longest day / this day), divided by the state's mean of that. The likelihood is greatest
 where the sum over all days of exp(-t * depth) * (t * (1 - depth) - 1) is zero, and the shape is then t over that
-mean. The root t lies between 1 and 1 + ln(days), so bisection always finds it.
-
-Bisection doesn't go back to the days. They are first pooled into narrow bins of depth, each standing in as two
-points with the bin's mean and variance. That bounds a state's summary and moves the fit by less than 1e-7.
+mean. The root t lies between 1 and 1 + ln(days). Newton's method finds it for all states together, in one aggregate
+per step over their distinct distances, and falls back on halving the bracket where a step would leave it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.assumptions import BATTERY_RANGES
@@ -17,44 +15,29 @@ from milewatt.operators.joins import broadcast_or_lookup
 from milewatt.operators.vehicle_days import measured, vehicle_days
 from milewatt.workspace import materialize
 
-_BINS_PER_DEPTH = 2048
-# A day any deeper weighs under e^-64 of the longest, so its exact depth no longer matters.
-_DEEPEST = 64.0
-_BISECTIONS = 32
+_TOLERANCE = 1e-9
 
 
-def _depth_points(distances: DataFrame, states: DataFrame) -> DataFrame:
-    """Each state's row with ``points``: a bounded array of depths and their numbers of days."""
-    depth = F.least(F.log(F.col("longest") / F.col("mpd")) / F.col("mean_log_ratio"), F.lit(_DEEPEST))
-    count = F.col("count")
-    mean = F.sum(count * F.col("depth")) / F.sum(count)
-    deviation = F.sqrt(F.greatest(F.sum(count * F.col("depth") ** 2) / F.sum(count) - mean**2, F.lit(0.0)))
-    pair = [F.struct((mean + side * deviation).alias("depth"), (F.sum(count) / 2).alias("days")) for side in (-1, 1)]
-    return (
+def _newton_step(distances: DataFrame, states: DataFrame) -> DataFrame:
+    """Each state with the ``mass`` at its ``guess``, which becomes its ``root``, and a better guess and bracket."""
+    guess, depth = F.col("guess"), F.col("depth")
+    weight = F.col("count") * F.exp(-guess * depth)
+    moments = (
         broadcast_or_lookup(distances, states, ["state"], ["mpd"])
-        .withColumn("depth", depth)
-        .groupBy(*states.columns, F.floor(F.col("depth") * _BINS_PER_DEPTH))
-        .agg(F.array(*pair).alias("pair"))
-        .groupBy(*states.columns)
-        .agg(F.sort_array(F.flatten(F.collect_list("pair"))).alias("points"))
+        .withColumn("depth", F.log(F.col("longest") / F.col("mpd")) / F.col("mean_log_ratio"))
+        .groupBy("state", "vehicles", "longest", "mean_log_ratio", "guess", "low", "high")
+        .agg(
+            F.sum(weight).alias("mass"),
+            (F.sum(weight * depth) / F.sum(weight)).alias("mean"),
+            (F.sum(weight * depth * depth) / F.sum(weight)).alias("square"),
+        )
     )
-
-
-def _likelihood_root() -> Column:
-    def bracket(low: Column, high: Column) -> Column:
-        return F.struct(low.alias("low"), ((low + high) / 2).alias("middle"), high.alias("high"))
-
-    def halve(current: Column, _step: Column) -> Column:
-        guess = current["middle"]
-
-        def add_point(total: Column, point: Column) -> Column:
-            return total + point["days"] * F.exp(-guess * point["depth"]) * (guess * (1 - point["depth"]) - 1)
-
-        too_low = F.aggregate("points", F.lit(0.0), add_point) < 0
-        return F.when(too_low, bracket(guess, current["high"])).otherwise(bracket(current["low"], guess))
-
-    widest = bracket(F.lit(1.0), 1 + F.log("vehicles"))
-    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), widest, halve)["middle"]
+    slope = 1 / guess - 1 + F.col("mean")
+    low, high = F.when(slope > 0, guess).otherwise(F.col("low")), F.when(slope > 0, F.col("high")).otherwise(guess)
+    newton = guess + slope / (1 / guess**2 + F.col("square") - F.col("mean") ** 2)
+    better = F.when(((newton > low) & (newton < high)) | (newton == guess), newton).otherwise((low + high) / 2)
+    following = F.when(F.abs(better / guess - 1) > _TOLERANCE, better).otherwise(guess)
+    return moments.withColumns({"root": guess, "guess": following, "low": low, "high": high})
 
 
 def fit_daily_miles(
@@ -71,14 +54,13 @@ def fit_daily_miles(
         F.max("mpd").alias("longest"),
         (F.log(F.max("mpd")) - F.sum(F.col("count") * F.log("mpd")) / F.sum("count")).alias("mean_log_ratio"),
     )
-    states = materialize(states.where(F.col("distances") >= max(fewest_distances, 2)))
-    root = F.col("root")
-    shape = root / F.col("mean_log_ratio")
-    mass = F.aggregate("points", F.lit(0.0), lambda total, point: total + point["days"] * F.exp(-root * point["depth"]))
-    scale = F.col("longest") * (mass / F.col("vehicles")) ** (1 / shape)
-    return (
-        _depth_points(distances, states)
-        .withColumn("root", _likelihood_root())
-        .select("state", "vehicles", shape.alias("shape"), scale.alias("scale_miles"))
-        .withColumn(f"share_over_{range_miles}", F.exp(-((range_miles / F.col("scale_miles")) ** F.col("shape"))))
-    )
+    bracket = {"low": F.lit(1.0), "guess": F.lit(1.5), "high": 1 + F.log("vehicles")}
+    states = materialize(states.where(F.col("distances") >= max(fewest_distances, 2)).withColumns(bracket))
+    while True:
+        states = materialize(_newton_step(distances, states))
+        if states.where(F.col("guess") != F.col("root")).isEmpty():
+            break
+    shape = F.col("root") / F.col("mean_log_ratio")
+    scale = F.col("longest") * (F.col("mass") / F.col("vehicles")) ** (1 / shape)
+    share = F.exp(-((range_miles / scale) ** shape)).alias(f"share_over_{range_miles}")
+    return states.select("state", "vehicles", shape.alias("shape"), scale.alias("scale_miles"), share)

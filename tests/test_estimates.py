@@ -104,6 +104,15 @@ def test_raking_cells_equals_raking_households(spark, location, target):
     assert rows_of(Store(spark, target).read("raking_report")) == [(passes, met)]
 
 
+def test_unused_categories_change_no_raked_weight(spark):
+    codes = dict.fromkeys(raking.MARGINS, "01")
+    sample = table(spark, "households", [codes | row for row in records("houseid wthhfin", ("A", 1.0), ("B", 3.0))])
+    totals = [(margin, f"{code:02d}", 100) for margin in raking.MARGINS for code in range(1, 20)]
+    outcome = raking.rake(sample, table(spark, "control_totals", records("margin category total_households", *totals)))
+    assert (outcome.passes, outcome.totals_met) == (1, True)
+    assert_same_rows(outcome.weights, [("A", 25.0, 25.0), ("B", 75.0, 25.0)])
+
+
 def test_raking_gives_up_on_totals_that_contradict_each_other(spark):
     sample = table(spark, "households", records("houseid urbrur homeown wthhfin", ("A", "01", "01", 2.0)))
     totals = records("margin category total_households", ("urbrur", "01", 10), ("homeown", "01", 30))

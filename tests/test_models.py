@@ -1,12 +1,14 @@
 """Learned models, judged on held-out households."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from milewatt import Tables
-from milewatt.models import classifiers, forecast, imputation
+from milewatt.models import classifiers, forecast, imputation, learning
 from milewatt.plans import energy, modelling
 from milewatt.plans.catalog import JOBS, sql_statement
 from milewatt.sources.store import Store
@@ -35,6 +37,32 @@ def test_fuel_economy_is_predicted_and_filled_in(spark, sample, target):
     assert_same_rows(filled.where("NOT epatmpg_imputed").select(vehicles.columns), vehicles.where("epatmpg > 0"))
 
 
+def test_every_one_of_thousands_of_models_is_learned(spark, empty):
+    model = F.col("id") % 4001
+    fleet = spark.range(60_000).select(
+        F.col("id").cast("string").alias("houseid"),
+        (model % 80).cast("string").alias("makecode"),
+        F.floor(model / 80).cast("string").alias("modlcode"),
+        (12 + F.pmod(F.hash(model), F.lit(30))).cast("decimal(14,5)").alias("epatmpg"),
+    )
+    predicted = imputation.predict_mpg(Tables(spark, empty)["vehicles"].unionByName(fleet, allowMissingColumns=True))
+    train, test = train_and_test(predicted.selectExpr("houseid", "split", "double(epatmpg)", "predicted_mpg").toPandas())
+    assert (test.predicted_mpg - test.epatmpg).abs().mean() <= 0.1 * (train.epatmpg.mean() - test.epatmpg).abs().mean()
+
+
+@pytest.mark.parametrize("job", ["trip_mode_classifier", "over_range_risk"])
+def test_classifiers_stop_on_their_tolerance(spark, sample, job, caplog):
+    with caplog.at_level(logging.INFO, learning.__name__):
+        JOBS[job](spark, sample)
+    assert "The fit converged" in caplog.text
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, awkward, caplog, monkeypatch):
+    monkeypatch.setattr(learning, "GIVE_UP_AFTER", 2)
+    modelling.trip_mode_classifier(spark, awkward)
+    assert "had not converged" in caplog.text
+
+
 def test_trip_miles_are_predicted_and_filled_in(spark, sample, target):
     frame = modelling.trip_miles_imputation(spark, sample, target).toPandas().astype({"observed_miles": float})
     train, test = train_and_test(frame)
@@ -128,6 +156,12 @@ def test_a_forecast_follows_season_and_growth_and_ignores_the_future(spark):
     assert_same_rows(forecasts.select("msn", "month", "forecast"), expected)
 
 
+def test_the_oldest_values_reach_a_forecast(spark):
+    rows = [("OLD", 201300 + month, 10) for month in range(1, 12)] + [("OLD", 197512, 70)]
+    forecasts = forecast.forecast_year({"generation": table(spark, "generation", records("msn yyyymm value", *rows))})
+    assert_same_rows(forecasts.where("month > 201410").select("month", "forecast"), [(201411, 10.0), (201412, 70.0)])
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if not sql_statement(name)])
 def test_jobs_without_sql_run_on_empty_tables(spark, empty, job):
     rows = JOBS[job](spark, empty).collect()
