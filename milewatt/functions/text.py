@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _FIELD_WITHOUT_ESCAPES = r'"[^,"]*+"|[^,"]*+'
 
 INTEGER_PATTERN = r"^ *+[+-]?+[0-9]++ *+\z"
 NUMBER_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_NUMBER_PARTS = r"^ *+[+-]?+([0-9]*+)\.?+([0-9]*+)[eE]?+([+-]?+[0-9]*+)"
 
 
 def _line_of(field: str) -> str:
@@ -27,8 +28,9 @@ def _unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The unquoted fields of one RFC 4180 line; null if its quoting is broken.
+    """The unquoted fields of one CSV line; null if its quoting is broken.
 
+    A quote inside a field that doesn't begin with one, as in 5" wheel, is ordinary text.
     Few lines have a comma or quote inside a field, so the rest take a plain split.
     """
     any_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
@@ -59,6 +61,14 @@ def number_or_null(text: Column, data_type: str = "double") -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), castable(text)).try_cast(data_type)
 
 
+def decimal_places(number: Column) -> Column:
+    """How many places after the point well-formed number text needs to keep its value. It may be negative."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return F.when(significant > 0, significant - F.length(whole) - shift).when(significant == 0, 0)
+
+
 def fixed_point(number: Column, places: int) -> Column:
     """A number as text, rounded half to even and the same in any locale; null reads 'n/a'.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewatt.operators.joins import broadcast_if_small
+from milewatt.operators.joins import sparse_join
 from milewatt.sources.schemas import TRIPS
 from milewatt.sources.store import Store
 from milewatt.workspace import materialize, scratch_scope, spread
@@ -27,19 +27,19 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def _changes(trips: DataFrame, newest: DataFrame) -> DataFrame:
     """The newest updates that have an effect, with that ``outcome``: 'updated', 'added' or 'deleted'."""
-    stored = trips.select(*TRIP, F.lit(True).alias("is_stored")).join(broadcast_if_small(newest), TRIP, "left_semi")
+    stored = sparse_join(trips.select(*TRIP, F.lit(True).alias("is_stored")), newest.select(*TRIP), TRIP, "left_semi")
     outcome = F.when(F.col("is_stored"), F.when(is_withdrawal(), "deleted").otherwise("updated")).otherwise("added")
     effective = newest.join(stored, TRIP, "left").where(F.col("is_stored") | ~is_withdrawal())
     return effective.select(*TRIP, *CORRECTED_COLUMNS, outcome.alias("outcome"), "update_id")
 
 
 def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
-    """The corrected trips. A left join and a union do the work of a full join, which could never broadcast."""
+    """The corrected trips. A left join and a union do the work of a full join, which would shuffle them all."""
     is_new = F.col("outcome") == "added"
     edits = changes.where(~is_new).select(*TRIP, "outcome", F.struct(*CORRECTED_COLUMNS).alias("edit"))
     values = F.coalesce("edit", F.struct(*CORRECTED_COLUMNS))
     edited = (
-        trips.join(broadcast_if_small(edits), TRIP, "left")
+        sparse_join(trips, edits, TRIP, "left")
         .where(~F.col("outcome").eqNullSafe("deleted"))
         .withColumns({name: values[name] for name in CORRECTED_COLUMNS})
         .drop("outcome", "edit")
@@ -47,15 +47,20 @@ def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
     return edited.unionByName(changes.where(is_new).select(*TRIP, *CORRECTED_COLUMNS), allowMissingColumns=True)
 
 
+def write_corrected_trips(store: Store, trips: DataFrame, updates: DataFrame) -> None:
+    """Write what ``merge_trip_updates`` publishes."""
+    with scratch_scope(store.spark):
+        store.write(TRIP_CHANGES, _changes(trips, materialize(newest_updates(updates))))
+        store.write(TRIPS.name, _apply(spread(trips), store.read(TRIP_CHANGES)))
+
+
 def merge_trip_updates(trips: DataFrame, updates: DataFrame, target: str) -> Store:
     """Publish ``trips`` with the feed applied, together with ``TRIP_CHANGES``, which says what it did.
 
     The feed is reduced to one update per trip first, so both sides of every join are unique in their key.
     """
     store = Store(trips.sparkSession, target)
-    with scratch_scope(store.spark):
-        store.write(TRIP_CHANGES, _changes(trips, materialize(newest_updates(updates))))
-    store.write(TRIPS.name, _apply(spread(trips), store.read(TRIP_CHANGES)))
+    write_corrected_trips(store, trips, updates)
     store.publish()
     return store
 
@@ -64,4 +69,4 @@ def merge_report(store: Store) -> DataFrame:
     """Every merged trip's corrected columns, its ``outcome``, and the ``update_id`` behind it unless it was 'kept'."""
     outcomes = store.read(TRIP_CHANGES).select(*TRIP, "outcome", "update_id")
     trips = store.read(TRIPS.name).select(*TRIP, *CORRECTED_COLUMNS)
-    return trips.join(outcomes, TRIP, "left").fillna({"outcome": "kept"})
+    return sparse_join(trips, outcomes, TRIP, "left").fillna({"outcome": "kept"})

@@ -28,6 +28,11 @@ def _fits(name: str) -> Column:
     return F.length(name) <= ENERGY_CATALOG.field(name).width
 
 
+def overflows(value: Column) -> Column:
+    """Whether the text is a number, but one too large for a series value."""
+    return value.rlike(NUMBER_PATTERN) & number_or_null(value, SERIES_VALUE_TYPE).isNull()
+
+
 def judge(lines: DataFrame) -> DataFrame:
     """Each data line as a typed series value, with a ``reason`` if it is rejected. The result is materialized.
 
@@ -41,7 +46,7 @@ def judge(lines: DataFrame) -> DataFrame:
         .when(F.col("msn").isNull(), "malformed")
         .when(~_fits("msn"), "msn_too_long")
         .when(month.isNull(), "bad_month")
-        .when(value.isNull() & F.col("value").rlike(NUMBER_PATTERN), "overflow")
+        .when(overflows(F.col("value")), "overflow")
     )
     typed = text_rows(lines).select(
         "dataset", "line_no", "msn", month.alias("yyyymm"), value.alias("value"), reason.alias("reason"), "line_text"

@@ -7,7 +7,7 @@ from milewatt.assumptions import STUDY, Assumptions
 from milewatt.functions.codes import or_zero
 from milewatt.ingest.corrections import CORRECTED_COLUMNS, EDIT_ORDER, TRIP, is_withdrawal, newest_updates
 from milewatt.operators.emissions import in_study_months
-from milewatt.operators.joins import broadcast_if_small, labelled_union, union_all
+from milewatt.operators.joins import labelled_union, sparse_join, union_all
 from milewatt.operators.vehicle_days import VEHICLE_DAY, measured, rated
 from milewatt.sources.store import Store
 from milewatt.workspace import materialize, scratch_scope
@@ -57,9 +57,9 @@ def refresh_fuel_totals(
         earlier = in_force.select(*TRIP, F.struct(*EDIT_ORDER).alias("order"), F.struct("*").alias("earlier"))
         is_newer = F.col("order").isNull() | (F.struct(*EDIT_ORDER) > F.col("order"))
         fresh = materialize(feed.join(earlier, TRIP, "left").where(is_newer).drop("order"))
-        first_corrections = broadcast_if_small(fresh.where(F.col("earlier").isNull()))
+        first_corrections = fresh.where(F.col("earlier").isNull()).select(*TRIP)
         movements = [
-            _signed(trips.join(first_corrections, TRIP, "left_semi"), -1),
+            _signed(sparse_join(trips, first_corrections, TRIP, "left_semi"), -1),
             _signed(fresh.select("earlier.*").where(~is_withdrawal()), -1),
             _signed(fresh.where(~is_withdrawal()), 1),
         ]

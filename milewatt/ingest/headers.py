@@ -24,7 +24,8 @@ def _compared_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the header's ``names``, the table's ``columns``, and the names on which they differ."""
     nothing = F.array().cast("array<string>")
     names = F.transform(csv_fields(F.col("line_text")), lambda name: F.lower(F.trim(name)))
-    headers = lines.select(*FILE).distinct().join(lines.where(F.col("line_no") == 1), FILE, "left").select(
+    first_lines = F.collect_set(F.when(F.col("line_no") == 1, F.col("line_text")))
+    headers = lines.groupBy(*FILE).agg(F.array_max(first_lines).alias("line_text")).select(
         *FILE,
         F.col("line_text").isNotNull().alias("has_header"),
         F.coalesce(names, nothing).alias("names"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from milewatt.ingest import energy_files, survey_files
 from milewatt.ingest.keys import KEY_FIELDS, RECORD, record_key, reject_repeats, stored_records
 from milewatt.ingest.load import ENERGY_QUARANTINE, SURVEY_QUARANTINE
-from milewatt.operators.joins import broadcast_if_small
+from milewatt.operators.joins import sparse_join
 from milewatt.sources.schemas import SCHEMAS, SURVEY_TABLES
-from milewatt.sources.store import Store
+from milewatt.sources.store import Store, publish_tables
 from milewatt.workspace import materialize, scratch_scope, spread
 
 SURVEY_CHANGES = "survey_changes"
@@ -22,54 +22,58 @@ ENERGY_CHANGES = "energy_changes"
 ENERGY_REVISIONS = "energy_revisions"
 
 
-def upsert_deliveries(lines: DataFrame, stored: Mapping[str, DataFrame], target: str) -> Store:
-    """Publish the four travel tables with each key's last good delivered line added, or in place of its stored row.
+def upserted_tables(lines: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four travel tables with each key's last good delivered line added, or in place of its stored row.
 
-    ``SURVEY_CHANGES`` lists those keys. Bad and superseded lines go to ``SURVEY_QUARANTINE``.
+    ``SURVEY_CHANGES`` lists those keys, and ``SURVEY_QUARANTINE`` the bad and superseded lines.
     """
-    store = Store(lines.sparkSession, target)
-    with scratch_scope(store.spark):
-        files = survey_files.SurveyFiles(lines)
-        verdicts = materialize(files.verdicts())
-        verdicts = materialize(reject_repeats(verdicts, RECORD, survey_files.PROVENANCE, keep_last=True))
-        rejected = survey_files.quarantine(verdicts)
-        winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
-        replaced = materialize(stored_records(stored).join(broadcast_if_small(winners), RECORD, "left_semi"))
-        changes = winners.join(replaced.withColumn("outcome", F.lit("replaced")), RECORD, "left")
-
-        def kept(table: str) -> DataFrame:
-            """The stored rows that stay. Few keys are replaced as a rule, and then these wide rows aren't shuffled."""
-            key = list(SCHEMAS[table].key)
-            gone = replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
-            return spread(stored[table]).join(broadcast_if_small(gone), key, "left_anti")
-
-        merged = {table: kept(table).unionByName(rows) for table, rows in files.typed_tables(rejected).items()}
-        store.write_all({**merged, SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected})
-    store.publish()
-    return store
+    files = survey_files.SurveyFiles(lines)
+    verdicts = materialize(files.verdicts())
+    verdicts = materialize(reject_repeats(verdicts, RECORD, survey_files.PROVENANCE, keep_last=True))
+    rejected = survey_files.quarantine(verdicts)
+    winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
+    replaced = materialize(sparse_join(stored_records(stored), winners, RECORD, "left_semi"))
+    changes = winners.join(replaced.withColumn("outcome", F.lit("replaced")), RECORD, "left")
+
+    def kept(table: str) -> DataFrame:
+        key = list(SCHEMAS[table].key)
+        gone = replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
+        return sparse_join(spread(stored[table]), gone, key, "left_anti")
+
+    merged = {table: kept(table).unionByName(rows) for table, rows in files.typed_tables(rejected).items()}
+    return {**merged, SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected}
+
+
+def upsert_deliveries(lines: DataFrame, stored: Mapping[str, DataFrame], target: str) -> Store:
+    """Publish the ``upserted_tables``."""
+    with scratch_scope(lines.sparkSession):
+        return publish_tables(upserted_tables(lines, stored), target)
 
 
 def upsert_report(store: Store) -> DataFrame:
     """Every record of the merged tables: 'kept', 'replaced' or 'added', by which delivery, and its month and state."""
     records = stored_records({table.name: store.read(table.name) for table in SURVEY_TABLES}, "tdaydate", "hhstate")
-    outcomes = records.join(store.read(SURVEY_CHANGES), RECORD, "left").fillna({"outcome": "kept"})
+    outcomes = sparse_join(records, store.read(SURVEY_CHANGES), RECORD, "left").fillna({"outcome": "kept"})
     return outcomes.select("dataset", record_key(), "outcome", "delivery_id", "tdaydate", "hhstate")
 
 
-def merge_energy_release(lines: DataFrame, stored: Mapping[str, DataFrame], target: str) -> Store:
-    """Publish the three series tables with a newer release merged in, one row per series and month.
+def released_tables(lines: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three series tables with a newer release merged in, one row per series and month.
 
-    ``ENERGY_CHANGES`` has the outcome for every series-month, and ``ENERGY_REVISIONS`` the values that changed.
+    ``ENERGY_CHANGES`` has the outcome for every series-month, ``ENERGY_REVISIONS`` the values that changed, and
+    ``ENERGY_QUARANTINE`` the rejected lines.
     """
-    store = Store(lines.sparkSession, target)
-    with scratch_scope(store.spark):
-        judged = energy_files.judge(lines)
-        store.write(ENERGY_CHANGES, energy_files.merge_release(stored, energy_files.accepted(judged)))
-        merged = store.read(ENERGY_CHANGES)
-        logs = {
-            ENERGY_REVISIONS: merged.where(F.col("outcome") == "revised").drop("outcome"),
-            ENERGY_QUARANTINE: energy_files.quarantine(judged),
-        }
-        store.write_all({**energy_files.series_tables(merged), **logs})
-    store.publish()
-    return store
+    judged = energy_files.judge(lines)
+    merged = materialize(energy_files.merge_release(stored, energy_files.accepted(judged)))
+    return {
+        **energy_files.series_tables(merged),
+        ENERGY_CHANGES: merged,
+        ENERGY_REVISIONS: merged.where(F.col("outcome") == "revised").drop("outcome"),
+        ENERGY_QUARANTINE: energy_files.quarantine(judged),
+    }
+
+
+def merge_energy_release(lines: DataFrame, stored: Mapping[str, DataFrame], target: str) -> Store:
+    """Publish the ``released_tables``."""
+    with scratch_scope(lines.sparkSession):
+        return publish_tables(released_tables(lines, stored), target)

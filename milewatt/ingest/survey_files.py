@@ -14,7 +14,7 @@ from milewatt.functions.text import csv_fields
 from milewatt.ingest import fields
 from milewatt.ingest.headers import FILE, LINE, file_layouts
 from milewatt.ingest.keys import KEY_FIELDS, RECORD, key_length, record_key, stored_records
-from milewatt.operators.joins import broadcast_if_small, broadcast_or_lookup
+from milewatt.operators.joins import broadcast_or_lookup, sparse_join
 from milewatt.sources.schemas import SURVEY_TABLES, TableSchema
 from milewatt.workspace import materialize, spread
 
@@ -88,20 +88,21 @@ class SurveyFiles:
         """The well-formed lines of a table's usable files, as its columns in untouched text; absent ones are null."""
         return fields.text_columns(self._lines.where(F.col("usable") & ~fields.is_malformed()), table, PROVENANCE)
 
+    def text_tables(self, rejected: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The four tables in untouched text, from all lines but the ``rejected``, a stored table of every bad line."""
+        lines = self._lines.where("usable")
+        if rejected is not None:
+            single_lines = rejected.where(~F.col("reason").isin(MISSING_HEADER, UNUSABLE_HEADER)).select(*LINE)
+            lines = sparse_join(lines, single_lines, LINE, "left_anti")
+        return {table.name: fields.text_columns(lines, table, PROVENANCE) for table in SURVEY_TABLES}
+
     def typed_tables(self, rejected: DataFrame | None = None, provenance: bool = False) -> dict[str, DataFrame]:
-        """The four tables made from all lines but the ``rejected``, a stored table that must list every bad line.
+        """The ``text_tables`` in their declared types.
 
         With ``provenance``, each row also says which ``delivery_id`` and ``line_no`` it came from.
         """
-        lines = self._lines.where("usable")
-        if rejected is not None:
-            single_lines = rejected.where(~F.col("reason").isin(MISSING_HEADER, UNUSABLE_HEADER)).select(*LINE)
-            lines = lines.join(broadcast_if_small(single_lines), LINE, "left_anti")
-        extra = PROVENANCE if provenance else []
-        return {
-            table.name: fields.conform(fields.text_columns(lines, table, extra), table, extra)
-            for table in SURVEY_TABLES
-        }
+        texts, extra = self.text_tables(rejected), PROVENANCE if provenance else []
+        return {table.name: fields.conform(texts[table.name], table, extra) for table in SURVEY_TABLES}
 
     def key_conflicts(self, stored: Mapping[str, DataFrame]) -> DataFrame:
         """The keys that would break if the lines were appended to ``stored``: repeated, partly empty or taken."""
@@ -113,8 +114,7 @@ class SurveyFiles:
             .groupBy(*RECORD)
             .agg(F.count("*").alias("lines"), F.count_distinct("delivery_id").alias("deliveries"))
         )
-        # As a semi-join, a small delivery is broadcast over the stored keys and none of those is shuffled.
-        taken = stored_records(stored).join(broadcast_if_small(delivered), RECORD, "left_semi")
+        taken = sparse_join(stored_records(stored), delivered.select(*RECORD), RECORD, "left_semi")
         keys = delivered.join(taken.withColumn("taken", F.lit(True)), RECORD, "left").select(
             "dataset",
             record_key(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milewatt.functions import codes
 from milewatt.functions.text import number_or_null
-from milewatt.operators.joins import labelled_union, union_all
+from milewatt.operators.joins import labelled_union, lookup, union_all
 from milewatt.workspace import literal, literal_table
 
 _COPIED_CODES = ("tdaydate", "hhstate")
@@ -94,8 +94,9 @@ def attribute_conflicts(households: DataFrame, copies: Mapping[str, DataFrame])
             F.sum(F.when(differs, F.col("count"))).alias("conflicting"),
         )
 
+    ids = union_all(rows.select("houseid") for rows in copies.values())
     per_household = (
-        descriptions.join(originals, "houseid")
+        lookup(descriptions, originals, ["houseid"], _COPIED, probe=ids)
         .groupBy("table_name", "houseid")
         .agg(F.array(*map(comparison, _COPIED)).alias("comparisons"))
         .select("table_name", F.inline("comparisons"))

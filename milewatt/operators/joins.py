@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
 
-from milewatt.workspace import parallelism
+from milewatt.workspace import materialize, parallelism
 
 HOT_KEY_ROWS = 25_000
 BROADCAST_BYTES = 128 * 2**20
@@ -16,6 +16,9 @@ BROADCAST_BYTES = 128 * 2**20
 _PROBES_PER_HOT_KEY = 32
 _MOST_HOT_KEYS = 1000
 _HASH_TABLE_ENTRY_BYTES = 48
+# A Bloom filter has at most 2 ** 22 words of 64 bits. With 25 million keys it lets 2% of the other rows through.
+_FILTER_WORD_BITS = 22
+_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -60,7 +63,7 @@ def lookup(
 
     Use this where the result needs every row; where totals will do, aggregate before joining.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A lookup can't be a {how!r} join")
     hot_keys = _hot_keys(rows if probe is None else probe, keys)
     if not hot_keys:
@@ -106,3 +109,26 @@ def broadcast_or_lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table.hint("merge"), keys, spread_by, how)
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` without hot keys to a stored ``table`` that matches few of them, and leave the others unshuffled.
+
+    A table that ``is_small`` is broadcast. Of a larger one, a Bloom filter of fixed size is, and only the rows that
+    pass it take part in the join. The rest are read a second time if the join keeps them.
+    """
+    if how not in _ONE_SIDED_JOINS:
+        raise ValueError(f"A sparse join can't be a {how!r} join")
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bloom = F.broadcast(materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    joined = rows.join(bloom, passes, "left_semi").join(table.hint("merge"), list(keys), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)

@@ -91,9 +91,9 @@ corrected_trips AS (
 _INTEGER = "' *[+-]?[0-9]+ *'"
 _NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 _CSV_FIELDS = """
-    CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN [
+    CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"][^,]*|),)+') THEN [
         CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE field[:-2] END
-        FOR field IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,"]*),')] END"""
+        FOR field IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,"][^,]*|),')] END"""
 
 ENERGY_FIELDS = f"""
 energy_fields AS (

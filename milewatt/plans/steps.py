@@ -1,5 +1,8 @@
 """The intermediate tables of the study, each as a job of its own, for tracing a published figure back to its rows."""
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,14 @@ from milewatt.assumptions import (
 from milewatt.functions import energy, months
 from milewatt.functions.text import number_or_null
 from milewatt.ingest import energy_files
-from milewatt.ingest.survey_files import SurveyFiles, quarantine
+from milewatt.ingest.survey_files import PROVENANCE, SurveyFiles, quarantine
 from milewatt.operators import emissions, scenarios, series, travel, vehicle_days
 from milewatt.operators.sweeps import sweep
 from milewatt.plans import sql_parts as sql
 from milewatt.plans import study
 from milewatt.plans.loading import SERIES_CATALOG_SQL
 from milewatt.plans.travel import PERSON_DAILY_MILES_SQL
-from milewatt.sources.schemas import ENERGY_CATALOG, HOUSEHOLDS, SERIES_VALUE_TYPE, TRIPS
+from milewatt.sources.schemas import ENERGY_CATALOG, SERIES_VALUE_TYPE, SURVEY_TABLES, TRIPS, Field, TableSchema
 from milewatt.sources.store import Store
 from milewatt.sources.tables import Tables
 from milewatt.workspace import materialize, output_folder
@@ -31,29 +34,50 @@ from milewatt.workspace import materialize, output_folder
 _TRIP_COLUMNS = "houseid, personid, tdtrpnum, vehid, tdaydate, trpmiles"
 
 
+def _side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all four travel tables under their ``dataset``, with null in the columns that their own lacks."""
+    labelled = [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in tables.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
+def _side_by_side_sql(column: Callable[[TableSchema, Field], str], lines: str) -> str:
+    selections = [
+        f"""SELECT dataset, {", ".join(column(table, field) for field in table.fields)}, delivery_id, line_no
+            FROM {lines} WHERE dataset = '{table.name}'"""
+        for table in SURVEY_TABLES
+    ]
+    return f"WITH {sql.SURVEY_LINES} {' UNION ALL BY NAME '.join(selections)}"
+
+
+def _typed_name(table: TableSchema, field: Field) -> str:
+    """The column's name, behind its table's if another table gives that name another type."""
+    types = {other.field(field.name).data_type for other in SURVEY_TABLES if field.name in other.columns}
+    return field.name if len(types) == 1 else f"{table.name}_{field.name}"
+
+
 def survey_csv_scan(spark: SparkSession, location: str) -> DataFrame:
-    """The delivered household files as text, with their columns bound by header name."""
-    return SurveyFiles(Tables(spark, location)["survey_lines"]).text_rows(HOUSEHOLDS)
+    """The delivered files of all four travel tables as text, with their columns bound by header name."""
+    files = SurveyFiles(Tables(spark, location)["survey_lines"])
+    return _side_by_side({table.name: files.text_rows(table) for table in SURVEY_TABLES})
 
 
-SURVEY_CSV_SCAN_SQL = f"""
-WITH {sql.SURVEY_LINES}
-SELECT {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in HOUSEHOLDS.columns)},
-       delivery_id, line_no
-FROM data_lines WHERE dataset = 'households' AND usable AND well_formed"""
+SURVEY_CSV_SCAN_SQL = _side_by_side_sql(
+    lambda _, field: f"fields[list_position(names, '{field.name}')] AS {field.name}",
+    "(FROM data_lines WHERE usable AND well_formed)",
+)
 
 
 def schema_conform(spark: SparkSession, location: str) -> DataFrame:
-    """The good lines of the delivered household files in their declared types, before any key is checked."""
-    files = SurveyFiles(Tables(spark, location)["survey_lines"].where(F.col("dataset") == HOUSEHOLDS.name))
-    return files.typed_tables(quarantine(materialize(files.verdicts())), provenance=True)[HOUSEHOLDS.name]
+    """The good lines of all delivered survey files in their declared types, before any key is checked."""
+    files = SurveyFiles(Tables(spark, location)["survey_lines"])
+    typed = files.typed_tables(quarantine(materialize(files.verdicts())), provenance=True)
+    names = {table.name: [_typed_name(table, field) for field in table.fields] for table in SURVEY_TABLES}
+    return _side_by_side({table: rows.toDF(*names[table], *PROVENANCE) for table, rows in typed.items()})
 
 
-SCHEMA_CONFORM_SQL = f"""
-WITH {sql.SURVEY_LINES}
-SELECT {", ".join(f"record['{field.name}']::{field.data_type} AS {field.name}" for field in HOUSEHOLDS.fields)},
-       delivery_id, line_no
-FROM good_lines WHERE dataset = 'households'"""
+SCHEMA_CONFORM_SQL = _side_by_side_sql(
+    lambda table, field: f"record['{field.name}']::{field.data_type} AS {_typed_name(table, field)}", "good_lines"
+)
 
 
 def energy_csv_scan(spark: SparkSession, location: str) -> DataFrame:
@@ -68,12 +92,15 @@ WITH {sql.ENERGY_FIELDS} SELECT dataset, line_no, msn, yyyymm, value, column_ord
 
 
 def numeric_or_null(spark: SparkSession, location: str) -> DataFrame:
-    """Each delivered energy value as text and as the number that it is read as, if any."""
+    """Each delivered energy value as text, the number that it is read as, if any, and whether it is too large."""
     number = number_or_null(F.col("value"), SERIES_VALUE_TYPE).alias("number")
-    return energy_csv_scan(spark, location).select("dataset", "line_no", "value", number)
+    overflows = energy_files.overflows(F.col("value")).alias("overflows")
+    return energy_csv_scan(spark, location).select("dataset", "line_no", "value", number, overflows)
 
 
-NUMERIC_OR_NULL_SQL = f"WITH {sql.ENERGY_FIELDS} SELECT dataset, line_no, value, number FROM energy_fields"
+NUMERIC_OR_NULL_SQL = f"""
+WITH {sql.ENERGY_FIELDS}
+SELECT dataset, line_no, value, number, is_number AND number IS NULL AS overflows FROM energy_fields"""
 
 
 def catalog_union(spark: SparkSession, location: str) -> DataFrame:

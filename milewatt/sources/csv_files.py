@@ -30,7 +30,7 @@ def _numbered(scan: DataFrame, file: Sequence[str]) -> DataFrame:
     Spark reads a large file as blocks in many tasks, and serial numbers run without gaps within a block. So a line's
     number is its place in its block plus the size of the earlier blocks, and no file has to pass through one task.
     """
-    lines = materialize(scan)
+    lines = materialize(scan, partition_by="dataset")
     block = [*file, "path", "block"]
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*file, "path").orderBy("block"))
     shifts = materialize(lines.groupBy(*block).agg((lines_so_far - F.max("serial")).alias("shift")))

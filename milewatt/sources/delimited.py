@@ -8,9 +8,10 @@ from milewatt.functions.text import terminated_fields
 
 
 def export_delimited(result: DataFrame, folder: str, columns: Sequence[str] | None = None) -> None:
-    """Write ``columns`` (by default all) of any result as UTF-8 text files in a new folder, one line per row.
+    """Write ``columns`` (by default all) of any result as UTF-8 text files in a new folder, one record per row.
 
-    Each value is followed by a tab and nulls are left out. Nothing is quoted, and there is no header.
+    Each value is followed by a tab and nulls are left out. There is no header. Nothing is quoted, so a value with
+    a line feed carries its record on to a further line.
     """
     result.select(terminated_fields([result[name] for name in columns or result.columns])).write.text(folder)
 

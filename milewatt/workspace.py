@@ -66,16 +66,17 @@ def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, as a Parquet table that lasts until the ``scratch_scope`` or the application ends.
 
     Later steps read only the columns they need, and the planner knows the table's true size when it picks a join.
+    With ``partition_by``, a step that wants one value of that column reads only its rows.
     """
     spark = rows.sparkSession
     parent = shared_folder(spark)
     folder = _scope_folder.get() or FileSystem(spark, parent).make_temporary_folder(parent)
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

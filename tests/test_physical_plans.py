@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from milewatt import Tables
+from milewatt.ingest.load import load
+from milewatt.ingest.survey_files import SurveyFiles
+from milewatt.operators import joins
 from milewatt.plans.catalog import JOBS
+from milewatt.sources.csv_files import read_survey_files
+from milewatt.workspace import materialize
+from tests.support import file_lines, table
 
 ONE_PASS_JOBS = [
     "daily_distance_cdf",
@@ -57,3 +64,33 @@ def test_the_study_months_and_the_mileage_test_reach_the_scan(plan_of):
     (scan,) = [line for line in plan_of("household_co2_baseline") if "trips.parquet" in line]
     pushed = scan.partition("PushedFilters")[2]
     assert "In(tdaydate" in pushed and "GreaterThan(trpmiles" in pushed
+
+
+@pytest.mark.usefixtures("plan_of")
+def test_long_keys_are_not_broadcast(spark, empty, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    for width, is_broadcast in ((8, True), (4000, False)):
+        lines = file_lines("households", ["houseid", *(str(key).zfill(width) for key in range(100))], delivery_id=1)
+        SurveyFiles(table(spark, "survey_lines", lines)).key_conflicts(Tables(spark, empty).survey()).explain()
+        assert bool(re.search(r"BroadcastHashJoin .*\[key_1", capsys.readouterr().out)) == is_broadcast
+
+
+def test_a_load_reads_its_lines_for_headers_and_verdicts_and_once_per_table(spark, awkward, target):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lines = materialize(Tables(spark, awkward)["survey_lines"].repartition(spark.sparkContext.defaultParallelism))
+    load(target, survey_lines=lines.mapInArrow(counting, lines.schema))
+    assert rows_read.value == (2 + 4) * lines.count()
+
+
+def test_each_table_is_converted_from_its_own_staged_lines_only(spark, tmp_path, capsys):
+    for name in ("households", "vehicles"):
+        (tmp_path / f"{name}.csv").write_text("houseid\nH\n")
+    lines = read_survey_files(spark, {name: str(tmp_path / f"{name}.csv") for name in ("households", "vehicles")})
+    SurveyFiles(lines).typed_tables()["households"].explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*= households", capsys.readouterr().out)

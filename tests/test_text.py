@@ -35,7 +35,16 @@ def test_fields_survive_a_round_trip(spark, rows, quoting):
 
 
 def test_broken_quoting_has_no_fields(spark):
-    assert_maps(spark, text.csv_fields, dict.fromkeys(['"', '"a', 'a,"b"c', 'a"b', '"a" ,b', '"a""', None]))
+    assert_maps(spark, text.csv_fields, dict.fromkeys(['"', '"a', 'a,"b"c', '"a" ,b', '"a""', None]))
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark):
+    assert_maps(spark, text.csv_fields, {'a"b': ['a"b'], '5" wheel,"x,y", "z"': ['5" wheel', "x,y", ' "z"']})
+
+
+def test_decimal_places_ignore_trailing_zeros_and_follow_the_exponent(spark):
+    cases = {"1.50": 1, " -.125 ": 3, "120": -1, "15e-3": 3, "1.2345E+2": 2, "0.000": 0, "0e-9": 0, None: None}
+    assert_maps(spark, text.decimal_places, cases)
 
 
 def test_very_long_lines_are_split_whole(spark):
