@@ -23,11 +23,6 @@ class FileSystem:
         """The sorted names in a folder."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among the paths matching a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
@@ -37,7 +32,7 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is found taken."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)

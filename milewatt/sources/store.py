@@ -7,6 +7,7 @@ published is ever altered or removed.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
@@ -30,12 +31,25 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
-        newest = self._files.last_match(f"{self.root}/_versions/*.json")
-        listing = json.loads(self._files.read_text(f"{self.root}/_versions/{newest}")) if newest else {}
-        self.version: int = listing.get("version", 0)
+        self.version = self._newest_version()
+        listing = json.loads(self._files.read_text(self._listing_path(self.version))) if self.version else {}
         self.batch_id: int = listing.get("batch_id", -1)
         self._tables: dict[str, dict] = listing.get("tables", {})
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last where a listing would grow with them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._listing_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, replace: bool = False) -> "Store":
         """Start from no tables. Raises ``FileExistsError`` if ``root`` holds finished work, unless ``replace``."""
@@ -76,6 +90,10 @@ class Store:
         """Make an empty table, unless there is one of that name."""
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
 
+    def clear(self, table: str) -> None:
+        """Leave a table without rows. What was read from it before can still be used."""
+        self._tables[table] = {"schema": self.schema(table).jsonValue(), "parts": []}
+
     def write(self, table: str, rows: DataFrame, keep: Sequence[str] = (), partition_by: str | None = None) -> None:
         """Make the table consist of ``rows`` and the earlier parts named in ``keep``.
 
@@ -100,9 +118,11 @@ class Store:
 
         The n-th addition absorbs as many of the newest parts as n has trailing zero bits, like the carry of a binary
         counter. So there are about log2(n) parts, and no row is rewritten more often than that. ``combine`` may thin
-        out the rows that are being merged.
+        out the rows that are being merged. Adding no rows writes nothing.
         """
         self.declare(table, rows.schema)
+        if rows.isEmpty():
+            return
         additions = self._tables[table].get("additions", 0) + 1
         carries = (additions & -additions).bit_length() - 1
         parts = self.parts(table)
@@ -119,11 +139,19 @@ class Store:
         """Append to several tables side by side."""
         run_together(self.spark, [partial(self.append, table, rows) for table, rows in tables.items()])
 
+    def accumulate_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Accumulate in several tables side by side."""
+        run_together(self.spark, [partial(self.accumulate, table, rows) for table, rows in tables.items()])
+
     def publish(self) -> None:
-        """Show all writes to readers at once. Raises ``FileExistsError`` if another writer published first."""
+        """Show all writes to readers at once. Raises ``FileExistsError`` if another writer has published meanwhile.
+
+        Where a rename can overwrite, as on local disks and object stores, two writers that publish in the same instant
+        may both succeed, and one's work is then lost. Run one writer per folder.
+        """
         version = self.version + 1
         listing = {"version": version, "batch_id": self.batch_id, "tables": self._tables}
-        self._files.create_text(f"{self.root}/_versions/{version:012d}.json", json.dumps(listing))
+        self._files.create_text(self._listing_path(version), json.dumps(listing))
         self.version = version
 
     def register_views(self, prefix: str = "") -> None:

@@ -35,24 +35,26 @@ def current_trips(store: Store) -> DataFrame:
 
 
 def update_intake(updates: DataFrame, late_after_hours: int = 168) -> StreamJob:
-    """Count each update once in ``DAILY_INTAKE``, by day of editing and op, and copy late ones to ``LATE_UPDATES``."""
+    """Count each update once in ``DAILY_INTAKE``, by day of editing and op, and copy late ones to ``LATE_UPDATES``.
+
+    The only state is how often each id has come. A batch holds those counts beside its own rows, and an update is new
+    if all its copies so far are in the batch. Both are aggregates, so a much repeated update costs one row per task.
+    """
     is_late = F.col("received_at") > F.col("edited_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    entry = F.struct(F.to_date("edited_at").alias("edit_day"), "op", F.when(is_late, F.struct("*")).alias("late_row"))
-    # The aggregate folds an update's copies within each task. Dropping duplicates alone would shuffle them all.
-    first_sightings = (
-        updates.withColumn("entry", entry)
-        .groupBy("update_id")
-        .agg(F.first("entry").alias("entry"))
-        .select("update_id", "entry.*")
-        # Copies agree on the op. Naming it gives this step a stage of its own, which the RocksDB state store needs.
-        .dropDuplicates(["update_id", "op"])
-    )
+    sightings = updates.groupBy("update_id").agg(F.count("*").alias("sightings"))
+    arrivals = updates.select("update_id", F.struct("*").alias("arrival"))
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        arrivals = materialize(batch)
-        late = F.col("late_row").isNotNull()
-        counts = arrivals.select("edit_day", "op", (~late).cast("int").alias("on_time"), late.cast("int").alias("late"))
+        is_new = F.count("arrival") == F.max("sightings")
+        per_id = batch.groupBy("update_id").agg(is_new.alias("is_new"), F.first("arrival", True).alias("arrival"))
+        new = materialize(per_id.where("is_new").select("arrival.*"))
+        counts = new.select(
+            F.to_date("edited_at").alias("edit_day"),
+            "op",
+            (~is_late).cast("int").alias("on_time"),
+            is_late.cast("int").alias("late"),
+        )
         add_to_totals(store, DAILY_INTAKE, counts, ["edit_day", "op"])
-        store.append(LATE_UPDATES, arrivals.where(late).select("late_row.*"))
+        store.accumulate(LATE_UPDATES, new.where(is_late))
 
-    return StreamJob(first_sightings, apply_batch, output_mode="update")
+    return StreamJob(sightings.unionByName(arrivals, allowMissingColumns=True), apply_batch, output_mode="update")

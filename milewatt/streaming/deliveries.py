@@ -18,6 +18,16 @@ HEADERS = "headers"
 EARLY_LINES = "early_lines"
 
 
+def _take_waiting_lines(store: Store, files: DataFrame) -> DataFrame:
+    """Take the lines of these files out of ``EARLY_LINES``, and return them."""
+    early = store.read(EARLY_LINES)
+    due = broadcast_or_lookup(early, files, FILE, LINE, "left_semi")
+    if not due.isEmpty():
+        store.clear(EARLY_LINES)
+        store.accumulate(EARLY_LINES, broadcast_or_lookup(early, files, FILE, LINE, "left_anti"))
+    return due
+
+
 def _land(store: Store, lines: DataFrame) -> None:
     """Append the good lines to the landing tables and the bad ones to the quarantine.
 
@@ -29,16 +39,16 @@ def _land(store: Store, lines: DataFrame) -> None:
     new_headers = layouts.where("has_header")
     if HEADERS in store:
         remembered = store.read(HEADERS).join(layouts, FILE, "left_semi")
-        waiting = broadcast_or_lookup(store.read(EARLY_LINES), new_headers.select(*FILE), FILE, LINE, "left_semi")
         layouts = layouts.join(remembered, FILE, "left_anti").unionByName(remembered)
-        lines = lines.unionByName(waiting)
+    if store.parts(EARLY_LINES):
+        lines = lines.unionByName(_take_waiting_lines(store, new_headers.select(*FILE)))
     files = survey_files.SurveyFiles(lines, layouts)
     rejected = materialize(files.verdicts()).where(F.col("reason").isNotNull())
     is_early = F.col("reason") == survey_files.MISSING_HEADER
     store.accumulate(HEADERS, new_headers)
     store.accumulate(EARLY_LINES, rejected.where(is_early).select(*LINE, "line_text"))
     bad_lines = survey_files.quarantine(rejected.where(~is_early))
-    store.append_all({**files.typed_tables(rejected, provenance=True), SURVEY_QUARANTINE: bad_lines})
+    store.accumulate_all({**files.typed_tables(rejected, provenance=True), SURVEY_QUARANTINE: bad_lines})
 
 
 def ingest_lines(lines: DataFrame) -> StreamJob:
@@ -67,11 +77,8 @@ def ingest_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES_P
 
 def quarantined_lines(store: Store) -> DataFrame:
     """All lines that have not landed: the bad ones, and those whose file has no header so far."""
-    headed = store.read(HEADERS).select(*FILE)
-    headerless = broadcast_or_lookup(store.read(EARLY_LINES), headed, FILE, LINE, "left_anti")
-    return store.read(SURVEY_QUARANTINE).unionByName(
-        headerless.withColumn("reason", F.lit(survey_files.MISSING_HEADER)), allowMissingColumns=True
-    )
+    headerless = store.read(EARLY_LINES).withColumn("reason", F.lit(survey_files.MISSING_HEADER))
+    return store.read(SURVEY_QUARANTINE).unionByName(headerless, allowMissingColumns=True)
 
 
 def landing_report(store: Store) -> DataFrame:

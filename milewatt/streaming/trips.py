@@ -83,6 +83,6 @@ def over_range_vehicles(trips: DataFrame, vehicles: DataFrame, ranges: Sequence[
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         listed = vehicles.join(broadcast_if_small(materialize(batch)), VEHICLE_DAY)
-        store.append(OVER_RANGE_FLAGS, listed.select(*VEHICLE, "range_miles", "tdaydate", "miles_at_flag"))
+        store.accumulate(OVER_RANGE_FLAGS, listed.select(*VEHICLE, "range_miles", "tdaydate", "miles_at_flag"))
 
     return StreamJob(flags, apply_batch, output_mode="update")

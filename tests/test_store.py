@@ -37,6 +37,13 @@ def test_the_second_of_two_writers_is_refused(spark, target):
     assert Store(spark, target).read("numbers").count() == 1
 
 
+def test_the_newest_of_many_versions_is_found(spark, target):
+    for version in range(35):
+        store = Store(spark, target)
+        assert store.version == version
+        store.publish()
+
+
 def test_an_append_must_have_the_same_columns(spark, target):
     store = publish_tables({"numbers": spark.range(1)}, target)
     with pytest.raises(ValueError):

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever order their rows arrive in and wherever they are stopped."""
 
+import os
 import random
 import time
 from pathlib import Path
@@ -13,7 +14,7 @@ from milewatt.plans.catalog import JOBS, sql_statement
 from milewatt.sources.store import Store
 from milewatt.streaming import corrections, deliveries, trips
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, database, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, database, file_lines, rows_of
 
 
 class Feed:
@@ -71,6 +72,8 @@ def test_each_update_is_counted_once_and_each_late_one_set_aside_once(spark, int
     assert_matches_sql(counts, streams.STREAM_UPDATE_INTAKE_SQL, awkward)
     late = "SELECT DISTINCT * FROM trip_updates WHERE received_at > edited_at + INTERVAL 7 DAY"
     assert_matches_sql(Store(spark, target).read(corrections.LATE_UPDATES), late, awkward)
+    state = spark.read.format("statestore").load(f"{target}/_checkpoint")
+    assert [len(state.schema[part].dataType) for part in ("key", "value")] == [1, 1]
 
 
 def test_a_vehicle_is_flagged_once_per_range_as_soon_as_it_exceeds_it(interrupted, awkward):
@@ -93,6 +96,19 @@ def test_the_upserted_table_stays_in_few_parts(spark, awkward, tmp_path, target)
     assert_matches_sql(corrections.current_trips(store), streams.STREAM_TRIP_UPSERT_SQL, awkward)
 
 
+def test_many_batches_leave_few_parts_no_empty_ones_and_no_landed_early_lines(spark, tmp_path, target):
+    header, *data = file_lines("households", ["houseid", *"ABCDEF"], delivery_id=1)
+    inbox = tmp_path / "survey_lines.parquet"
+    inbox.mkdir()
+    for turn, line in enumerate([*data[:2], header, *data[2:]]):
+        pq.write_table(arrow_table("survey_lines", [line]), inbox / f"{turn}.parquet")
+        os.utime(inbox / f"{turn}.parquet", (turn + 1, turn + 1))
+    store = deliveries.ingest_lines(Tables(spark, str(tmp_path)).stream("survey_lines", 1)).catch_up(target)
+    parts = {name: len(store.parts(name)) for name in ("households", "trips", "survey_quarantine", "early_lines")}
+    assert (store.version, parts) == (7, {"households": 2, "trips": 0, "survey_quarantine": 0, "early_lines": 0})
+    assert rows_of(store.read("households"), "houseid") == list(zip("ABCDEF"))
+
+
 def test_a_stream_can_start_before_its_first_file(spark, awkward, tmp_path, target):
     feed = Feed(tmp_path / "tables", "trips", pieces=1)
     nobody = streams.stream_distance_cdf(spark, feed.location, target)
