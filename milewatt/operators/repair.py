@@ -16,15 +16,18 @@ from milewatt.functions import codes, energy
 from milewatt.functions.codes import MINUTES_PER_DAY, or_false, positive
 from milewatt.operators.diaries import LONGEST_OVERLAP, in_diary_order, is_next_number, overlaps
 from milewatt.operators.emissions import in_month_order, monthly_baseline
-from milewatt.operators.joins import broadcast_or_lookup, lookup
+from milewatt.operators.joins import broadcast_or_lookup, lookup, sparse_join
+from milewatt.operators.rides import shared_rides
 from milewatt.operators.travel import PERSON
-from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY
+from milewatt.operators.vehicle_days import VEHICLE
 from milewatt.sources.schemas import TRIPS
 from milewatt.workspace import materialize
 
+# The highest believable mean speeds in miles per hour: on the road, and by mode code for train, plane, bicycle and foot.
+TOP_ROAD_SPEED = 100
+TOP_SPEEDS = {"17": 200, "21": 650, "22": 40, "23": 15}
+
 _MILES = TRIPS.field("trpmiles").data_type
-_NO_VEHICLE = "-1"
-_RIDE = [*VEHICLE_DAY, "start", "end"]
 _REPORTED = ("vehid", "strttime", "endtime", "whyfrom", "whyto", "trpmiles")
 
 
@@ -36,8 +39,24 @@ def _names_of(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
 
 
+def _farthest(minutes: Column) -> Column:
+    """The most miles in so many rounded minutes. A household vehicle keeps to the road; an unknown mode may fly."""
+    mode = F.col("mode")
+    speed = F.when(codes.is_household_vehicle(F.col("vehid")), TOP_ROAD_SPEED)
+    for code, top in {**TOP_SPEEDS, codes.UNKNOWN: max(TOP_SPEEDS.values())}.items():
+        speed = speed.when(mode == code, top)
+    return speed.otherwise(TOP_ROAD_SPEED) * (minutes + 0.5) / 60
+
+
+def _is_too_far(miles: Column) -> Column:
+    return or_false(miles > F.col("farthest"))
+
+
 def _own_evidence(trips: DataFrame) -> DataFrame:
-    """Work out an invalid time from the other one and the duration, and fall back on ``vmt_mile`` for the miles."""
+    """Work out an invalid time from the other one and the duration, and fall back on ``vmt_mile`` for the miles.
+
+    Miles that fit neither the stated nor the clocked minutes count as unknown.
+    """
     stated = F.coalesce(positive(F.col("trvlcmin")), positive(F.col("trvl_min")))
     entries = trips.select(
         *TRIPS.key,
@@ -53,16 +72,20 @@ def _own_evidence(trips: DataFrame) -> DataFrame:
         F.when(F.col("dweltime") >= 0, F.col("dweltime").cast("int")).alias("stay"),
         codes.digits_or_null(F.col("whyfrom")).alias("origin"),
         codes.digits_or_null(F.col("whyto")).alias("destination"),
-        F.coalesce(positive(F.col("trpmiles")), positive(F.col("vmt_mile"))).alias("miles"),
+        "trpmiles",
+        "vmt_mile",
     )
     start, end, minutes = F.col("start"), F.col("end"), F.col("minutes")
-    return entries.withColumns(
+    believable = [F.when(~_is_too_far(F.col(name)), positive(F.col(name))) for name in ("trpmiles", "vmt_mile")]
+    bounded = entries.withColumn("farthest", _farthest(positive(F.greatest(minutes, _on_clock(end - start)))))
+    return bounded.withColumns(
         {
+            "miles": F.coalesce(*believable),
             "start": F.coalesce(start, _on_clock(end - minutes)),
             "end": F.coalesce(end, _on_clock(start + minutes)),
             "minutes": positive(F.coalesce(minutes, _on_clock(end - start))),
         }
-    )
+    ).drop("trpmiles", "vmt_mile")
 
 
 def _follows(earlier: Column, later: Column) -> Column:
@@ -92,7 +115,7 @@ def _clock_error(far_before: Column, before: Column, after: Column, far_after: C
 
 
 def _diary_evidence(entries: DataFrame) -> DataFrame:
-    """Put each trip back under its true hour, start it where the last one ended, and note when that left it free.
+    """Put each trip back under its true hour, start it where the last one ended, and note the time left free for it.
 
     A trip that goes straight back where the adjacent one came from is also offered that leg's miles.
     """
@@ -110,23 +133,24 @@ def _diary_evidence(entries: DataFrame) -> DataFrame:
         "start": _on_clock(F.col("start") - _clock_error(*stops)),
         "end": _on_clock(F.col("end") - _clock_error(*stops)),
         "free_from": _on_clock(previous["end"] - _clock_error(F.lit(None), *stops[:3])),
+        "free_until": _on_clock(following["start"] - _clock_error(*stops[1:], F.lit(None))),
     }
 
     def miles_back(other: Column) -> Column:
         is_reverse = (other["origin"] == own["destination"]) & (other["destination"] == own["origin"])
-        return F.when(is_reverse & (own["origin"] != own["destination"]), other["miles"])
+        is_usable = (own["origin"] != own["destination"]) & ~_is_too_far(other["miles"])
+        return F.when(is_reverse & is_usable, other["miles"])
 
     findings = {
         "origin": F.coalesce(previous["destination"], "origin"),
         "destination": F.coalesce("destination", following["origin"]),
-        "free_from": F.when(overlaps(F.col("free_from"), F.col("start")), F.col("free_from")),
         "miles_back": F.when(own["origin"] == codes.HOME, miles_back(following)).otherwise(miles_back(previous)),
     }
     diaries = in_diary_order(entries).with_neighbours(shared, offsets)
     return diaries.withColumns(lateness | neighbours).withColumns(times).withColumns(findings).drop(*offsets, *lateness)
 
 
-def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _household_evidence(entries: DataFrame, trips: DataFrame, persons: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add whether the traveller is ``licensed`` and the vehicle ``is_listed``, restoring a code's lost leading zero."""
     vehid = F.col("vehid")
     either_spelling = F.explode(F.array(vehid, F.regexp_replace(vehid, "^0(?=[1-9])", "")))
@@ -134,8 +158,8 @@ def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFr
     # Where a household lists both '1' and '01', the greater one is the exact match.
     listed = spellings.groupBy(*VEHICLE).agg(F.max("listed_as").alias("listed_as"))
     licences = persons.select(*PERSON, (F.col("driver") == codes.YES).alias("licensed"))
-    known = lookup(entries, licences, PERSON, TRIPS.key, "left")
-    known = lookup(known, listed, VEHICLE, TRIPS.key, "left", probe=entries)
+    known = lookup(entries, licences, PERSON, TRIPS.key, "left", probe=trips)
+    known = lookup(known, listed, VEHICLE, TRIPS.key, "left", probe=trips)
     findings = {
         "vehid": F.coalesce("listed_as", vehid),
         "is_listed": F.col("listed_as").isNotNull(),
@@ -144,46 +168,21 @@ def _household_evidence(entries: DataFrame, persons: DataFrame, vehicles: DataFr
     return known.withColumns(findings).drop("listed_as")
 
 
-def _with_companions_vehicle(entries: DataFrame) -> DataFrame:
-    """Give a report whose vehicle code is lost the vehicle of those who name the same times and person at the wheel."""
-    outing = ["houseid", "tdaydate", "whodrove", "start", "end"]
-    is_lost = ~F.col("is_listed") & ~F.col("vehid").eqNullSafe(_NO_VEHICLE)
-    found = (
-        entries.dropna(subset=outing)
-        .groupBy(*outing)
-        .agg(F.when(F.bool_or(is_lost), F.min(F.when(F.col("is_listed"), F.col("vehid")))).alias("their_vehid"))
-        .dropna()
-    )
-    is_found = is_lost & F.col("their_vehid").isNotNull()
-    findings = {
-        "vehid": F.when(is_found, F.col("their_vehid")).otherwise(F.col("vehid")),
-        "is_listed": F.col("is_listed") | is_found,
-    }
-    known = broadcast_or_lookup(entries, materialize(found), outing, TRIPS.key, "left")
-    return known.withColumns(findings).drop("their_vehid")
-
-
 def _ride_evidence(entries: DataFrame) -> DataFrame:
-    """Give the reports of one ride, which are those of one vehicle at the same times, one distance and one start.
+    """Give the reports of a shared ``ride`` its vehicle, times and miles, and the places that they lack.
 
-    The ride's ``lead`` is the report of whoever drove, else of someone licensed. Miles are trusted in that order.
+    From here on, ``free_from`` is set only where someone's last trip was not over at the start.
     """
-    standing = [~F.col("drove"), ~F.col("licensed"), F.col("personid"), F.col("tdtrpnum")]
-    rides = (
-        entries.where("is_listed")
-        .groupBy(*_RIDE)
-        .agg(
-            F.count("*").alias("ride_reports"),
-            F.min(F.struct(*standing)).alias("lead"),
-            F.min(F.when(F.col("miles").isNotNull(), F.struct(*standing, "miles")))["miles"].alias("ride_miles"),
-            F.max("miles_back").alias("ride_miles_back"),
-            F.max("miles_by_speed").alias("ride_miles_by_speed"),
-            F.max("free_from").alias("ride_free_from"),
-        )
-        .where(F.col("ride_reports") > 1)
-    )
-    agreed = {name: F.coalesce(f"ride_{name}", name) for name in ("miles", "miles_back", "miles_by_speed", "free_from")}
-    return lookup(entries, rides, _RIDE, TRIPS.key, "left").withColumn("own_miles", F.col("miles")).withColumns(agreed)
+    ride = F.col("ride")
+    agreed = ("vehid", "start", "end", "miles", "miles_back", "miles_by_speed")
+    own_delay = F.when(overlaps(F.col("free_from"), F.col("start")), F.col("free_from"))
+    findings = {
+        "own_miles": F.col("miles"),
+        "free_from": F.when(ride.isNull(), own_delay).otherwise(ride["free_from"]),
+        **{name: F.coalesce(ride[name], name) for name in agreed},
+        **{name: F.coalesce(name, ride[name]) for name in ("origin", "destination")},
+    }
+    return sparse_join(entries, shared_rides(entries), TRIPS.key, "left").withColumns(findings)
 
 
 def _with_miles_by_speed(entries: DataFrame, known: DataFrame) -> DataFrame:
@@ -203,11 +202,13 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
             Their sum counts every ride once.
         miles_source: 'reported', 'vmt_mile', 'companion', 'return_leg' or 'duration'.
         changed: The columns that got a new value, joined by commas.
-        unresolved: Which of 'time', 'overlap', 'place' and 'miles' are still wrong, joined by commas.
+        unresolved: What is still wrong, joined by commas. 'time', 'place' and 'miles' are unknown, 'overlap' is with
+            the trip before, 'speed' is impossible, and 'ride_place' differs from what the ride's lead says.
     """
-    sequenced = materialize(_diary_evidence(_own_evidence(trips)))
-    entries = materialize(_with_miles_by_speed(_household_evidence(sequenced, persons, vehicles), sequenced))
-    start, end, free_from = F.col("start"), F.col("end"), F.col("free_from")
+    own = _own_evidence(trips)
+    in_context = _household_evidence(_diary_evidence(own), trips, persons, vehicles)
+    entries = materialize(_with_miles_by_speed(in_context, own))
+    start, end, free_from, ride = F.col("start"), F.col("end"), F.col("free_from"), F.col("ride")
     # A start moves up to the end of the trip before only if some of its own trip is left after that.
     can_wait = (free_from - start < _on_clock(end - start)) & (_on_clock(end - start) <= LONGEST_OVERLAP)
     miles_source = (
@@ -217,7 +218,7 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
         .when(F.col("miles_back").isNotNull(), "return_leg")
         .when(F.col("miles_by_speed").isNotNull(), "duration")
     )
-    mended = _ride_evidence(_with_companions_vehicle(entries)).withColumns(
+    mended = _ride_evidence(entries).withColumns(
         {
             "strttime": codes.clock_text(F.when(can_wait, free_from).otherwise(start)),
             "endtime": codes.clock_text(end),
@@ -226,19 +227,21 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
             "trpmiles": F.coalesce("miles", "miles_back", "miles_by_speed"),
         }
     )
-    is_lead = (F.col("lead.personid") == F.col("personid")) & (F.col("lead.tdtrpnum") == F.col("tdtrpnum"))
+    is_lead = (ride["lead"]["personid"] == F.col("personid")) & (ride["lead"]["tdtrpnum"] == F.col("tdtrpnum"))
     changed = {name: F.col(name).isNotNull() & ~F.col(name).eqNullSafe(F.col("reported")[name]) for name in _REPORTED}
     unresolved = {
         "time": start.isNull() | end.isNull(),
         "overlap": free_from.isNotNull() & ~or_false(can_wait),
         "place": F.col("whyfrom").isNull() | F.col("whyto").isNull(),
+        "ride_place": (F.col("whyfrom") != ride["origin"]) | (F.col("whyto") != ride["destination"]),
         "miles": F.col("trpmiles").isNull(),
+        "speed": _is_too_far(F.col("trpmiles")),
     }
     return mended.select(
         *TRIPS.key,
         "tdaydate",
         *_REPORTED,
-        F.coalesce("ride_reports", F.lit(1)).alias("ride_reports"),
+        F.coalesce(ride["reports"], F.lit(1)).alias("ride_reports"),
         F.when(F.coalesce(is_lead, "is_listed"), F.col("trpmiles")).alias("vehicle_miles"),
         miles_source.alias("miles_source"),
         _names_of(changed).alias("changed"),

@@ -46,6 +46,17 @@ DIARIES += records(
     ("code", "02", "01", "01", "01", "0800", "0830"),
     ("code", "03", "01", None, "03", "0800", "0830"),
 )
+DIARIES += records(
+    "houseid personid tdtrpnum vehid drvr_flg whodrove strttime endtime whyfrom whyto trpmiles vmt_mile",
+    ("near", "01", "01", "01", "01", "01", "0800", "0830", "01", "41", 15, 15),
+    ("near", "02", "01", "01", "02", "01", "0805", "0830", "01", "-8", 14, -1),
+    ("near", "03", "01", "-1", "02", "-1", "0740", "0802", "01", "50", 1, -1),
+    ("near", "03", "02", "01", "02", "01", "0803", "0830", "50", "41", 14, -1),
+    ("near", "04", "01", "01", "02", "01", "0811", "0830", "01", "41", 9, -1),
+    ("near", "05", "01", "01", "02", "07", "0801", "0830", "01", "41", 9, -1),
+    ("fast", "01", "01", "01", "01", "01", "0800", "0830", "01", "41", 150, 15),
+    ("fast", "01", "03", "01", "01", "01", "1000", "1010", "50", "60", 500, 500),
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +68,10 @@ def diaries(tmp_path_factory):
             ("sound", "01", "200810", 15),
             ("ride", "01", "200810", 30),
             ("code", "01", "200810", 20),
+            ("near", "01", "200810", None),
         ),
         "persons": records("houseid personid driver", ("ride", "01", "01")),
-        "trips": [trip | {"tdaydate": "200810", "trptrans": "01"} for trip in DIARIES],
+        "trips": [trip | {"tdaydate": "200810", "trptrans": "02" if "vmt_mile" in trip else "01"} for trip in DIARIES],
     }
     return write_tables(tmp_path_factory.mktemp("diaries"), tables)
 
@@ -114,6 +126,23 @@ def test_companions_take_the_miles_of_whoever_drove_and_the_ride_counts_once(men
     ]
 
 
+def test_a_passenger_a_few_minutes_off_shares_the_drivers_ride(mended):
+    assert mended("near", "strttime", "whyto", "trpmiles", "ride_reports", "vehicle_miles", "unresolved") == [
+        ("0802", "41", 15, 3, 15, ""),
+        ("0802", "41", 15, 3, None, ""),
+        ("0740", "50", 1, 1, None, ""),
+        ("0802", "41", 15, 3, None, "ride_place"),
+        ("0811", "41", 9, 1, 9, ""),
+        ("0801", "41", 9, 1, 9, ""),
+    ]
+
+
+def test_miles_that_do_not_fit_the_duration_are_replaced(mended):
+    (stated, estimated) = mended("fast", "trpmiles", "miles_source", "changed", "unresolved")
+    assert stated == (15, "vmt_mile", "trpmiles", "")
+    assert estimated[0] < 10 and estimated[1:] == ("duration", "trpmiles", "")
+
+
 def test_missing_miles_come_from_the_way_out_or_from_the_duration(mended):
     assert mended("miles", "trpmiles", "miles_source") == [(15, "reported"), (15, "return_leg"), (5, "duration")]
 
