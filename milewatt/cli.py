@@ -11,7 +11,7 @@ from milewatt import report
 from milewatt.assumptions import CORRECTED, STUDY
 from milewatt.ingest.load import RejectedLinesError, load, load_summary
 from milewatt.plans.catalog import JOBS
-from milewatt.plans.study import study_report
+from milewatt.plans.study import labelled_report
 from milewatt.session import build_session
 from milewatt.sources import csv_files
 from milewatt.sources.delimited import export_delimited
@@ -54,8 +54,8 @@ def _watch(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     questions = options.question or report.QUESTIONS
     assumptions = CORRECTED if options.corrected else STUDY
-    sentences = study_report(build_session(options.master), options.tables, options.target, questions, assumptions)
-    for row in sentences.toLocalIterator():
+    lines = labelled_report(build_session(options.master), options.tables, options.target, questions, assumptions)
+    for row in lines.toLocalIterator():
         print(row.line)
 
 
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reporter = commands.add_parser("report", help="answer the study's questions")
     reporter.add_argument("tables", help="the location of the tables")
-    reporter.add_argument("--target", help="the folder for the results and sentences")
+    reporter.add_argument("--target", help="the folder for the results and the document")
     reporter.add_argument("--question", action="append", choices=report.QUESTIONS, help="repeatable; default: all")
     reporter.add_argument("--corrected", action="store_true", help="leave out the study's simplifications")
     reporter.set_defaults(action=_report)

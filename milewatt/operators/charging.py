@@ -1,15 +1,23 @@
 """When vehicles stand still, and what charging them would ask of the grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewatt.assumptions import STUDY, Assumptions
+from milewatt.assumptions import PLUGIN_RANGES, STUDY, Assumptions
 from milewatt.functions import codes, energy
 from milewatt.functions.codes import MINUTES_PER_DAY
 from milewatt.operators.emissions import in_study_months
-from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY, rated
+from milewatt.operators.vehicle_days import VEHICLE, VEHICLE_DAY, measured, rated
+from milewatt.workspace import literal, literal_table
 
 HOURS_PER_DAY = 24
+CHARGER_KW = 3.3
+# The destinations that have a charger. None stands for all, unknown ones too.
+CHARGING_PLACES = {"none": [], "home": [codes.HOME], "home_work": [codes.HOME, codes.WORK], "anywhere": None}
+
+_NEGLIGIBLE_MILES = 1e-6
 
 
 def _time_spent_in(hour: int | Column, until: Column) -> Column:
@@ -18,11 +26,39 @@ def _time_spent_in(hour: int | Column, until: Column) -> Column:
     return F.floor(until / HOURS_PER_DAY) + on_last_day
 
 
+def _drawn_in_hour(hours: Column) -> Column:
+    """The part of a session's ``need`` that falls into its row's ``hour``, if it is drawn evenly over so many hours."""
+    hour, plugged_in = F.col("hour"), F.col("plugged_in") / 60
+    return (_time_spent_in(hour, plugged_in + hours) - _time_spent_in(hour, plugged_in)) * F.col("need") / hours
+
+
+def _sessions(
+    trips: DataFrame, vehicles: DataFrame, range_miles: int, assumptions: Assumptions, *further: Column
+) -> DataFrame:
+    """Each charging vehicle's ``need`` in kWh, the minute it is ``plugged_in``, and ``further`` totals of its trips.
+
+    There is a row for each ``hour`` of the clock.
+    """
+    days = trips.groupBy(*VEHICLE_DAY).agg(
+        F.sum(codes.positive(F.col("trpmiles"))).alias("mpd"), _last_arrival().alias("plugged_in"), *further
+    )
+    replaced_gallons = energy.gallons(F.least("mpd", F.lit(range_miles)), F.col("epatmpg"))
+    return (
+        in_study_months(days.dropna(subset=["mpd", "plugged_in"]).join(rated(vehicles), VEHICLE_DAY), assumptions)
+        .withColumn("need", energy.electric_kwh(replaced_gallons, assumptions))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+    )
+
+
+def _last_arrival() -> Column:
+    return F.max(F.when(F.col("whyto") == codes.HOME, codes.minute_of_day(F.col("endtime"))))
+
+
 def charging_demand_by_hour(
     trips: DataFrame,
     vehicles: DataFrame,
     range_miles: int = 40,
-    charger_kw: float = 3.3,
+    charger_kw: float = CHARGER_KW,
     assumptions: Assumptions = STUDY,
 ) -> DataFrame:
     """The energy drawn in each clock hour of each study month, if every vehicle were a plug-in hybrid.
@@ -30,20 +66,105 @@ def charging_demand_by_hour(
     A vehicle plugs in at its last arrival home and draws steadily until the day's electric miles are made good,
     running past midnight if it must. Vehicles that never come home are left out.
     """
-    arrival = F.when(F.col("whyto") == codes.HOME, codes.minute_of_day(F.col("endtime")))
-    days = trips.groupBy(*VEHICLE_DAY).agg(
-        F.sum(codes.positive(F.col("trpmiles"))).alias("mpd"), (F.max(arrival) / 60).alias("plugged_in")
+    kwh = F.sum(_drawn_in_hour(F.col("need") / charger_kw))
+    sessions = _sessions(trips, vehicles, range_miles, assumptions)
+    return sessions.groupBy("month", "hour").agg(F.count("*").alias("vehicles"), kwh.alias("kwh"))
+
+
+def managed_charging_by_hour(
+    trips: DataFrame,
+    vehicles: DataFrame,
+    range_miles: int = 40,
+    charger_kw: float = CHARGER_KW,
+    assumptions: Assumptions = STUDY,
+) -> DataFrame:
+    """``charging_demand_by_hour`` as ``arrival_kwh``, beside the load if each vehicle took all its parked time.
+
+    The day repeats, so a vehicle is parked until the clock next reaches the start of one of its trips. One that the
+    charger can't fill by then is among the ``short_vehicles``, and charges as on arrival.
+    """
+    starts = F.collect_set(codes.minute_of_day(F.col("strttime")))
+    waits = F.transform(starts, lambda start: F.pmod(start - _last_arrival() - 1, F.lit(MINUTES_PER_DAY)) + 1)
+    parked = (F.coalesce(F.array_min(waits), F.lit(MINUTES_PER_DAY)) / 60).alias("parked")
+    fastest = F.col("need") / charger_kw
+    return _sessions(trips, vehicles, range_miles, assumptions, parked).groupBy("month", "hour").agg(
+        F.count("*").alias("vehicles"),
+        F.count_if(fastest > F.col("parked")).alias("short_vehicles"),
+        F.sum(_drawn_in_hour(fastest)).alias("arrival_kwh"),
+        F.sum(_drawn_in_hour(F.greatest(fastest, "parked"))).alias("managed_kwh"),
     )
-    replaced_gallons = energy.gallons(F.least("mpd", F.lit(range_miles)), F.col("epatmpg"))
-    sessions = (
-        in_study_months(days.dropna().join(rated(vehicles), VEHICLE_DAY), assumptions)
-        .withColumn("full", F.col("plugged_in") + energy.electric_kwh(replaced_gallons, assumptions) / charger_kw)
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+
+
+def _daily_rides(trips: DataFrame) -> DataFrame:
+    """Each vehicle-day's ``rides`` in order, with their ``start``, ``end``, ``miles`` and destination ``place``.
+
+    There is no time to charge between rides that start together, so they count as one. That leaves a vehicle at most
+    one ride per minute of the day, however many trips it has.
+    """
+    start, end = F.col("start"), F.col("end")
+    return (
+        measured(trips)
+        .withColumns({"start": codes.minute_of_day(F.col("strttime")), "end": codes.minute_of_day(F.col("endtime"))})
+        .withColumn("end", start + F.pmod(end - start, F.lit(MINUTES_PER_DAY)))
+        .groupBy(*VEHICLE_DAY, "start", "end")
+        .agg(F.max("trpmiles").alias("miles"), F.min(codes.digits_or_null(F.col("whyto"))).alias("place"))
+        .where(end.isNotNull())
+        .groupBy(*VEHICLE_DAY, "start")
+        .agg(F.max(F.struct("end", "place")).alias("last"), F.sum("miles").cast("double").alias("miles"))
+        .groupBy(*VEHICLE_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "last.end", "last.place", "miles"))).alias("rides"))
     )
-    drawing = _time_spent_in(F.col("hour"), F.col("full")) - _time_spent_in(F.col("hour"), F.col("plugged_in"))
-    return sessions.groupBy("month", "hour").agg(
-        F.count("*").alias("vehicles"), (F.sum(drawing) * charger_kw).alias("kwh")
+
+
+def daytime_charging(
+    trips: DataFrame,
+    vehicles: DataFrame,
+    ranges: Sequence[int] = PLUGIN_RANGES,
+    charger_kw: float = CHARGER_KW,
+    assumptions: Assumptions = STUDY,
+) -> DataFrame:
+    """What a day's rides use if every vehicle were a plug-in hybrid, per range and choice of ``CHARGING_PLACES``.
+
+    Batteries start full. A ride uses charge first and then gasoline, and a battery refills until the next ride if its
+    stop has a charger. Reports of one vehicle with the same times are one ride.
+    """
+    choices = [
+        {"range_miles": reach, "charging": name, "places": places}
+        for reach in ranges
+        for name, places in CHARGING_PLACES.items()
+    ]
+    columns = "range_miles int, charging string, places array<string>"
+    capacity, miles_per_kwh = F.col("range_miles").cast("double"), F.col("epatmpg") * assumptions.gallons_per_kwh
+
+    def state(charge: Column, charging_since: Column, electric: Column, fuelled: Column) -> Column:
+        fields = {"charge": charge, "charging_since": charging_since, "electric": electric, "fuelled": fuelled}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def drive(so_far: Column, ride: Column) -> Column:
+        minutes = F.greatest(ride["start"] - so_far["charging_since"], F.lit(0))
+        charge = F.least(so_far["charge"] + minutes / 60 * charger_kw * miles_per_kwh, capacity)
+        used = F.least(charge, ride["miles"])
+        has_charger = F.isnull("places") | F.array_contains("places", ride["place"])
+        fuelled = so_far["fuelled"] + (ride["miles"] - used)
+        return state(charge - used, F.when(has_charger, ride["end"]), so_far["electric"] + used, fuelled)
+
+    morning = state(capacity, F.lit(None).cast("int"), F.lit(0.0), F.lit(0.0))
+    totals = (
+        _daily_rides(trips)
+        .join(rated(vehicles), VEHICLE_DAY)
+        .select("rides", "epatmpg", F.inline(literal(choices, f"array<struct<{columns}>>")))
+        .withColumn("day", F.aggregate("rides", morning, drive))
+        .groupBy("range_miles", "charging")
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if(F.col("day.fuelled") < _NEGLIGIBLE_MILES).alias("gasoline_free"),
+            F.sum("day.electric").alias("electric_miles"),
+            F.sum(F.col("day.electric") / miles_per_kwh).alias("kwh"),
+            F.sum(energy.gallons(F.col("day.fuelled"), F.col("epatmpg"))).alias("gallons"),
+        )
     )
+    options = literal_table(trips.sparkSession, choices, columns).drop("places")
+    return options.join(totals, ["range_miles", "charging"], "left").fillna(0)
 
 
 def parking_windows(trips: DataFrame, vehicles: DataFrame, min_minutes: int = 60) -> DataFrame:

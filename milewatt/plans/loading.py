@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milewatt.ingest import deliveries, energy_files, headers
+from milewatt.ingest import deliveries, energy_files, headers, reconciliation
 from milewatt.ingest.load import load, load_summary
 from milewatt.ingest.survey_files import SurveyFiles
 from milewatt.operators import emissions
@@ -74,6 +74,27 @@ def survey_ingest(spark: SparkSession, location: str, target: str | None = None)
 SURVEY_INGEST_SQL = f"WITH {sql.LOADED_LINES} SELECT * EXCLUDE (names) FROM loaded_lines"
 
 
+def load_reconciliation(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the survey files, and hold each of the 333 stored columns against what was delivered."""
+    lines, folder = Tables(spark, location)["survey_lines"], output_folder(spark, target, "load_reconciliation")
+    return reconciliation.load_and_reconcile(lines, folder).read(reconciliation.RECONCILIATION)
+
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH {sql.LOADED_LINES},
+loaded_cells AS (
+    SELECT dataset, name, raw_value, CASE WHEN data_type = 'string' THEN rtrim(raw_value, ' ') END AS text,
+           CASE WHEN data_type NOT IN ('string', 'double') THEN raw_value::DECIMAL(38,20) END AS delivered,
+           CASE WHEN data_type LIKE '%,5)' THEN delivered::DECIMAL(18,5) ELSE delivered::DECIMAL(18,2) END AS number
+    FROM cells SEMI JOIN loaded_lines USING (delivery_id, dataset, line_no) JOIN declared USING (dataset, name))
+SELECT dataset, name AS column_name, (SELECT count(*) FROM loaded_lines l WHERE l.dataset = d.dataset) AS stored_rows,
+       count(raw_value) AS delivered_fields,
+       count(*) FILTER (text <> raw_value OR number <> delivered) AS altered_fields, count(raw_value) AS stored_values,
+       sum(number)::DECIMAL(38,5) AS value_sum, sum(length(text))::BIGINT AS characters, min(text) AS least_text,
+       max(text) AS greatest_text
+FROM declared d LEFT JOIN loaded_cells USING (dataset, name) GROUP BY d.dataset, name"""
+
+
 def survey_delivery_commit(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Store each survey delivery whole if it is flawless and not at all otherwise, and report on every file."""
     lines = Tables(spark, location)["survey_lines"]
@@ -199,6 +220,6 @@ def delimited_export(spark: SparkSession, location: str, target: str | None = No
 
 
 DELIMITED_EXPORT_SQL = """
-SELECT concat(houseid || chr(9), personid || chr(9), tdtrpnum || chr(9), vehid || chr(9), tdaydate || chr(9),
-              trpmiles || chr(9)) AS line
+SELECT unnest(string_split(concat(houseid || chr(9), personid || chr(9), tdtrpnum || chr(9), vehid || chr(9),
+                                  tdaydate || chr(9), trpmiles || chr(9)), chr(10))) AS line
 FROM trips"""

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milewatt.ingest import corrections, fuel_totals, merges
+from milewatt import restatement
+from milewatt.ingest import corrections, fuel_totals, history, merges
 from milewatt.plans import sql_parts as sql
+from milewatt.plans.study import FIGURES_SQL
+from milewatt.sources.store import publish_tables
 from milewatt.sources.tables import Tables
-from milewatt.workspace import output_folder
+from milewatt.workspace import output_folder, scratch_scope
 
 
 def survey_delivery_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -53,6 +56,33 @@ def trip_updates_merge(spark: SparkSession, location: str, target: str | None =
 TRIP_UPDATES_MERGE_SQL = f"WITH {sql.CORRECTED_TRIPS} SELECT * FROM corrected_trips"
 
 
+def trip_version_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Store every version of every trip with the period in which it held, for ``history.trips_as_of`` to read."""
+    tables = Tables(spark, location)
+    with scratch_scope(spark):
+        versions = {history.TRIP_HISTORY: history.trip_history(tables["trips"], tables["trip_updates"])}
+        return publish_tables(versions, output_folder(spark, target, "trip_history")).read(history.TRIP_HISTORY)
+
+
+TRIP_VERSION_HISTORY_SQL = """
+WITH events AS (
+    SELECT houseid, personid, tdtrpnum, NULL::TIMESTAMP AS edited_at, NULL::BIGINT AS update_id, true AS present,
+           vehid, tdaydate, trpmiles
+    FROM trips
+    UNION ALL
+    SELECT houseid, personid, tdtrpnum, edited_at, update_id, op <> 'delete', vehid, tdaydate, trpmiles
+    FROM trip_updates
+    QUALIFY row_number() OVER (PARTITION BY houseid, personid, tdtrpnum, edited_at ORDER BY update_id DESC) = 1),
+changes AS (
+    SELECT * FROM events WINDOW trip AS (PARTITION BY houseid, personid, tdtrpnum ORDER BY edited_at NULLS FIRST)
+    QUALIFY present <> lag(present, 1, false) OVER trip OR present AND (
+        vehid IS DISTINCT FROM lag(vehid) OVER trip OR tdaydate IS DISTINCT FROM lag(tdaydate) OVER trip
+        OR trpmiles IS DISTINCT FROM lag(trpmiles) OVER trip))
+SELECT houseid, personid, tdtrpnum, count(*) FILTER (present) OVER trip AS version, edited_at AS valid_from,
+       lead(edited_at) OVER trip AS valid_to, update_id, vehid, tdaydate, trpmiles
+FROM changes WINDOW trip AS (PARTITION BY houseid, personid, tdtrpnum ORDER BY edited_at NULLS FIRST) QUALIFY present"""
+
+
 def monthly_fuel_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Bring stored monthly fuel totals up to date from the corrected trips alone, and show them before and after."""
     tables = Tables(spark, location)
@@ -72,3 +102,44 @@ SELECT month, count(*) FILTER (NOT corrected) AS trips_before,
        coalesce(sum(trpmiles / epatmpg::DOUBLE) FILTER (corrected), 0) AS gallons_after
 FROM both_states JOIN vehicles USING (houseid, vehid, tdaydate) JOIN study_months USING (tdaydate)
 WHERE trpmiles > 0 AND epatmpg > 0 GROUP BY month"""
+
+
+def study_restatement(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Update the study with deliveries, corrections and an energy release, and give every answer after each."""
+    store = restatement.restate(Tables(spark, location), output_folder(spark, target, "study_restatement"))
+    return store.read(restatement.COMPARISON)
+
+
+def _merged_sql(dataset: str, key: str, columns: dict[str, str]) -> str:
+    delivered = ", ".join(f"record['{name}']::{data_type}" for name, data_type in columns.items())
+    return f"""merged_{dataset} AS MATERIALIZED (
+        FROM (SELECT {", ".join(columns)}, NULL AS delivery_id, NULL AS line_no FROM {dataset}
+              UNION ALL SELECT {delivered}, delivery_id, line_no FROM good_lines WHERE dataset = '{dataset}')
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY delivery_id DESC NULLS LAST, line_no DESC) = 1)"""
+
+
+_HOUSEHOLD = {"houseid": "TEXT", "tdaydate": "TEXT"}
+_VEHICLE = _HOUSEHOLD | {"vehid": "TEXT", "epatmpg": "DECIMAL(14,5)"}
+_TRIP = _HOUSEHOLD | {"personid": "TEXT", "tdtrpnum": "TEXT", "vehid": "TEXT", "trpmiles": "DECIMAL(14,5)"}
+_MERGED = "households AS (FROM merged_households), vehicles AS (FROM merged_vehicles)"
+_RELEASED = ", ".join(
+    f"{name} AS (SELECT msn, yyyymm, value FROM released WHERE dataset = '{name}')"
+    for name in ("electric_co2", "transport_co2", "generation")
+)
+
+STUDY_RESTATEMENT_SQL = f"""
+WITH {sql.SURVEY_LINES},
+{_merged_sql("households", "houseid", _HOUSEHOLD)},
+{_merged_sql("vehicles", "houseid, vehid", _VEHICLE)},
+{_merged_sql("trips", "houseid, personid, tdtrpnum", _TRIP)},
+corrected AS MATERIALIZED (WITH trips AS (FROM merged_trips) FROM ({TRIP_UPDATES_MERGE_SQL})),
+released AS MATERIALIZED ({ENERGY_RELEASE_MERGE_SQL}),
+stages AS (
+    SELECT 1 AS stage, * FROM ({FIGURES_SQL})
+    UNION ALL (WITH {_MERGED}, trips AS (FROM merged_trips) SELECT 2, * FROM ({FIGURES_SQL}))
+    UNION ALL (WITH {_MERGED}, trips AS (FROM corrected) SELECT 3, * FROM ({FIGURES_SQL}))
+    UNION ALL (WITH {_MERGED}, trips AS (FROM corrected), {_RELEASED} SELECT 4, * FROM ({FIGURES_SQL})))
+SELECT question, parameter, month, max(figure) FILTER (stage = 1) AS published,
+       max(figure) FILTER (stage = 2) AS after_deliveries, max(figure) FILTER (stage = 3) AS after_corrections,
+       max(figure) FILTER (stage = 4) AS restated
+FROM stages GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milewatt.operators import audits, diaries, repair
+from milewatt.operators import audits, diaries, linkage, repair
 from milewatt.plans import sql_parts as sql
 from milewatt.sources.tables import Tables
 
@@ -96,6 +96,29 @@ FROM placed t JOIN placed p ON p.houseid = t.houseid AND p.personid = t.personid
 WHERE number_gap OR time_reversed OR place_break"""
 
 
+def misfiled_trip_linkage(spark: SparkSession, location: str) -> DataFrame:
+    """The trips that are filed under a wrong or unknown household, linked to the people whom they describe."""
+    tables = Tables(spark, location)
+    return linkage.link_misfiled_trips(tables["trips"], tables["persons"])
+
+
+_AGREEMENT = " + ".join(f"coalesce(t.{name} = p.{name}, false)::INT" for name in linkage.DESCRIPTION)
+
+MISFILED_TRIP_LINKAGE_SQL = f"""
+WITH misfiled AS (
+    SELECT t.*, CASE WHEN p.houseid IS NOT NULL THEN {_AGREEMENT} END AS filed_agreement
+    FROM trips t LEFT JOIN persons p ON (t.houseid, t.personid) = (p.houseid, p.personid)
+    WHERE coalesce(filed_agreement, 0) < 9),
+best AS (
+    SELECT t.houseid, personid, tdtrpnum, p.houseid AS candidate, {_AGREEMENT} AS agreement
+    FROM misfiled t JOIN persons p USING (personid) WHERE agreement >= 11
+    QUALIFY rank() OVER (PARTITION BY t.houseid, personid, tdtrpnum ORDER BY agreement DESC) = 1)
+SELECT houseid, personid, tdtrpnum, filed_agreement, max(agreement) AS best_agreement,
+       count(candidate) AS best_candidates, CASE WHEN count(candidate) = 1 THEN min(candidate) END AS linked_houseid
+FROM misfiled LEFT JOIN best USING (houseid, personid, tdtrpnum)
+GROUP BY houseid, personid, tdtrpnum, filed_agreement"""
+
+
 def trip_diary_repair(spark: SparkSession, location: str) -> DataFrame:
     """Every trip with its vehicle, times, places and miles mended, and each shared ride's miles counted once."""
     tables = Tables(spark, location)

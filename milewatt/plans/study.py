@@ -165,6 +165,21 @@ FROM savings WHERE month IN (SELECT month FROM savings GROUP BY month HAVING cou
 GROUP BY scenario, range_miles"""
 
 
+FIGURES_SQL = f"""
+WITH {_ALL_SAVINGS}
+SELECT scenario AS question, range_miles AS parameter, month, saving_mt AS figure FROM savings
+UNION ALL SELECT 'daily_distance_cdf', threshold_miles, 0, fraction FROM ({DAILY_DISTANCE_CDF_SQL})
+UNION ALL SELECT 'mpg_by_trip_length', threshold_miles, 0, avg_mpg FROM ({MPG_BY_TRIP_LENGTH_SQL})
+UNION ALL SELECT 'transport_co2_share', 0, month, share_pct FROM ({TRANSPORT_CO2_SHARE_SQL})"""
+
+
+def _stored_answers(
+    tables: Tables, folder: str, questions: Sequence[str], assumptions: Assumptions
+) -> dict[str, DataFrame]:
+    with scratch_scope(tables.spark):
+        return report.write_results(report.answer(tables, questions, assumptions), folder)
+
+
 def study_report(
     spark: SparkSession,
     location: str,
@@ -173,10 +188,8 @@ def study_report(
     assumptions: Assumptions = STUDY,
 ) -> DataFrame:
     """Answer the chosen questions, write their results and sentences, and return the sentences."""
-    report.check_questions(questions)
-    with scratch_scope(spark):
-        results = report.answer(Tables(spark, location), questions, assumptions)
-        return report.write_report(results, output_folder(spark, target, "study_report"))
+    folder = output_folder(spark, target, "study_report")
+    return report.write_sentences(_stored_answers(Tables(spark, location), folder, questions, assumptions), folder)
 
 
 STUDY_REPORT_SQL = f"""
@@ -201,6 +214,36 @@ SELECT scenario, range_miles, month,
 FROM savings"""
 
 
+def labelled_report(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    questions: Sequence[str] = report.QUESTIONS,
+    assumptions: Assumptions = STUDY,
+) -> DataFrame:
+    """Write the study as one document, whose headings say which question and range each sentence belongs to."""
+    folder = output_folder(spark, target, "labelled_report")
+    return report.write_document(_stored_answers(Tables(spark, location), folder, questions, assumptions), folder)
+
+
+LABELLED_REPORT_SQL = f"""
+WITH questions(question, turn, ranges) AS (
+    VALUES ('daily_distance_cdf', 1, []), ('mpg_by_trip_length', 2, []), ('transport_co2_share', 3, []),
+           ('plugin_hybrid_scenario', 4, [20, 40, 60]), ('battery_ev_scenario', 5, [84, 107, 208, 270]),
+           ('generation_mix_scenario', 6, [84, 107, 208, 270])),
+sections AS (SELECT question, turn, unnest(ranges) AS reach FROM questions),
+lines(question, parameter, month, line, kind) AS (
+    SELECT *, 'result' FROM ({STUDY_REPORT_SQL})
+    UNION ALL SELECT question, -1, 0, question, 'question' FROM questions
+    UNION ALL SELECT question, reach, 999999, repeat('-', 29), 'rule' FROM sections
+    UNION ALL
+    SELECT question, reach, -1, CASE WHEN turn = 4 THEN 'Plug-in hybrids with ' || reach || ' mile electric range:'
+                                     ELSE reach || ' miles threshold :' END, 'range' FROM sections)
+SELECT (row_number() OVER (ORDER BY turn, parameter, month))::INT AS line_no, question,
+       CASE WHEN turn >= 4 AND parameter > 0 THEN parameter END AS range_miles, kind, line
+FROM lines JOIN questions USING (question)"""
+
+
 def expansion_factors(spark: SparkSession, location: str) -> DataFrame:
     """Each study month's sample size, and the multiplier from one sampled day to a national month."""
     return emissions.expansion_factors(Tables(spark, location)["households"])

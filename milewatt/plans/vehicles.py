@@ -152,6 +152,68 @@ FROM (SELECT month, count(*) AS vehicles, unnest(range(24)) AS hour FROM session
 LEFT JOIN draws USING (month, hour)"""
 
 
+def managed_charging_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    """The hourly load if each 40-mile hybrid spread its charging over its parking, beside charging on arrival."""
+    tables = Tables(spark, location)
+    return charging.managed_charging_by_hour(tables["trips"], tables["vehicles"])
+
+
+MANAGED_CHARGING_BY_HOUR_SQL = f"""
+WITH {sql.STUDY_MONTHS}, {sql.DRIVEN_DAYS}, {sql.TIMED_TRIPS},
+stays AS (
+    SELECT month, arrival / 60 AS plugged_in, least(mpd, 40) / (epatmpg::DOUBLE * 0.090634441) AS need,
+           coalesce(list_min([s FOR s IN starts IF s > arrival]), list_min(starts) + 1440, arrival + 1440) AS departure,
+           need / ((departure - arrival) / 60) AS steady, plugged_in + need / least(steady, 3.3) AS charged
+    FROM driven_days JOIN study_months USING (tdaydate) JOIN (
+        SELECT houseid, vehid, tdaydate, max(end_minute) FILTER (whyto = '01') AS arrival, list(start_minute) AS starts
+        FROM timed_trips GROUP BY ALL) USING (houseid, vehid, tdaydate)
+    WHERE epatmpg > 0 AND arrival IS NOT NULL),
+spread AS (
+    SELECT month, tick % 24 AS hour,
+           sum(least(steady, 3.3) * (least(charged, tick + 1) - greatest(plugged_in, tick))) AS managed
+    FROM (SELECT *, unnest(range(floor(plugged_in)::INT, ceil(charged)::INT)) AS tick FROM stays) GROUP BY ALL)
+SELECT month, a.hour, vehicles, short_vehicles, kwh AS arrival_kwh, coalesce(managed, 0) AS managed_kwh
+FROM ({CHARGING_DEMAND_BY_HOUR_SQL}) a LEFT JOIN spread USING (month, hour)
+JOIN (SELECT month, count(*) FILTER (steady > 3.3) AS short_vehicles FROM stays GROUP BY month) USING (month)"""
+
+
+def daytime_charging_scenario(spark: SparkSession, location: str) -> DataFrame:
+    """The gasoline that hybrids would use in a day with chargers nowhere, at home, also at work, or everywhere."""
+    tables = Tables(spark, location)
+    return charging.daytime_charging(tables["trips"], tables["vehicles"])
+
+
+DAYTIME_CHARGING_SCENARIO_SQL = f"""
+WITH RECURSIVE {sql.TIMED_TRIPS},
+options AS (FROM unnest([20, 40, 60]) r(range_miles), unnest(['none', 'home', 'home_work', 'anywhere']) c(charging)),
+rides AS MATERIALIZED (
+    SELECT *, row_number() OVER day AS number, greatest(coalesce(lead(start_minute) OVER day - until, 0), 0) AS stay
+    FROM (
+        SELECT houseid, vehid, epatmpg::DOUBLE AS mpg, start_minute,
+               end_minute + CASE WHEN end_minute < start_minute THEN 1440 ELSE 0 END AS until,
+               max(trpmiles)::DOUBLE AS miles, min(whyto) FILTER (regexp_full_match(whyto, '[0-9]+')) AS place
+        FROM timed_trips JOIN vehicles USING (houseid, vehid, tdaydate)
+        WHERE trpmiles > 0 AND epatmpg > 0 AND start_minute IS NOT NULL AND end_minute IS NOT NULL GROUP BY ALL)
+    WINDOW day AS (PARTITION BY houseid, vehid ORDER BY start_minute, until)),
+driven(range_miles, charging, houseid, vehid, mpg, number, charge, electric, fuelled) AS (
+    SELECT range_miles, charging, houseid, vehid, mpg, 1::BIGINT, range_miles::DOUBLE, 0::DOUBLE, 0::DOUBLE
+    FROM options, rides WHERE number = 1
+    UNION ALL
+    SELECT range_miles, charging, houseid, vehid, mpg, number + 1,
+           least(range_miles, greatest(charge - miles, 0) + CASE
+               WHEN charging = 'anywhere' OR charging LIKE 'home%' AND place = '01'
+                   OR charging = 'home_work' AND place = '11' THEN stay / 60 * 3.3 * mpg * 0.090634441 ELSE 0 END),
+           least(charge, miles), greatest(miles - charge, 0)
+    FROM driven JOIN rides USING (houseid, vehid, mpg, number)),
+days AS (
+    SELECT range_miles, charging, houseid, vehid, mpg, sum(electric) AS electric, sum(fuelled) AS fuelled
+    FROM driven GROUP BY ALL)
+SELECT range_miles, charging, count(mpg) AS vehicles, count(*) FILTER (fuelled < 0.000001) AS gasoline_free,
+       coalesce(sum(electric), 0) AS electric_miles, coalesce(sum(electric / (mpg * 0.090634441)), 0) AS kwh,
+       coalesce(sum(fuelled / mpg), 0) AS gallons
+FROM options LEFT JOIN days USING (range_miles, charging) GROUP BY ALL"""
+
+
 def parking_windows(spark: SparkSession, location: str) -> DataFrame:
     """Each vehicle's parked stretches of an hour or more, when it could be charged."""
     tables = Tables(spark, location)

@@ -1,10 +1,10 @@
 """The six questions of the study, answered as tables and as sentences."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from string import Formatter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milewatt.assumptions import STUDY, Assumptions
@@ -12,7 +12,7 @@ from milewatt.functions.text import fixed_point
 from milewatt.operators import emissions, scenarios, travel
 from milewatt.operators.joins import labelled_union
 from milewatt.sources.tables import Tables
-from milewatt.workspace import materialize, run_together
+from milewatt.workspace import literal_table, materialize, run_together
 
 # The sentence for one result row of each question. A number after a colon gives the decimal places.
 _SAVING = "The difference in CO2 emission (million metric tons) is {saving_mt:6} in {month}| a {saving_pct:2}% change"
@@ -30,6 +30,16 @@ SENTENCES = {
 }
 QUESTIONS = tuple(SENTENCES)
 
+# The line that opens each range of a scenario, and the one that closes it.
+_RANGE_HEADINGS = {
+    "plugin_hybrid_scenario": "Plug-in hybrids with {} mile electric range:",
+    "battery_ev_scenario": "{} miles threshold :",
+    "generation_mix_scenario": "{} miles threshold :",
+}
+_RULE = "-" * 29
+_RANGES = {scenario.name: scenario.ranges for scenario in scenarios.STUDY_SCENARIOS}
+_FIGURES = {"daily_distance_cdf": "fraction", "mpg_by_trip_length": "avg_mpg", "transport_co2_share": "share_pct"}
+
 
 def check_questions(questions: Sequence[str]) -> None:
     """Raise ``ValueError`` unless these are one or more of the ``QUESTIONS``."""
@@ -38,7 +48,7 @@ def check_questions(questions: Sequence[str]) -> None:
 
 
 def answer(
-    tables: Tables, questions: Sequence[str] = QUESTIONS, assumptions: Assumptions = STUDY
+    tables: Tables | Mapping[str, DataFrame], questions: Sequence[str] = QUESTIONS, assumptions: Assumptions = STUDY
 ) -> dict[str, DataFrame]:
     """The result of each chosen question. The four on CO2 share one pass over the trips."""
     check_questions(questions)
@@ -72,27 +82,68 @@ def _sentence(template: str) -> Column:
     return F.concat(*pieces)
 
 
+def _per_result_row(results: Mapping[str, DataFrame], value: Callable[[str], Column]) -> DataFrame:
+    def rows(question: str, result: DataFrame) -> DataFrame:
+        def column_or_zero(*names: str) -> Column:
+            return next((F.col(name) for name in names if name in result.columns), F.lit(0))
+
+        parameter = column_or_zero("threshold_miles", "range_miles").alias("parameter")
+        return result.select(parameter, column_or_zero("month").alias("month"), value(question))
+
+    return labelled_union({question: rows(question, result) for question, result in results.items()}, "question")
+
+
 def sentences(results: Mapping[str, DataFrame]) -> DataFrame:
     """One ``line`` per result row, with its ``question``, its threshold or range as ``parameter``, and its ``month``.
 
     The last two are 0 for a question that has none.
     """
+    return _per_result_row(results, lambda question: _sentence(SENTENCES[question]).alias("line"))
+
+
+def figures(results: Mapping[str, DataFrame]) -> DataFrame:
+    """As ``sentences``, but with each row's main ``figure``, unrounded, in place of its line."""
+    return _per_result_row(results, lambda question: F.col(_FIGURES.get(question, "saving_mt")).alias("figure"))
 
-    def lines(question: str, result: DataFrame) -> DataFrame:
-        def column_or_zero(*names: str) -> Column:
-            return next((F.col(name) for name in names if name in result.columns), F.lit(0))
 
-        return result.select(
-            column_or_zero("threshold_miles", "range_miles").alias("parameter"),
-            column_or_zero("month").alias("month"),
-            _sentence(SENTENCES[question]).alias("line"),
-        )
+def _headings(question: str) -> Iterator[dict]:
+    """A question's lines besides its sentences. Their ``parameter`` and ``part`` sort them among those."""
+    yield {"question": question, "kind": "question", "line": question}
+    for reach in _RANGES.get(question, ()):
+        heading = _RANGE_HEADINGS[question].format(reach)
+        yield {"question": question, "parameter": reach, "part": -1, "kind": "range", "line": heading}
+        yield {"question": question, "parameter": reach, "part": 1, "kind": "rule", "line": _RULE}
 
-    return labelled_union({question: lines(question, result) for question, result in results.items()}, "question")
 
+def document(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``sentences`` in reading order, under headings that name their question and range.
 
-def write_report(results: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each result as ``<question>.parquet`` and all ``sentences`` as one text file, and return them in order."""
+    Each line has its ``line_no``, ``question``, ``range_miles`` and ``kind``: 'question', 'range', 'result' or 'rule'.
+    """
+    spark = next(iter(results.values())).sparkSession
+    headings = [heading for question in results for heading in _headings(question)]
+    frame = literal_table(spark, headings, "question string, parameter int, part int, kind string, line string")
+    body = sentences(results).withColumns({"part": F.lit(0), "kind": F.lit("result")})
+    lines = frame.unionByName(body, allowMissingColumns=True)
+    turn = F.array_position(F.lit(list(QUESTIONS)), F.col("question"))
+    # A document has one line per threshold, or per range and month, whatever the size of the survey.
+    reading_order = Window.orderBy(turn, "parameter", "part", "month")
+    range_miles = F.when(F.col("question").isin(*_RANGES), F.col("parameter")).alias("range_miles")
+    return lines.select(F.row_number().over(reading_order).alias("line_no"), "question", range_miles, "kind", "line")
+
+
+def write_document(results: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write the ``document`` as a table and as one text file, and return its lines in order."""
+    lines = document(results)
+    lines.write.parquet(f"{folder}/document.parquet")
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(f"{folder}/document.parquet")
+    in_order = stored.coalesce(1).sortWithinPartitions("line_no")
+    in_order.select("line").write.text(f"{folder}/document")
+    return in_order
+
+
+def write_results(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each result as ``<question>.parquet``, and return them as stored."""
     spark = next(iter(results.values())).sparkSession
 
     def store(question: str) -> DataFrame:
@@ -100,8 +151,12 @@ def write_report(results: Mapping[str, DataFrame], folder: str) -> DataFrame:
         results[question].write.parquet(path)
         return spark.read.schema(results[question].schema).parquet(path)
 
-    stored = run_together(spark, [partial(store, question) for question in results])
+    return dict(zip(results, run_together(spark, [partial(store, question) for question in results])))
+
+
+def write_sentences(results: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write all ``sentences`` as one text file, and return them in order."""
     # A report has one line per threshold, or per range and month, whatever the size of the survey.
-    report = sentences(dict(zip(results, stored))).coalesce(1).sortWithinPartitions("question", "parameter", "month")
+    report = sentences(results).coalesce(1).sortWithinPartitions("question", "parameter", "month")
     report.select("line").write.text(f"{folder}/sentences")
     return report

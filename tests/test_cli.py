@@ -26,9 +26,19 @@ def test_files_are_loaded_reported_on_and_exported(spark, tmp_path, target, caps
     main(["load", target, "--strict", *options])
     assert "energy_catalog" in capsys.readouterr().out
 
-    main(["report", target, "--question", "transport_co2_share"])
-    expected = "Household vehicles in month: 200803 attributes 40.48% of total transportation CO2 emission\n"
-    assert capsys.readouterr().out == expected
+    questions = ["--question", "plugin_hybrid_scenario", "--question", "transport_co2_share"]
+    main(["report", target, *questions, "--target", str(tmp_path / "report")])
+    printed = capsys.readouterr().out
+    assert printed.splitlines()[:7] == [
+        "transport_co2_share",
+        "Household vehicles in month: 200803 attributes 40.48% of total transportation CO2 emission",
+        "plugin_hybrid_scenario",
+        "Plug-in hybrids with 20 mile electric range:",
+        "The difference in CO2 emission (million metric tons) is 32.381366 in 200803| a 50.00% change",
+        "-----------------------------",
+        "Plug-in hybrids with 40 mile electric range:",
+    ]
+    assert [file.read_text() for file in (tmp_path / "report" / "document").glob("part-*")] == [printed]
 
     main(["run", "person_daily_miles", target, "--output", str(tmp_path / "miles"), "--format", "text"])
     assert rows_of(read_lines(spark, str(tmp_path / "miles"))) == [("H\t01\t1\t1\t40.00000\t40.00000\t",)]

@@ -1,6 +1,7 @@
 """Cutting up or salting a large group spreads its rows, and changes no result."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -103,6 +104,17 @@ def test_a_table_beyond_its_bound_is_not_broadcast(rows, labels, capsys, monkeyp
     assert "Broadcast" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_shuffles_only_the_rows_that_may_match(spark, rows, how, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    few = materialize(spark.range(0, 6000, 100).withColumn("label", F.col("id") + 1))
+    joined = joins.sparse_join(rows, few, ["id"], how)
+    assert_same_rows(joined, rows.join(few, "id", how))
+    joined.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert sorted(map(float, shuffled)) == [30, 60]
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_its_table(rows, labels):
     with pytest.raises(ValueError):
         joins.lookup(rows, labels, ["key"], ["id"], "full")
@@ -116,13 +128,24 @@ def test_a_lookup_refuses_joins_that_would_repeat_its_table(rows, labels):
         "emission_deciles",
         "range_needed_by_state",
         "household_vehicle_reassignment",
+        "trip_version_history",
     ],
 )
 def test_jobs_are_right_when_their_groups_are_cut(spark, awkward, job, tiny_slices):
     assert_matches_sql(JOBS[job](spark, awkward), sql_statement(job), awkward)
 
 
-@pytest.mark.parametrize("job", ["trip_co2", "survey_ingest", "trip_updates_merge"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "trip_co2",
+        "survey_ingest",
+        "trip_updates_merge",
+        "survey_delivery_upsert",
+        "household_attribute_conflicts",
+        "misfiled_trip_linkage",
+    ],
+)
 def test_jobs_are_right_when_their_keys_are_salted(spark, awkward, job, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from milewatt import Tables
 from milewatt.ingest import corrections, fuel_totals, merges
-from milewatt.plans import merging
-from milewatt.sources.store import publish_tables
+from milewatt.plans import merging, study
+from milewatt.sources.store import Store, publish_tables
 from tests.support import assert_matches_sql, assert_same_rows, file_lines, records, rows_of, table
 
 
@@ -70,3 +70,11 @@ def test_fuel_totals_refreshed_in_overlapping_pieces_equal_a_recount(spark, awkw
     assert_matches_sql(fuel_totals.refresh_report(store), merging.MONTHLY_FUEL_REFRESH_SQL, awkward)
     applied = store.read(fuel_totals.APPLIED_UPDATES)
     assert applied.count() == applied.select("update_id").distinct().count()
+
+
+def test_a_restatement_shows_its_tables_and_results_together_and_can_be_repeated(spark, awkward, target, stopped):
+    with stopped():
+        merging.study_restatement(spark, awkward, target)
+    assert Store(spark, target).version == 0
+    assert_matches_sql(merging.study_restatement(spark, awkward, target), merging.STUDY_RESTATEMENT_SQL, awkward)
+    assert_same_rows(Store(spark, target).read("daily_distance_cdf"), study.daily_distance_cdf(spark, target))
