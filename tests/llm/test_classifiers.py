@@ -69,8 +69,9 @@ def test_quality_is_learned_from_subwords_and_repeats(spark):
 @pytest.mark.parametrize("classes", [[None] * 8, [0] * 8, [1] * 8, [1, 1, 0, 1, 0, 1, 0, 0]])
 def test_odd_training_rows_give_defined_scores(spark, classes):
     docs, known = documents(spark, ODD_TEXTS), labels(spark, classes)
-    scores = [toxicity.toxicity("text", toxicity.train(docs, known)), quality.quality("text", quality.train(docs, known))]
-    assert all(0 <= score <= 1 for row in docs.select(scores).collect() for score in row)
+    toxic = toxicity.toxicity("text", toxicity.train(docs, known))
+    good = quality.quality("text", quality.train(docs, known))
+    assert all(0 <= score <= 1 for row in docs.select(toxic, good).collect() for score in row)
 
 
 def test_the_sample_keeps_within_its_bounds_and_ignores_the_order_of_rows(spark):

@@ -43,7 +43,8 @@ def test_hits_agree_with_a_scan_across_small_segments(spark, target):
 
 @pytest.mark.parametrize("block_bytes", [20, 1000])
 def test_near_matches_allow_inserted_words_and_stay_in_one_document(spark, block_bytes):
-    index = PhraseIndex.build(documents(spark, ["x a b c", "a x b x c", "a x x x b c", "x a", "b c", "q r"]).coalesce(1))
+    texts = ["x a b c", "a x b x c", "a x x x b c", "x a", "b c", "q r"]
+    index = PhraseIndex.build(documents(spark, texts).coalesce(1))
     found = index.search(benchmark(spark, [(1, "a b c"), (2, "q r")]), window=3, slop=2, block_bytes=block_bytes)
     exact = [(0, 1, 1, 4, True), (5, 2, 0, 2, True)]
     near = [(0, 1, 1, 4, False), (1, 1, 0, 5, False), (5, 2, 0, 2, False)]

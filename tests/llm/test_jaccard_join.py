@@ -63,7 +63,8 @@ def test_groups_agree_with_all_pairs(spark, monkeypatch, size, similarity, crowd
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
-    rows = [(9, f"{text} end"), (4, text), (4, text), (7, text), (5, other), (5, "a"), (None, text), (1, None), (2, None)]
+    rows = [(9, f"{text} end"), (4, text), (4, text), (7, text), (5, other), (5, "a")]
+    rows += [(None, text), (1, None), (2, None)]
     docs = documents(spark, [row[1] for row in rows], [row[0] for row in rows])
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -69,4 +69,5 @@ def test_the_job_leaves_no_long_repeat_whole_and_reports_what_it_cut(spark, samp
         kept = [texts[doc_id][start:end] for start, end in zip(edges[::2], edges[1::2])]
         assert "".join(kept) == text
         for words in (re.findall(r"[^\W_]+", part) for part in kept):
-            assert all(first_seen.setdefault(hash(tuple(words[at : at + 51])), doc_id) == doc_id for at in range(len(words) - 50))
+            windows = (hash(tuple(words[at : at + 51])) for at in range(len(words) - 50))
+            assert all(first_seen.setdefault(window, doc_id) == doc_id for window in windows)

@@ -1,6 +1,7 @@
 """Merkle fingerprints against ``hashlib``."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,13 +29,14 @@ def test_roots_agree_with_hashlib_and_need_no_python(spark, capsys):
     roots = column_by_id(trees, "tree.root")
     assert roots == list(map(root_by_hand, texts)) and len(set(roots)) == len({text or "" for text in texts})
     fingerprints(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")).explain()
-    assert not any(node in capsys.readouterr().out for node in ("Python", "Arrow", "Exchange"))
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     assert fingerprints(documents(spark, [])).collect() == []
 
 
 def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
     docs = documents(spark, ["aaa\nb", "aaa\ncc", "b\naaa\nb", "x", None])
-    assert column_by_id(docs, likeness(merkle_tree("text"), merkle_tree(F.lit("aaa\nb")))) == pytest.approx([1, 4 / 9, 1, 0, 0])
+    shares = column_by_id(docs, likeness(merkle_tree("text"), merkle_tree(F.lit("aaa\nb"))))
+    assert shares == pytest.approx([1, 4 / 9, 1, 0, 0])
 
 
 def test_differing_branches_lead_to_the_edits(spark):

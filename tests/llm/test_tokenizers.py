@@ -51,7 +51,7 @@ def processor():
 
 @repeatable
 @given(BLOCKS)
-def test_replayed_merges_give_the_library_s_ids(ranks, encoding, texts):
+def test_replayed_merges_give_the_ids_of_tiktoken(ranks, encoding, texts):
     assert byte_bpe.encode_block(pa.array(texts), ranks).to_pylist() == list(map(encoding.encode_ordinary, texts))
 
 
@@ -65,7 +65,7 @@ def test_merges_may_make_pairs_of_earlier_ranks():
 
 @repeatable
 @given(BLOCKS)
-def test_merging_in_step_gives_the_library_s_counts(pieces, processor, texts):
+def test_merging_in_step_gives_the_counts_of_sentencepiece(pieces, processor, texts):
     assert pieces.count_block(pa.array(texts)).to_pylist() == [len(processor.encode(text)) for text in texts]
 
 
@@ -93,7 +93,8 @@ def test_no_rows_null_ids_and_unknown_ids(spark, ranks, pieces):
 def test_the_jobs_agree_with_the_libraries(spark, sample, encoding, processor):
     def digests(text):
         ids = encoding.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     def sizes(text):
         count = len(processor.encode(text))
