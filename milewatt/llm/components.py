@@ -14,9 +14,9 @@ def _downhill(one: Column | str, other: Column | str) -> list[Column]:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``: the smallest id that it can reach. That smallest node is left out.
 
-    ``links`` has two columns of ids, in either order. In each round a node's *parent* is its smallest neighbour. The
+    ``links`` has two columns of ids, in either order. In each pass a node's *parent* is its smallest neighbour. The
     edge to the parent jumps on to the grandparent, and every other edge is moved to the parents of its ends, until
-    only stars remain (Liu and Tarjan, 2019). That takes a logarithmic number of rounds, in none of which the edges
+    only stars remain (Liu and Tarjan, 2019). That takes a logarithmic number of passes, in none of which the edges
     grow in number or a node's neighbours are gathered in one place.
     """
     edges = store(links.select(_downhill(*links.columns)).where(F.col("node") != F.col("target")))

@@ -28,6 +28,7 @@ CHARACTER_NGRAMS = (2, 3, 4)
 _EPOCHS = 5
 _LEAST_STEPS = 5000
 _LEARNING_RATE = 1.0
+_LARGEST_LOGIT_STEP = 4.0
 _BLOCK_BYTES = 4 * 2**20
 # A word that repeats the one before it makes the same pair, whichever word it is.
 _REPEAT_BUCKET = 0
@@ -119,7 +120,9 @@ def fit(texts: pa.Array, classes: np.ndarray) -> QualityModel:
         document = shares @ vectors
         error = _softmax(document @ output + bias)
         error[classes[text]] -= 1
-        error *= _LEARNING_RATE * (1 - step / len(turns))
+        # A text of one very long word, or labels that contradict each other, would otherwise make the weights diverge.
+        leverage = (shares @ shares) * np.square(output).sum() + document @ document
+        error *= _LEARNING_RATE * (1 - step / len(turns)) / max(leverage / _LARGEST_LOGIT_STEP, 1)
         embeddings[buckets] = vectors - np.outer(shares, output @ error)
         output -= np.outer(document, error)
         bias -= error / 10

@@ -1,4 +1,4 @@
-"""What some of the ``jobs`` return, in DuckDB's SQL. It is written for clarity, and the tests compare the jobs with it."""
+"""What some of the ``jobs`` return, in DuckDB's SQL. It is written for clarity, and serves the tests."""
 
 from milewatt.llm.url_filter import UNWANTED_SITES
 

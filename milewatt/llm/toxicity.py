@@ -26,9 +26,9 @@ SAMPLE_BYTES = 16 * 2**20
 LANDMARKS = 768
 
 _SLACK_COST = 0.5
-_ROUNDS = 3
+_PASSES = 3
 _SURE = 15.0
-_CLEAN_SENTENCES_PER_ROUND = 1500
+_CLEAN_SENTENCES_PER_PASS = 1500
 # A text on the margin scores 0.95, or 0.05.
 _STEEPNESS = 3.0
 
@@ -109,7 +109,7 @@ def _worst_sentences(ratings: np.ndarray, text: np.ndarray, among: np.ndarray) -
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = LANDMARKS) -> ToxicityModel:
-    """Fit the machine in rounds, each of which adds the clean sentences that the last one got most wrong."""
+    """Fit the machine in passes, each of which adds the clean sentences that the last one got most wrong."""
     sentences = split_sentences(texts)
     text = arrays.owners(sentences.text_offsets)
     in_toxic, in_clean = np.flatnonzero(is_toxic[text]), np.flatnonzero(~is_toxic[text])
@@ -128,8 +128,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = LANDMARKS) -> To
     insults = [word for word in suspects if suspicion[word] >= 0.9 * _SURE and sentences.words[word]]
     disguises = split_sentences(_disguised([sentences.words[word] for word in insults], random))
     known = [nystrom.embed(disguises, np.arange(len(disguises.offsets) - 1))] if insults else []
-    for _ in range(_ROUNDS):
-        added, waiting = np.split(waiting, [_CLEAN_SENTENCES_PER_ROUND])
+    for _ in range(_PASSES):
+        added, waiting = np.split(waiting, [_CLEAN_SENTENCES_PER_PASS])
         if len(added):
             clean.append(nystrom.embed(sentences, added))
         toxic = np.concatenate([nystrom.embed(sentences, _worst_sentences(ratings, text, in_toxic)), *known])

@@ -74,6 +74,11 @@ def test_odd_training_rows_give_defined_scores(spark, classes):
     assert all(0 <= score <= 1 for row in docs.select(toxic, good).collect() for score in row)
 
 
+def test_noisy_labels_and_a_very_long_word_do_not_derail_the_descent():
+    model = quality.fit(pa.array(["a" * 100_000, "a" * 100_000, "b", "b", "good text"]), np.array([0, 1, 0, 1, 1]))
+    assert all(np.isfinite(weights).all() for weights in model)
+
+
 def test_the_sample_keeps_within_its_bounds_and_ignores_the_order_of_rows(spark):
     docs = documents(spark, [f"text {number:03d}" for number in range(100)] + ["long " * 100])
     known = labels(spark, [number % 2 for number in range(300)])
