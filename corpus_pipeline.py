@@ -4,11 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns that they were given. No stage drops a document for having a null or empty text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewatt.llm import byte_bpe, decontamination, jaccard_join, jobs, line_dedup, toxicity
 from milewatt.llm.frames import store, unused_name
+from milewatt.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the documents with their token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
