@@ -23,7 +23,7 @@ from milewatt.operators.vehicle_days import VEHICLE
 from milewatt.sources.schemas import TRIPS
 from milewatt.workspace import materialize
 
-# The highest believable mean speeds in miles per hour: on the road, and by mode code for train, plane, bicycle and foot.
+# The highest believable mean speeds in mph: on the road, and by mode code for train, plane, bicycle and foot.
 TOP_ROAD_SPEED = 100
 TOP_SPEEDS = {"17": 200, "21": 650, "22": 40, "23": 15}
 

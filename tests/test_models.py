@@ -46,7 +46,8 @@ def test_every_one_of_thousands_of_models_is_learned(spark, empty):
         (12 + F.pmod(F.hash(model), F.lit(30))).cast("decimal(14,5)").alias("epatmpg"),
     )
     predicted = imputation.predict_mpg(Tables(spark, empty)["vehicles"].unionByName(fleet, allowMissingColumns=True))
-    train, test = train_and_test(predicted.selectExpr("houseid", "split", "double(epatmpg)", "predicted_mpg").toPandas())
+    frame = predicted.selectExpr("houseid", "split", "double(epatmpg)", "predicted_mpg").toPandas()
+    train, test = train_and_test(frame)
     assert (test.predicted_mpg - test.epatmpg).abs().mean() <= 0.1 * (train.epatmpg.mean() - test.epatmpg).abs().mean()
 
 
