@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milewatt.llm import byte_bpe, decontamination, jaccard_join, jobs, line_dedup, toxicity
-from milewatt.llm.frames import store, unused_name
+from milewatt.llm.frames import unused_name
 from milewatt.session import build_session
+from milewatt.workspace import output_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,17 +63,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is written as Parquet under its stage's name and read back, in ``target`` or else in a new folder of the
+    shared space. A stage's scratch tables are freed when it ends.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    folder = output_folder(spark, target, "corpus_pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the documents with their token ids")
+    parser.add_argument("target", help="a new folder for the result of each stage")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    run(build_session(), options.tables, options.target)
