@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milewatt import Tables
+from milewatt.operators import repair, rides
 from milewatt.operators.diaries import sequence_breaks
 from milewatt.operators.repair import repair_diaries
 from milewatt.plans.quality import repaired_co2_baseline, trip_diary_repair
@@ -174,6 +175,21 @@ def test_mended_diaries_are_whole_and_agree_with_themselves(spark, request, tabl
     assert adjacent.where("place_break OR (time_reversed AND unresolved NOT LIKE '%overlap%')").count() == 0
 
 
+def test_one_table_of_all_trips_is_written_and_no_impossible_speed_goes_unflagged(spark, sample, monkeypatch):
+    written = []
+
+    def noting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    for module in (repair, rides):
+        monkeypatch.setattr(module, "materialize", noting)
+    mended, trips = trip_diary_repair(spark, sample), Tables(spark, sample)["trips"]
+    assert sum(rows.count() > trips.count() / 4 for rows in written) == 1
+    timed = mended.join(trips.select(*TRIPS.key, "trvlcmin"), list(TRIPS.key)).where("trvlcmin > 0")
+    assert timed.where("vehicle_miles * 60 > 150 * trvlcmin AND unresolved NOT LIKE '%speed%'").count() == 0
+
+
 def test_most_breaks_in_time_and_place_are_mended(spark, sample):
     # Household 99999999 strings unrelated diaries together, and the seams between them are no errors to mend.
     within_diary = "NOT number_gap AND houseid <> '99999999'"
