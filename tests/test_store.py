@@ -99,6 +99,12 @@ def test_an_export_leaves_nulls_out_and_text_unchanged(spark, target):
         export_delimited(result, target)
 
 
+def test_only_a_line_feed_ends_an_exported_line(spark, target):
+    result = table(spark, "trips", records("houseid vehid", ("a\r\n\nb\rc", "d\te")))
+    export_delimited(result, target, ["houseid", "vehid"])
+    assert [row.line for row in read_lines(spark, target).collect()] == ["a\r", "", "b\rc\td\te\t"]
+
+
 def test_a_scratch_scope_frees_its_own_files_and_no_others(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(spark.range(3))
