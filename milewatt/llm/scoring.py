@@ -59,22 +59,18 @@ class CountModel(ABC):
         texts = docs.select(whole_text("text").alias("text"))
         counted = texts.mapInArrow(partial(_count_terms, terms_of), "term bigint, count bigint")
         self.counts = store(counted.groupBy("term").agg(F.sum("count").alias("count")))
-        by_magnitude = self.counts.groupBy(F.floor(F.log2("count"))).agg(
-            F.min("count").alias("least"), F.count("*").alias("terms"), F.sum("count").alias("total")
-        )
-        self._magnitudes = sorted(by_magnitude.collect(), reverse=True)
-        self.total = sum(magnitude.total for magnitude in self._magnitudes)
-        self.distinct = sum(magnitude.terms for magnitude in self._magnitudes)
+        self.total, self.distinct = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     @abstractmethod
     def log_probabilities(self, terms: DataFrame) -> DataFrame:
         """For each distinct ``term``, its ``log10_p``, and whether it is ``known`` from training."""
 
     def frequent_terms(self, limit: int) -> DataFrame:
-        """At most ``limit`` terms, all more frequent than the rest."""
-        fitting = np.cumsum([magnitude.terms for magnitude in self._magnitudes]).searchsorted(limit, "right")
-        is_frequent = F.col("count") >= self._magnitudes[fitting - 1].least if fitting else F.lit(False)
-        return self.counts.where(is_frequent).select("term")
+        """The terms that each make up more than one ``limit``-th of the total, and so are fewer than ``limit``.
+
+        Going by shares leaves about the same part of the texts to the other terms at every size of corpus.
+        """
+        return self.counts.where(F.col("count") > self.total // max(limit, 1)).select("term")
 
 
 def _word_terms(texts: pa.Array) -> Terms:
