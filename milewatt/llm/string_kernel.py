@@ -84,12 +84,14 @@ def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _sparse_features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, feature and weight of all subsequences."""
+    """The word, feature and total weight of each word's distinct subsequences."""
     parts = [
-        (arrays.owners(offsets)[weights > 0], features[weights > 0], weights[weights > 0])
+        (((arrays.owners(offsets) << FEATURE_BITS) + features)[weights > 0], weights[weights > 0])
         for features, weights, offsets in _subsequences(words)
     ]
-    return tuple(map(np.concatenate, zip(*parts)))
+    uses, weights = map(np.concatenate, zip(*parts))
+    uses, which = np.unique(uses, return_inverse=True)
+    return *np.divmod(uses, 2**FEATURE_BITS), np.bincount(which, weights)
 
 
 def weigh_words(words: Sequence[str], feature_weights: np.ndarray) -> np.ndarray:

@@ -74,6 +74,13 @@ def test_odd_training_rows_give_defined_scores(spark, classes):
     assert all(0 <= score <= 1 for row in docs.select(toxic, good).collect() for score in row)
 
 
+@pytest.mark.parametrize("word", ["a", "a" * 100_000], ids=["one_letter", "very_long"])
+def test_landmarks_may_be_words_of_any_length(word):
+    texts = pa.array([word, "b", "...", ""])
+    scores = toxicity.fit(texts, np.array([True, False, False, False])).score_block(texts).to_pylist()
+    assert 1 >= scores[0] >= scores[1] >= 0
+
+
 def test_noisy_labels_and_a_very_long_word_do_not_derail_the_descent():
     model = quality.fit(pa.array(["a" * 100_000, "a" * 100_000, "b", "b", "good text"]), np.array([0, 1, 0, 1, 1]))
     assert all(np.isfinite(weights).all() for weights in model)
