@@ -36,9 +36,10 @@ def _memberships(sketches: DataFrame) -> DataFrame:
     """Each id with its set's ``digest`` and ``size``, and as ``set_id`` the smallest id that has the same set."""
     chosen = sketches.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))
     ids = store(chosen.select("doc_id", "set.*"))
-    smallest = ids.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
-    set_id = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.col("doc_id"))
-    return store(lookup(ids, smallest, ["digest"], ["doc_id"]).withColumn("set_id", set_id))
+    copies = ids.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
+    smallest = store(copies.where(F.col("n") > 1).drop("n"))
+    joined = broadcast_or_lookup(ids, smallest, ["digest"], ["doc_id"], "left")
+    return store(joined.withColumn("set_id", F.coalesce("set_id", "doc_id")))
 
 
 def _linkable(sketches: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -81,7 +82,7 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     # Near copies share most of their prefixes. Of the buckets with the same members, one is enough.
     roster = [F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(f"roster_{half}") for half in range(2)]
-    distinct = (
+    distinct = store(
         prefixes.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min(F.struct("private", "set_id")).alias("leader"), *roster)
         .where(F.col("members") > 1)
@@ -89,7 +90,7 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "leader")
     )
-    return store(lookup(prefixes.drop("private"), distinct, ["bucket"], ["set_id"]))
+    return store(broadcast_or_lookup(prefixes.drop("private"), distinct, ["bucket"], ["set_id"]))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -124,7 +125,7 @@ def _outsiders(buckets: DataFrame, components: DataFrame) -> DataFrame:
     members = _with_component(buckets, components, "bucket")
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    compared = lookup(members, largest, ["bucket"], ["set_id"], probe=buckets)
+    compared = broadcast_or_lookup(members, store(largest), ["bucket"], ["set_id"])
     return store(compared.where(F.col("component") != F.col("largest")).select("bucket", "set_id"))
 
 
@@ -159,7 +160,7 @@ def _propose(seekers: DataFrame, buckets: DataFrame, sets: DataFrame, threshold:
         F.ceil(F.count_if("seeks") / TILE_SETS).alias("rows"),
         F.ceil(F.count_if(~F.col("seeks")) / TILE_SETS).alias("columns"),
     )
-    entries = lookup(sides, grids.where(F.col("rows") > 0), ["bucket"], ["set_id"]).join(sets, "set_id")
+    entries = broadcast_or_lookup(sides, store(grids.where("rows > 0")), ["bucket"], ["set_id"]).join(sets, "set_id")
     own = F.pmod(F.xxhash64("set_id"), F.when(F.col("seeks"), F.col("rows")).otherwise(F.col("columns")))
     others = F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("columns")).otherwise(F.col("rows")) - 1)
     tile = F.when(F.col("seeks"), F.array(own, "other")).otherwise(F.array("other", own))
