@@ -12,6 +12,7 @@ link decide which pairs are worth counting:
    of its nearest, so a group of near copies costs about one count per member and not one per pair.
 """
 
+import sys
 from fractions import Fraction
 
 import numpy as np
@@ -59,6 +60,31 @@ def _linkable(sketches: DataFrame, members: DataFrame, threshold: Fraction) -> D
     return store(sets.join(private, "doc_id", "left").where(may_link).select("doc_id", "digest"))
 
 
+def _threshold(similarity: float) -> Fraction:
+    threshold = Fraction(round(similarity * 10**6), 10**6)
+    if not 0 < threshold <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1")
+    return threshold
+
+
+def _prepare(docs: DataFrame, words_each: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's sketch, which is its first fragments, the ``_memberships``, and the whole sets that may link."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    # A sketch has twice the share of a set that a partner may lack.
+    sketched = min(max(round(2 * (1 - threshold) * FRAGMENTS), 1), FRAGMENTS)
+    sketch = shingle_set("text", words_each, sketched)
+    sketches = store(texts.select("doc_id", sketch.alias("set")).select("doc_id", "set.*").drop("bitmap"))
+    members = _memberships(sketches)
+    sets = store(
+        texts.join(broadcast_if_small(_linkable(sketches, members, threshold)), "doc_id")
+        .withColumn("set", shingle_set("text", words_each))
+        .where(F.col("set.digest") == F.col("digest"))
+        .select(F.col("doc_id").alias("set_id"), "set.size", "set.segments", "set.bitmap")
+        .dropDuplicates(["set_id"])
+    )
+    return sketches, members, sets
+
+
 def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``bucket`` and ``set_id`` of all sets that share a shingle of their prefixes, and the bucket's ``leader``.
 
@@ -94,7 +120,10 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the stored, distinct pairs (``set_id``, ``partner``) whose partial overlaps add up to a link."""
+    """Those of the stored, distinct pairs (``set_id``, ``partner``) whose partial overlaps add up to a link.
+
+    They come with their ``jaccard`` index.
+    """
 
     def segments(side: str) -> DataFrame:
         named = sets.select(F.col("set_id").alias(side), F.col("size").alias(f"{side}_size"), "segments")
@@ -110,7 +139,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
         with_both.groupBy("set_id", "partner", "set_id_size", "partner_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(F.col("overlap") * threshold.denominator >= union * threshold.numerator)
-        .select("set_id", "partner")
+        .select("set_id", "partner", (F.col("overlap") / union).alias("jaccard"))
     )
 
 
@@ -169,18 +198,22 @@ def _propose(seekers: DataFrame, buckets: DataFrame, sets: DataFrame, threshold:
     return store(tiles.groupBy("bucket", "tile").applyInArrow(nearest, schema))
 
 
+def _distinct_pairs(proposals: DataFrame) -> DataFrame:
+    pairs = proposals.select(F.least("set_id", "partner"), F.greatest("set_id", "partner")).distinct()
+    return store(pairs.toDF("set_id", "partner"))
+
+
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that are linked to a smaller one, directly or not, each with the smallest."""
     buckets = _buckets(sets, threshold)
     leaders = buckets.groupBy("set_id").agg(F.min("leader")["set_id"].alias("partner"))
-    components = _links(store(leaders.where(F.col("set_id") != F.col("partner"))), sets, threshold)
+    components = _links(store(leaders.where(F.col("set_id") != F.col("partner"))), sets, threshold).drop("jaccard")
     buckets = buckets.drop("leader")
     seekers, quota = _outsiders(buckets, components), _FIRST_QUOTA
     while True:
         placed = _with_component(sets.select("set_id", "size", "bitmap"), components, "set_id")
         proposals = _propose(seekers, buckets, placed, threshold, quota)
-        pairs = proposals.select(F.greatest("set_id", "partner"), F.least("set_id", "partner")).distinct()
-        links = _links(store(pairs.toDF("set_id", "partner")), sets, threshold)
+        links = _links(_distinct_pairs(proposals), sets, threshold).drop("jaccard")
         components = connected_components(components.union(links))
         if proposals.where("more").isEmpty():
             return components
@@ -198,28 +231,33 @@ def similarity_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similari
     Returns:
         ``doc_id``, ``n_shingles``, and ``component_id``: the smallest id that links lead to, the row's own included.
     """
-    threshold = Fraction(round(similarity * 10**6), 10**6)
-    if not 0 < threshold <= 1:
-        raise ValueError("The similarity must be above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    # A sketch has twice the share of a set that a partner may lack.
-    sketched = min(max(round(2 * (1 - threshold) * FRAGMENTS), 1), FRAGMENTS)
-    sketch = shingle_set("text", words_each, sketched)
-    sketches = store(texts.select("doc_id", sketch.alias("set")).select("doc_id", "set.*").drop("bitmap"))
-    members = _memberships(sketches)
-    sets = store(
-        texts.join(broadcast_if_small(_linkable(sketches, members, threshold)), "doc_id")
-        .withColumn("set", shingle_set("text", words_each))
-        .where(F.col("set.digest") == F.col("digest"))
-        .select(F.col("doc_id").alias("set_id"), "set.size", "set.segments", "set.bitmap")
-        .dropDuplicates(["set_id"])
-    )
+    threshold = _threshold(similarity)
+    sketches, members, sets = _prepare(docs, words_each, threshold)
     grouped = _with_component(members, _connect(sets, threshold), "doc_id")
     return sketches.select("doc_id", F.col("size").alias("n_shingles")).join(
         grouped.select("doc_id", F.col("component").alias("component_id")), "doc_id", "left"
     )
 
 
+def similar_pairs(
+    docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that each set stands for. Odd rows are as in the groups.
+
+    A group of near copies can have as many links as pairs. Where the groups are enough, take ``similarity_groups``.
+
+    Returns:
+        The links as ``set_id``, the greater ``partner`` and ``jaccard``, and each distinct ``doc_id`` with its
+        ``set_id``: the smallest id that has the same set.
+    """
+    threshold = _threshold(similarity)
+    _, members, sets = _prepare(docs, words_each, threshold)
+    buckets = _buckets(sets, threshold).drop("leader")
+    apart = sets.select("set_id", "size", "bitmap", F.col("set_id").alias("component"))
+    proposals = _propose(buckets, buckets, apart, threshold, quota=sys.maxsize)
+    return _links(_distinct_pairs(proposals), sets, threshold), members.select("doc_id", "set_id")
+
+
 def drop_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """One row, with all its columns, of each of the ``similarity_groups``: the one with the smallest id.
 

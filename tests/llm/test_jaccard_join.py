@@ -21,14 +21,19 @@ def smallest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def by_all_pairs(texts, size, similarity):
+def all_links(texts, size, similarity):
     sets = [
         {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
         for words in map(words_of, texts)
     ]
     pairs = combinations([at for at, shingles in enumerate(sets) if shingles], 2)
     overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in pairs}
-    links = [(a, b) for (a, b), n in overlaps.items() if n >= similarity * (len(sets[a]) + len(sets[b]) - n)]
+    indices = {(a, b): Fraction(n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in overlaps.items()}
+    return sets, {pair: index for pair, index in indices.items() if index >= similarity}
+
+
+def by_all_pairs(texts, size, similarity):
+    sets, links = all_links(texts, size, similarity)
     return [(at, len(sets[at]), smallest) for at, smallest in smallest_reachable(range(len(sets)), links).items()]
 
 
@@ -61,6 +66,15 @@ def test_groups_agree_with_all_pairs(spark, monkeypatch, size, similarity, crowd
     assert_same_rows(groups, by_all_pairs(texts, size, Fraction(similarity)))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = edited_copies(0)
+    sets, links = all_links(texts, 5, Fraction(4, 5))
+    pairs, members = jaccard_join.similar_pairs(documents(spark, texts))
+    first = [sets.index(shingles) for shingles in sets]
+    assert_same_rows(members, enumerate(first))
+    assert_same_rows(pairs, [(*pair, float(index)) for pair, index in links.items() if set(pair) <= set(first)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     rows = [(9, f"{text} end"), (4, text), (4, text), (7, text), (5, other), (5, "a")]
