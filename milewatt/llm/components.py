@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milewatt.llm.frames import store
+from milewatt.llm.frames import store, store_totals
 from milewatt.operators.joins import broadcast_or_lookup
 
 
@@ -21,11 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = store(links.select(_downhill(*links.columns)).where(F.col("node") != F.col("target")))
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("target").alias("parent")))
+        parents = store_totals(edges.groupBy("node").agg(F.min("target").alias("parent")))
         ends = broadcast_or_lookup(edges, parents, ["node"], ["target"])
         ends = broadcast_or_lookup(ends, parents.toDF("target", "next"), ["target"], ["node"], "left")
         to_parent = F.col("target") == F.col("parent")
         if ends.where(~to_parent | F.isnotnull("next")).isEmpty():
             return parents.toDF("node", "component")
         moved = _downhill(F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("next", "target"))
-        edges = store(ends.select(moved).where(F.col("node") != F.col("target")).distinct())
+        edges = store_totals(ends.select(moved).where(F.col("node") != F.col("target")).distinct())

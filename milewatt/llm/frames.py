@@ -40,6 +40,11 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_totals(totals: DataFrame) -> DataFrame:
+    """``store`` a narrow aggregate in one file per core, since a file per shuffle partition would be tiny."""
+    return store(totals.coalesce(totals.sparkSession.sparkContext.defaultParallelism))
+
+
 def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Rows with the same id and text share it."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milewatt.llm.components import connected_components
-from milewatt.llm.frames import store, unused_name
+from milewatt.llm.frames import store, store_totals, unused_name
 from milewatt.llm.shingles import FRAGMENTS, bitmap_distances, shingle_set
 from milewatt.operators.joins import broadcast_if_small, broadcast_or_lookup, lookup
 
@@ -36,9 +36,9 @@ _QUOTA_GROWTH = 32
 def _memberships(sketches: DataFrame) -> DataFrame:
     """Each id with its set's ``digest`` and ``size``, and as ``set_id`` the smallest id that has the same set."""
     chosen = sketches.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))
-    ids = store(chosen.select("doc_id", "set.*"))
+    ids = store_totals(chosen.select("doc_id", "set.*"))
     copies = ids.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
-    smallest = store(copies.where(F.col("n") > 1).drop("n"))
+    smallest = store_totals(copies.where(F.col("n") > 1).drop("n"))
     joined = broadcast_or_lookup(ids, smallest, ["digest"], ["doc_id"], "left")
     return store(joined.withColumn("set_id", F.coalesce("set_id", "doc_id")))
 
@@ -92,7 +92,7 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     share of shingles of its own, which tends to be the text that the others were copied from.
     """
     postings = sets.select("set_id", "size", F.explode(F.flatten("segments")).alias("shingle"))
-    frequencies = store(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    frequencies = store_totals(postings.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = (
         lookup(postings, frequencies, ["shingle"], ["set_id"])
         .groupBy("set_id", "size")
@@ -108,7 +108,7 @@ def _buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     # Near copies share most of their prefixes. Of the buckets with the same members, one is enough.
     roster = [F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(f"roster_{half}") for half in range(2)]
-    distinct = store(
+    distinct = store_totals(
         prefixes.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min(F.struct("private", "set_id")).alias("leader"), *roster)
         .where(F.col("members") > 1)
@@ -135,7 +135,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     with_both = lookup(with_ours, segments("partner"), ["partner", "fragment"], ["set_id"], probe=parts)
     partial_overlap = F.size(F.array_intersect("set_id_segment", "partner_segment"))
     union = F.col("set_id_size") + F.col("partner_size") - F.col("overlap")
-    return store(
+    return store_totals(
         with_both.groupBy("set_id", "partner", "set_id_size", "partner_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(F.col("overlap") * threshold.denominator >= union * threshold.numerator)
@@ -154,7 +154,7 @@ def _outsiders(buckets: DataFrame, components: DataFrame) -> DataFrame:
     members = _with_component(buckets, components, "bucket")
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    compared = broadcast_or_lookup(members, store(largest), ["bucket"], ["set_id"])
+    compared = broadcast_or_lookup(members, store_totals(largest), ["bucket"], ["set_id"])
     return store(compared.where(F.col("component") != F.col("largest")).select("bucket", "set_id"))
 
 
@@ -189,7 +189,8 @@ def _propose(seekers: DataFrame, buckets: DataFrame, sets: DataFrame, threshold:
         F.ceil(F.count_if("seeks") / TILE_SETS).alias("rows"),
         F.ceil(F.count_if(~F.col("seeks")) / TILE_SETS).alias("columns"),
     )
-    entries = broadcast_or_lookup(sides, store(grids.where("rows > 0")), ["bucket"], ["set_id"]).join(sets, "set_id")
+    sought = store_totals(grids.where(F.col("rows") > 0))
+    entries = broadcast_or_lookup(sides, sought, ["bucket"], ["set_id"]).join(sets, "set_id")
     own = F.pmod(F.xxhash64("set_id"), F.when(F.col("seeks"), F.col("rows")).otherwise(F.col("columns")))
     others = F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("columns")).otherwise(F.col("rows")) - 1)
     tile = F.when(F.col("seeks"), F.array(own, "other")).otherwise(F.array("other", own))
@@ -200,14 +201,15 @@ def _propose(seekers: DataFrame, buckets: DataFrame, sets: DataFrame, threshold:
 
 def _distinct_pairs(proposals: DataFrame) -> DataFrame:
     pairs = proposals.select(F.least("set_id", "partner"), F.greatest("set_id", "partner")).distinct()
-    return store(pairs.toDF("set_id", "partner"))
+    return store_totals(pairs.toDF("set_id", "partner"))
 
 
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that are linked to a smaller one, directly or not, each with the smallest."""
     buckets = _buckets(sets, threshold)
     leaders = buckets.groupBy("set_id").agg(F.min("leader")["set_id"].alias("partner"))
-    components = _links(store(leaders.where(F.col("set_id") != F.col("partner"))), sets, threshold).drop("jaccard")
+    followers = store_totals(leaders.where(F.col("set_id") != F.col("partner")))
+    components = _links(followers, sets, threshold).drop("jaccard")
     buckets = buckets.drop("leader")
     seekers, quota = _outsiders(buckets, components), _FIRST_QUOTA
     while True:
@@ -217,7 +219,7 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
         components = connected_components(components.union(links))
         if proposals.where("more").isEmpty():
             return components
-        seekers = store(proposals.where("more").select("bucket", "set_id").distinct())
+        seekers = store_totals(proposals.where("more").select("bucket", "set_id").distinct())
         quota *= _QUOTA_GROWTH
 
 
