@@ -1,8 +1,9 @@
 """Document fingerprints as Merkle trees, in built-in Spark functions only.
 
-The leaves are paragraphs: the stretches between line feeds. A section ends with a blank paragraph, or with one whose
-digest happens to be low, so sections keep their bounds when text is inserted ahead of them. The root covers the
-sections. Equal roots mean equal texts, and where roots differ, only the branches that differ lead to an edit.
+The root covers the sections, and a section covers paragraphs: the stretches between line feeds. A section ends with a
+blank paragraph, or with one whose digest happens to be low, so sections keep their bounds when text is inserted ahead
+of them. A paragraph's leaves are its sentences, so that an edit in a text of one paragraph leaves most branches as they
+were. Equal roots mean equal texts, and where roots differ, only the branches that differ lead to an edit.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 _DIGEST_LENGTH = 64
 # A quarter of all hexadecimal digests sort below this, so a section has four paragraphs on average.
 _ENDS_SECTION = "4"
+# The empty place behind a closing mark and its space, or behind a full-width one. Cutting there loses no character.
+_ENDS_SENTENCE = "(?<=[.!?] |[。！？])(?!\\z)"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,9 +28,20 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
 
 
+def _sentence(text: Column) -> Column:
+    return F.struct(_digest("sentence", text).alias("digest"), F.length(text).alias("n_chars"))
+
+
 def _paragraph(text: Column, number: Column) -> Column:
-    digest = _digest("paragraph", text)
-    return F.struct(digest.alias("digest"), number.alias("paragraph"), F.length(text).alias("n_chars"))
+    def node(sentences: Column) -> Column:
+        return F.struct(
+            _digest("paragraph", sentences["digest"]).alias("digest"),
+            number.alias("paragraph"),
+            F.length(text).alias("n_chars"),
+            sentences.alias("sentences"),
+        )
+
+    return _with(F.transform(F.split(text, _ENDS_SENTENCE), _sentence), node)
 
 
 def _section(paragraphs: Column) -> Column:
@@ -35,8 +49,8 @@ def _section(paragraphs: Column) -> Column:
 
 
 def _sections(paragraphs: Column) -> Column:
-    def is_last(leaf: Column) -> Column:
-        return (leaf["n_chars"] == 0) | (leaf["digest"] < _ENDS_SECTION) | (leaf["paragraph"] == F.size(paragraphs) - 1)
+    def is_last(node: Column) -> Column:
+        return (node["n_chars"] == 0) | (node["digest"] < _ENDS_SECTION) | (node["paragraph"] == F.size(paragraphs) - 1)
 
     def up_to(lasts: Column) -> Column:
         def section(last: Column, number: Column) -> Column:
@@ -52,7 +66,8 @@ def merkle_tree(text: Column | str) -> Column:
     """The tree of the whole text. Null counts as empty, which is one blank paragraph.
 
     It is a struct of the ``root`` digest and the ``sections``. Each of those has a ``digest`` and ``paragraphs``, and
-    each of those a ``digest``, its number ``paragraph`` from 0, and ``n_chars``.
+    each of those a ``digest``, its number ``paragraph`` from 0, ``n_chars``, and ``sentences`` with their own
+    ``digest`` and ``n_chars``.
     """
 
     def tree(sections: Column) -> Column:
@@ -63,15 +78,15 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How much two trees share, from 0 to 1: the Jaccard index of their distinct paragraphs, weighted by length.
+    """How much two trees share, from 0 to 1: the Jaccard index of their distinct leaves, weighted by length.
 
-    Equal roots give 1 at once. Order and repeats of paragraphs don't count.
+    Equal roots give 1 at once. Order and repeats of sentences don't count.
     """
 
     def leaves(tree: Column) -> Column:
         # As strings, since Spark compares arrays of those by hashing, and arrays of structs pair by pair.
-        paragraphs = F.flatten(tree["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"].cast("string")))
+        sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+        return F.transform(sentences, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"].cast("string")))
 
     def weight(keys: Column) -> Column:
         def add(total: Column, key: Column) -> Column:
@@ -90,7 +105,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", merkle_tree("text").alias("tree"))
 
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+def locate_edits(before: DataFrame, after: DataFrame, to_sentences: bool = False) -> DataFrame:
     """The paragraphs that only one of two sets of ``fingerprints`` has under a ``doc_id``, found without the texts.
 
     The search goes down level by level, and leaves out every branch whose digest the other side has. A document that
@@ -98,6 +113,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Returns:
         ``doc_id``, ``change`` ('removed' or 'added'), and ``section``, ``paragraph`` and ``n_chars`` on that side.
+        With ``to_sentences`` the rows are the changed paragraphs' changed sentences, numbered by ``sentence``.
     """
 
     def unmatched(own: DataFrame, other: DataFrame) -> DataFrame:
@@ -114,7 +130,12 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     def paragraphs(nodes: DataFrame) -> DataFrame:
         return nodes.select("doc_id", "section", F.inline("paragraphs"))
 
-    for level in (roots, sections, paragraphs):
+    def sentences(nodes: DataFrame) -> DataFrame:
+        below = nodes.select("doc_id", "section", "paragraph", F.posexplode("sentences").alias("sentence", "node"))
+        return below.select("doc_id", "section", "paragraph", "sentence", "node.*")
+
+    levels = {"section": sections, "paragraph": paragraphs} | ({"sentence": sentences} if to_sentences else {})
+    for level in (roots, *levels.values()):
         before, after = unmatched(level(before), level(after)), unmatched(level(after), level(before))
     changes = before.withColumn("change", F.lit("removed")).unionByName(after.withColumn("change", F.lit("added")))
-    return changes.select("doc_id", "change", "section", "paragraph", "n_chars").distinct()
+    return changes.select("doc_id", "change", *levels, "n_chars").distinct()

@@ -17,14 +17,16 @@ def root_by_hand(text):
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", paragraph))
+        sentences = re.findall(r"(?s).*?(?:[.!?] |[。！？])|.+", paragraph) or [""]
+        sections[-1].append(digest("paragraph", *(digest("sentence", sentence) for sentence in sentences)))
         if not paragraph or sections[-1][-1] < "4":
             sections.append([])
     return digest("root", *(digest("section", *leaves) for leaves in sections if leaves))
 
 
 def test_roots_agree_with_hashlib_and_need_no_python(spark, capsys):
-    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "\n".join(prose(0, 100_000))]
+    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "\n".join(prose(0, 100_000)), ". ".join(prose(0, 100_000))]
+    texts += ["a. b", "a.  b", "a. \nb", "a. ", "a.", ". . ", "😀! 😀? 3.5\r", "雨。晴れ。"]
     trees = fingerprints(documents(spark, texts))
     roots = column_by_id(trees, "tree.root")
     assert roots == list(map(root_by_hand, texts)) and len(set(roots)) == len({text or "" for text in texts})
@@ -39,6 +41,14 @@ def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
     assert shares == pytest.approx([1, 4 / 9, 1, 0, 0])
 
 
+def test_an_edit_inside_the_only_paragraph_leaves_its_other_sentences_alike(spark):
+    old, new = "It rains. We stay in. Good.", "It rains. We go out. Good."
+    assert column_by_id(documents(spark, [old]), likeness(merkle_tree("text"), merkle_tree(F.lit(new)))) == [17 / 42]
+    before, after = (fingerprints(documents(spark, [text])) for text in (old, new))
+    expected = [(0, "added", 0, 0, 1, 11), (0, "removed", 0, 0, 1, 12)]
+    assert_same_rows(locate_edits(before, after, to_sentences=True), expected)
+
+
 def test_differing_branches_lead_to_the_edits(spark):
     lines = [f"line {number}" for number in range(200)]
     edited = ["a new start", *lines[:120], "changed", *lines[121:]]
