@@ -18,6 +18,10 @@ _MOST_HOT_KEYS = 1000
 _HASH_TABLE_ENTRY_BYTES = 48
 # A Bloom filter has at most 2 ** 22 words of 64 bits. With 25 million keys it lets 2% of the other rows through.
 _FILTER_WORD_BITS = 22
+_LEAST_FILTER_WORD_BITS = 12
+_KEYS_PER_FILTER_WORD = 4
+# A broadcast spends several words on each row, so the filter travels in rows of many words.
+_FILTER_ROW_BITS = 5
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -61,17 +65,20 @@ def lookup(
     such keys are copied on the table's side. The result is that of a plain join, whichever keys are found hot.
     Finding them takes one more read of the rows' keys, or of ``probe`` if that has the same keys at less cost.
 
+    Neither side is ever broadcast. Left to itself, the planner takes a few columns of a wide, tightly packed table for
+    a hundredth of their size in memory, and would collect them whole and copy them to every task.
+
     Use this where the result needs every row; where totals will do, aggregate before joining.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A lookup can't be a {how!r} join")
     hot_keys = _hot_keys(rows if probe is None else probe, keys)
     if not hot_keys:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
     salts = F.coalesce(*[F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hot_keys.items()], F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
@@ -108,26 +115,41 @@ def broadcast_or_lookup(
     """Join to a table by a broadcast if it ``is_small``, and else by a ``lookup``."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table.hint("merge"), keys, spread_by, how)
+    return lookup(rows, table, keys, spread_by, how)
+
+
+def _bloom_filter(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A stored table's keys as a Bloom filter to broadcast, and the join condition by which a row passes it."""
+    word_bits = (table.count() // _KEYS_PER_FILTER_WORD).bit_length()
+    word_bits = min(max(word_bits, _LEAST_FILTER_WORD_BITS), _FILTER_WORD_BITS)
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - word_bits)
+    row, place = F.shiftright(word, _FILTER_ROW_BITS), word.bitwiseAND(2**_FILTER_ROW_BITS - 1).cast("int")
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    marks = table.select(row.alias("_row"), place.alias("_place"), mask.alias("_mask"))
+    words = ", ".join(f"bit_or(if(_place = {at}, _mask, 0))" for at in range(2**_FILTER_ROW_BITS))
+    bloom = materialize(marks.repartition("_row").groupBy("_row").agg(F.expr(f"array({words})").alias("_words")))
+    return F.broadcast(bloom), (row == F.col("_row")) & (F.bitwise_not(F.get("_words", place)).bitwiseAND(mask) == 0)
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys a stored ``table`` holds, and a few others. They aren't shuffled, so keys may be hot."""
+    return rows.join(*_bloom_filter(table, keys), "left_semi")
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join ``rows`` without hot keys to a stored ``table`` that matches few of them, and leave the others unshuffled.
 
-    A table that ``is_small`` is broadcast. Of a larger one, a Bloom filter of fixed size is, and only the rows that
+    A table that ``is_small`` is broadcast. Of a larger one, a Bloom filter of bounded size is, and only the rows that
     pass it take part in the join. The rest are read a second time if the join keeps them.
     """
     if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"A sparse join can't be a {how!r} join")
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    digest = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int")) for at in (0, 6, 12)]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bloom = F.broadcast(materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    bloom, passes = _bloom_filter(table, keys)
     joined = rows.join(bloom, passes, "left_semi").join(table.hint("merge"), list(keys), how)
     if how in ("inner", "left_semi"):
         return joined

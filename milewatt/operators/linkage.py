@@ -1,10 +1,12 @@
 """Finding trips that are filed under the wrong household, and the people whom they describe."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milewatt.functions.codes import or_false, or_zero
-from milewatt.operators.joins import lookup, sparse_join
+from milewatt.operators.joins import lookup, possible_matches
 from milewatt.operators.travel import PERSON
 from milewatt.sources.schemas import TRIPS
 from milewatt.workspace import materialize
@@ -23,28 +25,44 @@ def _description() -> Column:
     return F.array(*[F.col(name).cast("string") for name in DESCRIPTION])
 
 
-def _patterns(described: DataFrame) -> DataFrame:
+def _variants(described: DataFrame) -> DataFrame:
     """Each row once with its whole ``description``, and once for each column with that column ``left_out``.
 
-    Two descriptions that differ in at most one column share a pattern. A pattern that holds a null matches nothing.
+    The ``digest`` is a hash of the ``personid`` and the columns that remain.
     """
+    places = range(len(DESCRIPTION))
+    hashes = F.array(*[F.xxhash64("personid", F.lit(place), F.col("description")[place]) for place in places])
+    whole = reduce(lambda left, right: left.bitwiseXOR(right), [F.col("hashes")[place] for place in places])
+    return (
+        described.withColumn("hashes", hashes)
+        .withColumn("digest", whole)
+        .withColumn("left_out", F.explode(F.lit([-1, *places])))
+        .withColumn("digest", F.col("digest").bitwiseXOR(or_zero(F.get("hashes", F.col("left_out")))))
+        .drop("hashes")
+    )
+
+
+def _patterns(variants: DataFrame) -> DataFrame:
+    """Spell out each variant's ``rest``. Two descriptions that differ in at most one column share a pattern."""
     rest = F.filter("description", lambda _, place: place != F.col("left_out"))
-    variants = described.withColumn("left_out", F.explode(F.sequence(F.lit(-1), F.lit(len(DESCRIPTION) - 1))))
-    return variants.withColumn("rest", rest).where(~F.exists("rest", lambda value: value.isNull()))
+    return variants.withColumn("rest", rest)
 
 
 def _best_candidates(wanted: DataFrame, persons: DataFrame) -> DataFrame:
     """For each wanted ``personid`` and ``description``: the ``best`` agreement, its ``people`` and one's house."""
-    wanted = materialize(_patterns(wanted))
+    # A pattern that holds a null matches nothing.
+    wanted = materialize(_patterns(_variants(wanted)).where(~F.exists("rest", lambda value: value.isNull())))
+    offered = _variants(persons.select(*PERSON, _description().alias("description")))
+    # Digests only keep the patterns that nobody wants out of the shuffle. The values themselves decide a match.
     known = (
-        _patterns(persons.select(*PERSON, _description().alias("description")))
+        _patterns(possible_matches(offered, wanted, ["digest"]))
         .groupBy(*_PATTERN)
         .agg(F.count("*").alias("people"), F.min("houseid").alias("houseid"))
     )
     agreement = (len(DESCRIPTION) - (F.col("left_out") >= 0).cast("int")).alias("agreement")
     # Someone who differs in one column matches one pattern only, so where nobody matches in all, the counts add up.
     return (
-        sparse_join(known, wanted, _PATTERN, "inner")
+        wanted.join(known.hint("merge"), _PATTERN)
         .groupBy("personid", "description", agreement)
         .agg(F.sum("people").alias("people"), F.min("houseid").alias("houseid"))
         .groupBy("personid", "description")
