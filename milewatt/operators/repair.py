@@ -21,7 +21,7 @@ from milewatt.operators.rides import shared_rides
 from milewatt.operators.travel import PERSON
 from milewatt.operators.vehicle_days import VEHICLE
 from milewatt.sources.schemas import TRIPS
-from milewatt.workspace import materialize
+from milewatt.workspace import materialize, tasks_sized_for
 
 # The highest believable mean speeds in mph: on the road, and by mode code for train, plane, bicycle and foot.
 TOP_ROAD_SPEED = 100
@@ -206,8 +206,10 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
             the trip before, 'speed' is impossible, and 'ride_place' differs from what the ride's lead says.
     """
     own = _own_evidence(trips)
-    in_context = _household_evidence(_diary_evidence(own), trips, persons, vehicles)
-    entries = materialize(_with_miles_by_speed(in_context, own))
+    with tasks_sized_for(trips):
+        in_context = _household_evidence(_diary_evidence(own), trips, persons, vehicles)
+        entries = materialize(_with_miles_by_speed(in_context, own))
+        with_rides = _ride_evidence(entries)
     start, end, free_from, ride = F.col("start"), F.col("end"), F.col("free_from"), F.col("ride")
     # A start moves up to the end of the trip before only if some of its own trip is left after that.
     can_wait = (free_from - start < _on_clock(end - start)) & (_on_clock(end - start) <= LONGEST_OVERLAP)
@@ -218,7 +220,7 @@ def repair_diaries(trips: DataFrame, persons: DataFrame, vehicles: DataFrame) ->
         .when(F.col("miles_back").isNotNull(), "return_leg")
         .when(F.col("miles_by_speed").isNotNull(), "duration")
     )
-    mended = _ride_evidence(entries).withColumns(
+    mended = with_rides.withColumns(
         {
             "strttime": codes.clock_text(F.when(can_wait, free_from).otherwise(start)),
             "endtime": codes.clock_text(end),

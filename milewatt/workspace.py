@@ -25,7 +25,10 @@ from milewatt.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 250_000
+
 _ROWS_WORTH_A_TASK = 6000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -59,6 +62,26 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run inside the block about one task per ``ROWS_PER_TASK`` of a stored table.
+
+    Spark sizes tasks by compressed bytes and by cores. Rows that pack into a few bytes then come to millions per task,
+    and take many times that room once they are sorted or grouped. What the session has set itself is kept.
+    """
+    spark = rows.sparkSession
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks),
+        _INITIAL_PARTITIONS: str(max(tasks, parallelism(spark))),
+        # Each step's shuffle files go when it ends, so that those of a large job don't pile up.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    with default_settings(spark, settings if tasks > spark.sparkContext.defaultParallelism else {}):
+        yield
+
+
 def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
     """Where a job writes: ``target`` if one is given, else a new folder in the shared space, named after the job."""
     folder = target or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
@@ -107,7 +130,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share the work of one shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

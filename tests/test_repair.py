@@ -1,9 +1,11 @@
 """Mending diaries. The damaged entries are made up for the test."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from milewatt import Tables
+from milewatt import Tables, workspace
 from milewatt.operators import repair, rides
 from milewatt.operators.diaries import sequence_breaks
 from milewatt.operators.repair import repair_diaries
@@ -209,3 +211,37 @@ def test_blanked_miles_are_recovered(spark, sample):
     error = F.abs(F.log(F.col("trpmiles") / F.col("truth")))
     filled, mean_error = mended.join(truth, list(TRIPS.key)).agg(F.count(error) / F.count("*"), F.avg(error)).first()
     assert filled > 0.98 and mean_error < 0.3
+
+
+@pytest.fixture
+def many_diaries(spark, tmp_path, monkeypatch):
+    """The location of 4,000 households with one trip each, under a bound of 100 rows per task."""
+    homes = [{"houseid": f"{number:08d}", "tdaydate": "200803"} for number in range(4000)]
+    trip = {"personid": "01", "tdtrpnum": "01", "vehid": "01", "strttime": "0800", "endtime": "0830", "trpmiles": 9}
+    tables = {
+        "households": homes,
+        "persons": [home | {"personid": "01", "driver": "01"} for home in homes],
+        "vehicles": [home | {"vehid": "01", "epatmpg": 30} for home in homes],
+        "trips": [home | trip for home in homes],
+    }
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    with workspace.default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield write_tables(tmp_path, tables)
+
+
+def test_no_task_holds_all_persons_or_vehicles_or_many_more_trips_than_its_bound(
+    spark, many_diaries, monkeypatch, capsys
+):
+    task_rows = []
+
+    def measuring(rows):
+        rows.explain()
+        stored = materialize(rows.withColumn("task", F.spark_partition_id()))
+        task_rows.extend(row["count"] for row in stored.groupBy("task").count().collect())
+        return stored.drop("task")
+
+    monkeypatch.setattr(repair, "materialize", measuring)
+    assert trip_diary_repair(spark, many_diaries).where("vehicle_miles = 9").count() == 4000
+    assert not re.search(r"BroadcastHashJoin \[houseid", capsys.readouterr().out)
+    assert max(task_rows) < 200
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
