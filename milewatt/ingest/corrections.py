@@ -29,29 +29,67 @@ def _changes(trips: DataFrame, newest: DataFrame) -> DataFrame:
     """The newest updates that have an effect, with that ``outcome``: 'updated', 'added' or 'deleted'."""
     stored = sparse_join(trips.select(*TRIP, F.lit(True).alias("is_stored")), newest.select(*TRIP), TRIP, "left_semi")
     outcome = F.when(F.col("is_stored"), F.when(is_withdrawal(), "deleted").otherwise("updated")).otherwise("added")
-    effective = newest.join(stored, TRIP, "left").where(F.col("is_stored") | ~is_withdrawal())
+    effective = newest.join(stored.hint("merge"), TRIP, "left").where(F.col("is_stored") | ~is_withdrawal())
     return effective.select(*TRIP, *CORRECTED_COLUMNS, outcome.alias("outcome"), "update_id")
 
 
-def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
-    """The corrected trips. A left join and a union do the work of a full join, which would shuffle them all."""
-    is_new = F.col("outcome") == "added"
-    edits = changes.where(~is_new).select(*TRIP, "outcome", F.struct(*CORRECTED_COLUMNS).alias("edit"))
+def _edits(changes: DataFrame) -> DataFrame:
+    """The changes to trips that exist, with the new values as ``edit``."""
+    edit = F.struct(*CORRECTED_COLUMNS).alias("edit")
+    return changes.where(F.col("outcome") != "added").select(*TRIP, "outcome", edit)
+
+
+def _edited(trips: DataFrame, edits: DataFrame) -> DataFrame:
     values = F.coalesce("edit", F.struct(*CORRECTED_COLUMNS))
-    edited = (
+    return (
         sparse_join(trips, edits, TRIP, "left")
         .where(~F.col("outcome").eqNullSafe("deleted"))
         .withColumns({name: values[name] for name in CORRECTED_COLUMNS})
         .drop("outcome", "edit")
     )
-    return edited.unionByName(changes.where(is_new).select(*TRIP, *CORRECTED_COLUMNS), allowMissingColumns=True)
+
+
+def _with_late_trips(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    late = changes.where(F.col("outcome") == "added").select(*TRIP, *CORRECTED_COLUMNS)
+    return trips.unionByName(late, allowMissingColumns=True)
+
+
+def _apply(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """The corrected trips. A left join and a union do the work of a full join, which would shuffle them all."""
+    return _with_late_trips(_edited(trips, _edits(changes)), changes)
+
+
+def _write_changes(store: Store, trips: DataFrame, updates: DataFrame) -> DataFrame:
+    store.write(TRIP_CHANGES, _changes(trips, materialize(newest_updates(updates))))
+    return store.read(TRIP_CHANGES)
 
 
 def write_corrected_trips(store: Store, trips: DataFrame, updates: DataFrame) -> None:
     """Write what ``merge_trip_updates`` publishes."""
     with scratch_scope(store.spark):
-        store.write(TRIP_CHANGES, _changes(trips, materialize(newest_updates(updates))))
-        store.write(TRIPS.name, _apply(spread(trips), store.read(TRIP_CHANGES)))
+        store.write(TRIPS.name, _apply(spread(trips), _write_changes(store, trips, updates)))
+
+
+def write_upserted_and_corrected_trips(
+    store: Store, trips: DataFrame, replaced: DataFrame, delivered: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """As ``write_corrected_trips``, once the ``replaced`` keys have left the trips and the ``delivered`` rows joined.
+
+    Copying all columns of the stored trips is most of the work of either merge, so one copy here serves both.
+    Returns the trips as they were between the two merges, in their key and ``CORRECTED_COLUMNS``, materialized.
+    """
+    delivered, columns = materialize(delivered), [*TRIP, *CORRECTED_COLUMNS]
+    kept = sparse_join(trips.select(*columns), replaced, TRIP, "left_anti")
+    upserted = materialize(kept.unionByName(delivered.select(*columns)))
+    with scratch_scope(store.spark):
+        changes = _write_changes(store, upserted, updates)
+        edits = _edits(changes)
+        # The correction of a replaced trip is meant for the delivered row. The stored one goes in any case.
+        removals = replaced.withColumn("outcome", F.lit("deleted"))
+        stored_edits = sparse_join(edits, replaced, TRIP, "left_anti").unionByName(removals, allowMissingColumns=True)
+        edited = _edited(spread(trips), materialize(stored_edits)).unionByName(_edited(delivered, edits))
+        store.write(TRIPS.name, _with_late_trips(edited, changes))
+    return upserted
 
 
 def merge_trip_updates(trips: DataFrame, updates: DataFrame, target: str) -> Store:

@@ -22,26 +22,44 @@ ENERGY_CHANGES = "energy_changes"
 ENERGY_REVISIONS = "energy_revisions"
 
 
+class Upsert:
+    """What delivered ``lines`` do to the four ``stored`` travel tables. Each key's last good line counts.
+
+    Attributes:
+        delivered: Per table, the rows that are added or take the place of a stored one.
+        logs: ``SURVEY_CHANGES`` lists their keys, and ``SURVEY_QUARANTINE`` the bad and superseded lines.
+    """
+
+    def __init__(self, lines: DataFrame, stored: Mapping[str, DataFrame]) -> None:
+        files = survey_files.SurveyFiles(lines)
+        verdicts = materialize(files.verdicts())
+        verdicts = materialize(reject_repeats(verdicts, RECORD, survey_files.PROVENANCE, keep_last=True))
+        rejected = survey_files.quarantine(verdicts)
+        winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
+        self._stored = stored
+        self._replaced = materialize(sparse_join(stored_records(stored), winners, RECORD, "left_semi"))
+        changes = winners.join(self._replaced.withColumn("outcome", F.lit("replaced")).hint("merge"), RECORD, "left")
+        self.delivered = files.typed_tables(rejected)
+        self.logs = {SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected}
+
+    def replaced_keys(self, table: str) -> DataFrame:
+        """The keys of the stored rows that give way to delivered ones."""
+        key = SCHEMAS[table].key
+        return self._replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
+
+    def merged(self, table: str) -> DataFrame:
+        """The stored rows that stay, and the delivered ones."""
+        kept = sparse_join(spread(self._stored[table]), self.replaced_keys(table), SCHEMAS[table].key, "left_anti")
+        return kept.unionByName(self.delivered[table])
+
+
 def upserted_tables(lines: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The four travel tables with each key's last good delivered line added, or in place of its stored row.
 
     ``SURVEY_CHANGES`` lists those keys, and ``SURVEY_QUARANTINE`` the bad and superseded lines.
     """
-    files = survey_files.SurveyFiles(lines)
-    verdicts = materialize(files.verdicts())
-    verdicts = materialize(reject_repeats(verdicts, RECORD, survey_files.PROVENANCE, keep_last=True))
-    rejected = survey_files.quarantine(verdicts)
-    winners = verdicts.where(F.col("reason").isNull()).select(*RECORD, "delivery_id")
-    replaced = materialize(sparse_join(stored_records(stored), winners, RECORD, "left_semi"))
-    changes = winners.join(replaced.withColumn("outcome", F.lit("replaced")), RECORD, "left")
-
-    def kept(table: str) -> DataFrame:
-        key = list(SCHEMAS[table].key)
-        gone = replaced.where(F.col("dataset") == table).select(*KEY_FIELDS[: len(key)]).toDF(*key)
-        return sparse_join(spread(stored[table]), gone, key, "left_anti")
-
-    merged = {table: kept(table).unionByName(rows) for table, rows in files.typed_tables(rejected).items()}
-    return {**merged, SURVEY_CHANGES: changes.fillna({"outcome": "added"}), SURVEY_QUARANTINE: rejected}
+    upsert = Upsert(lines, stored)
+    return {table: upsert.merged(table) for table in upsert.delivered} | upsert.logs
 
 
 def upsert_deliveries(lines: DataFrame, stored: Mapping[str, DataFrame], target: str) -> Store:

@@ -52,23 +52,45 @@ def answer(
 ) -> dict[str, DataFrame]:
     """The result of each chosen question. The four on CO2 share one pass over the trips."""
     check_questions(questions)
-    trips = tables["trips"]
+    results = travel_answers(tables, questions, assumptions)
+    if set(questions) == results.keys():
+        return results
+    return results | co2_answers(survey_totals(tables, assumptions), tables, questions, assumptions)
+
+
+def travel_answers(
+    survey: Tables | Mapping[str, DataFrame], questions: Sequence[str] = QUESTIONS, assumptions: Assumptions = STUDY
+) -> dict[str, DataFrame]:
+    """The results of the chosen questions that need no energy series."""
+    trips = survey["trips"]
     results = {}
     if "daily_distance_cdf" in questions:
         results["daily_distance_cdf"] = travel.daily_distance_cdf(trips)
     if "mpg_by_trip_length" in questions:
-        results["mpg_by_trip_length"] = travel.mpg_by_trip_length(trips, tables["vehicles"], assumptions=assumptions)
-    if set(questions) == results.keys():
-        return results
-    totals = materialize(
-        scenarios.national_range_totals(trips, tables["vehicles"], tables["households"], assumptions=assumptions)
-    )
+        results["mpg_by_trip_length"] = travel.mpg_by_trip_length(trips, survey["vehicles"], assumptions=assumptions)
+    return results
+
+
+def survey_totals(survey: Tables | Mapping[str, DataFrame], assumptions: Assumptions = STUDY) -> DataFrame:
+    """All that the questions on CO2 need of the survey, in one row per range and month. The result is materialized."""
+    trips, vehicles, households = (survey[name] for name in ("trips", "vehicles", "households"))
+    return materialize(scenarios.national_range_totals(trips, vehicles, households, assumptions=assumptions))
+
+
+def co2_answers(
+    totals: DataFrame,
+    series: Tables | Mapping[str, DataFrame],
+    questions: Sequence[str] = QUESTIONS,
+    assumptions: Assumptions = STUDY,
+) -> dict[str, DataFrame]:
+    """The results of the chosen questions on CO2, from the ``survey_totals`` and the energy series."""
+    results = {}
     if "transport_co2_share" in questions:
         baseline = totals.where(F.col("range_miles") == scenarios.STUDY_RANGES[0])
-        results["transport_co2_share"] = emissions.transport_co2_share(baseline, tables["transport_co2"], assumptions)
+        results["transport_co2_share"] = emissions.transport_co2_share(baseline, series["transport_co2"], assumptions)
     for scenario in scenarios.STUDY_SCENARIOS:
         if scenario.name in questions:
-            savings = scenarios.savings(totals, tables["electric_co2"], tables["generation"], [scenario], assumptions)
+            savings = scenarios.savings(totals, series["electric_co2"], series["generation"], [scenario], assumptions)
             results[scenario.name] = savings.drop("scenario")
     return results
 

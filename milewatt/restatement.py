@@ -1,5 +1,6 @@
 """Bringing the whole study up to date, and showing how each kind of news moves every answer."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from milewatt import report
 from milewatt.assumptions import STUDY, Assumptions
-from milewatt.ingest.corrections import write_corrected_trips
-from milewatt.ingest.merges import released_tables, upserted_tables
+from milewatt.ingest.corrections import write_upserted_and_corrected_trips
+from milewatt.ingest.merges import Upsert, released_tables
 from milewatt.operators.joins import labelled_union
 from milewatt.sources.schemas import TRIPS
 from milewatt.sources.store import Store
@@ -26,27 +27,46 @@ def restate(tables: Tables, target: str, assumptions: Assumptions = STUDY) -> St
     """
     store = Store(tables.spark, target)
     survey, series = tables.survey(), tables.series()
-    with scratch_scope(store.spark):
-        merged = upserted_tables(tables["survey_lines"], survey)
-        delivered_trips = materialize(merged.pop(TRIPS.name))
-        store.write_all(merged | released_tables(tables["energy_lines"], series))
-        write_corrected_trips(store, delivered_trips, tables["trip_updates"])
-        new_survey, new_series = ({name: store.read(name) for name in names} for names in (survey, series))
 
-        def figures_from(inputs: dict[str, DataFrame]) -> DataFrame:
-            return materialize(report.figures(report.answer(inputs, assumptions=assumptions)))
+    def updated(names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: store.read(name) for name in names}
+
+    def update_survey() -> DataFrame:
+        """Write the four travel tables, and return what the study reads of the trips before their corrections."""
+        upsert, trips = Upsert(tables["survey_lines"], survey), TRIPS.name
+        news = upsert.replaced_keys(trips), upsert.delivered[trips], tables["trip_updates"]
+        write_trips = partial(write_upserted_and_corrected_trips, store, survey[trips], *news)
+        others = {name: upsert.merged(name) for name in survey if name != trips} | upsert.logs
+        return run_together(store.spark, [write_trips, partial(store.write_all, others)])[0]
+
+    def update_series() -> None:
+        store.write_all(released_tables(tables["energy_lines"], series))
 
-        def restated_figures() -> DataFrame:
-            store.write_all(report.answer(new_survey | new_series, assumptions=assumptions))
-            return report.figures({question: store.read(question) for question in report.QUESTIONS})
+    def figures_from(inputs: dict[str, DataFrame]) -> DataFrame:
+        # Going by the size of their files, the planner would collect millions of vehicles for a broadcast.
+        shuffled = inputs | {"vehicles": inputs["vehicles"].hint("merge")}
+        return materialize(report.figures(report.answer(shuffled, assumptions=assumptions)))
 
+    def write_restated_results() -> DataFrame:
+        """Returns the figures before the energy release, which rest on the same passes over the updated survey."""
+        travel = report.travel_answers(updated(survey), assumptions=assumptions)
+        totals = report.survey_totals(updated(survey), assumptions)
+        store.write_all(travel | report.co2_answers(totals, updated(series), assumptions=assumptions))
+        return report.figures(updated(travel) | report.co2_answers(totals, series, assumptions=assumptions))
+
+    with scratch_scope(store.spark):
+        first_steps = [update_survey, update_series, partial(figures_from, survey | series)]
+        delivered_trips, _, published = run_together(store.spark, first_steps)
+        delivered = updated(survey) | {TRIPS.name: delivered_trips} | series
+        last_steps = [write_restated_results, partial(figures_from, delivered)]
+        after_corrections, after_deliveries = run_together(store.spark, last_steps)
         stages = {
-            "published": partial(figures_from, survey | series),
-            "after_deliveries": partial(figures_from, new_survey | {TRIPS.name: delivered_trips} | series),
-            "after_corrections": partial(figures_from, new_survey | series),
-            "restated": restated_figures,
+            "published": published,
+            "after_deliveries": after_deliveries,
+            "after_corrections": after_corrections,
+            "restated": report.figures(updated(report.QUESTIONS)),
         }
-        figures = labelled_union(dict(zip(stages, run_together(store.spark, stages.values()))), "stage")
+        figures = labelled_union(stages, "stage")
         by_stage = [F.max(F.when(F.col("stage") == stage, F.col("figure"))).alias(stage) for stage in stages]
         store.write(COMPARISON, figures.groupBy("question", "parameter", "month").agg(*by_stage))
     store.publish()

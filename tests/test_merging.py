@@ -3,13 +3,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from milewatt import Tables
 from milewatt.ingest import corrections, fuel_totals, merges
 from milewatt.plans import merging, study
 from milewatt.sources.store import Store, publish_tables
-from tests.support import assert_matches_sql, assert_same_rows, file_lines, records, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, file_lines, records, rows_of, table, write_tables
 
 
 def test_an_upsert_replaces_whole_rows_and_can_be_repeated_in_place(spark, empty, target, stopped):
@@ -78,3 +79,32 @@ def test_a_restatement_shows_its_tables_and_results_together_and_can_be_repeated
     assert Store(spark, target).version == 0
     assert_matches_sql(merging.study_restatement(spark, awkward, target), merging.STUDY_RESTATEMENT_SQL, awkward)
     assert_same_rows(Store(spark, target).read("daily_distance_cdf"), study.daily_distance_cdf(spark, target))
+
+
+def test_a_restatement_copies_the_stored_trips_once_and_leaves_what_both_merges_would(spark, tmp_path, monkeypatch):
+    stored = records("houseid personid tdtrpnum trpmiles whyto", *[("H", "01", str(at), 1, "11") for at in range(100)])
+    lines = ["houseid,personid,tdtrpnum,trpmiles,whyto", *[f"H,01,{at},2,41" for at in (1, 2, 3, 101, 102, 103)]]
+    operations = {2: "put", 3: "delete", 4: "put", 5: "delete", 102: "put", 103: "delete", 104: "put", 105: "delete"}
+    feed = records(
+        "update_id edited_at op houseid personid tdtrpnum trpmiles",
+        *[(at, datetime(2008, 5, 1), op, "H", "01", str(at), 3) for at, op in operations.items()],
+    )
+    inputs = {"trips": stored, "survey_lines": file_lines("trips", lines, delivery_id=1), "trip_updates": feed}
+    location = write_tables(tmp_path / "inputs", inputs)
+    tables = Tables(spark, location)
+    upserted = merges.upserted_tables(tables["survey_lines"], tables.survey())["trips"]
+    in_turn = corrections.merge_trip_updates(upserted, tables["trip_updates"], str(tmp_path / "in_turn")).read("trips")
+    write, copied = DataFrameWriter.parquet, []
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        written = spark.read.parquet(path)
+        if "whyto" in written.columns:
+            copied.append(written.where("whyto = '11'").count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    merging.study_restatement(spark, location, str(tmp_path / "restated"))
+    restated = Store(spark, str(tmp_path / "restated")).read("trips")
+    assert restated.dtypes == in_turn.dtypes
+    assert_same_rows(restated, in_turn)
+    assert sum(copied) == 96
