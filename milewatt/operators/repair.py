@@ -260,4 +260,5 @@ def repaired_baseline(
     reported = monthly_baseline(trips, vehicles, households, assumptions).select("month", "baseline_mt")
     change = energy.percent(F.col("repaired_mt") - F.col("baseline_mt"), F.col("baseline_mt"))
     both = reported.join(repaired.toDF("month", "repaired_mt"), "month", "full")
-    return in_month_order(both.withColumn("change_pct", change))
+    with tasks_sized_for(trips):
+        return in_month_order(materialize(both.withColumn("change_pct", change)))

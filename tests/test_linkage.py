@@ -2,8 +2,6 @@
 
 import re
 
-from pyspark.sql import functions as F
-
 from milewatt import Tables
 from milewatt.operators import joins, linkage
 from milewatt.workspace import materialize

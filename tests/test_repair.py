@@ -245,3 +245,16 @@ def test_no_task_holds_all_persons_or_vehicles_or_many_more_trips_than_its_bound
     assert not re.search(r"BroadcastHashJoin \[houseid", capsys.readouterr().out)
     assert max(task_rows) < 200
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_repaired_baseline_is_totalled_in_tasks_sized_for_the_trips(spark, many_diaries, monkeypatch):
+    tasks_by_column = {}
+
+    def noting(rows):
+        tasks_by_column.update(dict.fromkeys(rows.columns, workspace.parallelism(spark)))
+        return materialize(rows)
+
+    monkeypatch.setattr(repair, "materialize", noting)
+    (month,) = repaired_co2_baseline(spark, many_diaries).collect()
+    assert month.baseline_mt > 0 and month.repaired_mt == pytest.approx(month.baseline_mt)
+    assert tasks_by_column["repaired_mt"] >= 40
